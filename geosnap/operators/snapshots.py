@@ -64,36 +64,34 @@ def asof_backward(
 ) -> DataFrame:
     """Attach to each fact the greatest version time at or before it (backward, inclusive).
 
-    Facts without an earlier version keep a NULL. Version times become intervals
-    ``[v_i, v_i+1)``; each interval is listed once per calendar day it touches, so the
-    match is an equi-join on (by, day) plus a range condition. The interval table grows
-    with the calendar span, not with the number of facts, and no group holds all facts.
+    Facts without an earlier version keep a NULL. Consecutive version times form
+    intervals ``[v_i, v_i+1)``; each bounded interval is listed once per calendar day it
+    touches, so a fact finds its interval by an equi-join on (by, day) plus a range
+    condition. The interval table grows with the calendar span of the versions, not with
+    the facts, and is small enough to broadcast. Facts after the last version take it.
     """
-    by = list(by or [])
     from pyspark.sql import Window
 
+    by = list(by or [])
     v = versions.select(*by, F.col(version_ts).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     w = Window.partitionBy(*by).orderBy("_v") if by else Window.orderBy("_v")
-    horizon = facts.agg(F.max(fact_ts)).scalar()
-    intervals = (
-        v.withColumn("_next", F.lead("_v").over(w))
-        .withColumn(
-            "_day",
-            F.explode(
-                F.sequence(
-                    F.to_date("_v"),
-                    F.greatest(F.to_date("_v"), F.to_date(F.coalesce("_next", horizon))),
-                )
-            ),
-        )
+    iv = v.withColumn("_next", F.lead("_v").over(w))
+    bounded = iv.where(F.col("_next").isNotNull()).withColumn(
+        "_day", F.explode(F.sequence(F.to_date("_v"), F.to_date("_next")))
     )
     f = facts.withColumn("_fday", F.to_date(fact_ts))
-    cond = [f["_fday"] == intervals["_day"]]
-    cond += [f[c] == intervals[c] for c in by]
-    cond += [
-        f[fact_ts] >= intervals["_v"],
-        intervals["_next"].isNull() | (f[fact_ts] < intervals["_next"]),
-    ]
-    joined = f.join(intervals, cond, "left")
-    keep = [f[c] for c in facts.columns]
-    return joined.select(*keep, intervals["_v"].alias(out_col))
+    cond = [f["_fday"] == bounded["_day"]]
+    cond += [f[c] == bounded[c] for c in by]
+    cond += [f[fact_ts] >= bounded["_v"], f[fact_ts] < bounded["_next"]]
+    matched = f.join(bounded, cond, "left").select(
+        *[f[c] for c in facts.columns], bounded["_v"].alias("_vb")
+    )
+    ts = F.col(fact_ts)
+    if by:
+        last = iv.where(F.col("_next").isNull()).select(*by, F.col("_v").alias("_vlast"))
+        matched = matched.join(last, by, "left")
+        last_col = F.col("_vlast")
+    else:
+        last_col = v.agg(F.max("_v")).scalar()
+    version = F.coalesce(F.col("_vb"), F.when(ts >= last_col, last_col))
+    return matched.withColumn(out_col, version).select(*facts.columns, out_col)

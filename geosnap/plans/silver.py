@@ -91,11 +91,11 @@ def _current_features(raw: DataFrame, schema: str) -> DataFrame:
     return explode_elements(current, "_features", "_pos", "_f")
 
 
-def hawker_centres(raw: DataFrame) -> DataFrame:
-    """Typed food centres from the newest non-empty register dump."""
-    f = _current_features(raw, HAWKER_PAYLOAD)
+def hawker_rows(features: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed food-centre columns from a frame with one feature per row in ``_f``."""
     p = F.col("_f.properties")
-    return f.select(
+    return features.select(
+        *carry,
         p["OBJECTID"].alias("objectid"),
         p["NAME"].alias("name"),
         p["ADDRESS_MYENV"].alias("address"),
@@ -107,32 +107,35 @@ def hawker_centres(raw: DataFrame) -> DataFrame:
     )
 
 
-def mrt_station_exits(raw: DataFrame) -> DataFrame:
-    """Rail-station exits from the newest non-empty dump, parsed from their HTML."""
-    f = _current_features(raw, HTML_PAYLOAD).select(
+def html_rows(features: DataFrame, attributes: dict[str, str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """HTML attribute columns, the point and the raw HTML from one feature per row."""
+    f = features.select(
+        *carry,
         F.col("_f.properties.Description").alias("raw_description_html"),
         point_from_coordinates(F.col("_f.geometry.coordinates")).alias("coords"),
     )
     html = F.col("raw_description_html")
     return f.select(
-        *[html_attribute(html, key).alias(name) for name, key in MRT_ATTRIBUTES.items()],
+        *carry,
+        *[html_attribute(html, key).alias(name) for name, key in attributes.items()],
         "coords",
         "raw_description_html",
     )
 
 
+def hawker_centres(raw: DataFrame) -> DataFrame:
+    """Typed food centres from the newest non-empty register dump."""
+    return hawker_rows(_current_features(raw, HAWKER_PAYLOAD))
+
+
+def mrt_station_exits(raw: DataFrame) -> DataFrame:
+    """Rail-station exits from the newest non-empty dump, parsed from their HTML."""
+    return html_rows(_current_features(raw, HTML_PAYLOAD), MRT_ATTRIBUTES)
+
+
 def tourist_attractions(raw: DataFrame) -> DataFrame:
     """Tourist attractions from the newest non-empty dump, with eight HTML attributes."""
-    f = _current_features(raw, HTML_PAYLOAD).select(
-        F.col("_f.properties.Description").alias("raw_description_html"),
-        point_from_coordinates(F.col("_f.geometry.coordinates")).alias("coords"),
-    )
-    html = F.col("raw_description_html")
-    return f.select(
-        *[html_attribute(html, key).alias(name) for name, key in ATTRACTION_ATTRIBUTES.items()],
-        "coords",
-        "raw_description_html",
-    )
+    return html_rows(_current_features(raw, HTML_PAYLOAD), ATTRACTION_ATTRIBUTES)
 
 
 def attraction_id_text(title: Column) -> Column:
@@ -140,13 +143,17 @@ def attraction_id_text(title: Column) -> Column:
     return F.replace(F.replace(title, F.lit(" "), F.lit("_")), F.lit("'"), F.lit(""))
 
 
-def all_locations(hawkers: DataFrame, exits: DataFrame, attractions: DataFrame) -> DataFrame:
+def all_locations(
+    hawkers: DataFrame, exits: DataFrame, attractions: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """All current places in one table, with a type tag, a hashed id and a description.
 
     Duplicates are kept and ids may collide. Attractions without a title are left out;
-    the other kinds keep rows whose id is NULL.
+    the other kinds keep rows whose id is NULL. ``carry`` names columns present in all
+    three inputs that are passed through unchanged (for example a version key).
     """
     null = F.lit(None).cast("string")
+    extra = list(carry)
     hc = hawkers.select(
         surrogate_key("HC_", F.col("name")).alias("location_id"),
         F.col("name").alias("location_name"),
@@ -161,6 +168,7 @@ def all_locations(hawkers: DataFrame, exits: DataFrame, attractions: DataFrame)
             F.coalesce(F.col("num_cooked_food_stalls"), F.lit(0)).cast("string"),
             F.lit(" food stalls"),
         ).alias("location_description"),
+        *extra,
     )
     exit_text = F.concat(
         F.lit("MRT station exit: "), F.col("exit_code"), F.lit(" at "), F.col("station_name")
@@ -175,6 +183,7 @@ def all_locations(hawkers: DataFrame, exits: DataFrame, attractions: DataFrame)
         null.alias("photo_url"),
         F.col("coords").alias("location_coords"),
         exit_text.alias("location_description"),
+        *extra,
     )
     ta = attractions.where(F.col("page_title").isNotNull()).select(
         surrogate_key("TA_", attraction_id_text(F.col("page_title"))).alias("location_id"),
@@ -188,5 +197,6 @@ def all_locations(hawkers: DataFrame, exits: DataFrame, attractions: DataFrame)
         F.coalesce(F.col("overview"), F.lit("Tourist attraction in Singapore")).alias(
             "location_description"
         ),
+        *extra,
     )
     return hc.unionByName(mrt).unionByName(ta)
