@@ -25,6 +25,7 @@ from geosnap.functions.geo import (
     ring_radii,
 )
 from geosnap.functions.text import percentage
+from geosnap.sources.tables import materialize
 
 CELLS = ["_cx", "_cy", "_cz"]
 
@@ -99,7 +100,7 @@ def nearest_by_rings(
     resolve_keys: Sequence[str],
     match_cols: Sequence[str] = (),
     first_radius_m: float = 1000.0,
-    growth: float = 4.0,
+    growth: float = 8.0,
     reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame | None:
     """Candidate pairs at the first ring where each query group finds any candidate.
@@ -109,12 +110,12 @@ def nearest_by_rings(
     candidate and all ties with it are included. ``reduce`` shrinks each ring's pairs
     (for example to a minimum per group) before they are stored.
 
-    Each ring's remaining queries and results are checkpointed, which keeps the plan
-    linear in the number of rings and stops early once every group is resolved.
+    Each ring's results are materialized, which keeps the plan linear in the number of
+    rings, and the search stops as soon as every group is resolved.
     Returns None when there is no query with a point.
     """
     keys = list(resolve_keys)
-    remaining = queries.where(F.col(q_point).isNotNull()).checkpoint()
+    remaining = materialize(queries.where(F.col(q_point).isNotNull()), "ring-queries")
     found: list[DataFrame] = []
     for r in ring_radii(first_radius_m, growth):
         if remaining.isEmpty():
@@ -122,10 +123,10 @@ def nearest_by_rings(
         pairs = pairs_within(remaining, candidates, q_point, c_point, r, match_cols)
         if reduce is not None:
             pairs = reduce(pairs)
-        pairs = pairs.checkpoint()
+        pairs = materialize(pairs, "ring-pairs")
         found.append(pairs)
-        done = pairs.select(*keys).distinct()
-        remaining = remaining.join(done, keys, "left_anti").checkpoint()
+        # Both inputs are stored, so this plan stays short without storing it as well.
+        remaining = remaining.join(pairs.select(*keys).distinct(), keys, "left_anti")
     return _union_all(found)
 
 
@@ -163,25 +164,28 @@ def location_counts(
     s = snapshot_col
 
     # Distinct place points with their multiplicity; the group key as exact JSON text.
-    pts = (
+    pts = materialize(
         places.select(*m, *group_cols, F.col(place_point).alias("_pp"))
         .withColumn("_gk", F.to_json(F.struct(*[F.col(c) for c in group_cols])))
         .groupBy(*m, "_gk", *group_cols, "_pp")
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .checkpoint()
+        .agg(F.count(F.lit(1)).alias("_m")),
+        "places",
     )
     groups = pts.groupBy(*m, "_gk", *group_cols).agg(
         F.sum("_m").alias("_rows"), F.min("_pp").alias("_point")
     )
 
-    live = positions.where(F.col(s).isNotNull()).select(*m, s, F.col(taxi_point).alias("_tp"))
-    totals = live.groupBy(*m, s).agg(F.count("_tp").alias("_nonnull"))
-    taxis = (
-        live.where(F.col("_tp").isNotNull())
-        .groupBy(*m, s, F.col("_tp.lon").alias("_tlon"), F.col("_tp.lat").alias("_tlat"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_tp", F.struct(F.col("_tlon").alias("lon"), F.col("_tlat").alias("lat")))
-        .drop("_tlon", "_tlat")
+    # Distinct positions per snapshot with their weight; a NULL point is kept as one
+    # row so that snapshots whose points are all NULL still count.
+    weighted = materialize(
+        positions.where(F.col(s).isNotNull())
+        .groupBy(*m, s, F.col(f"{taxi_point}.lon").alias("_tlon"), F.col(f"{taxi_point}.lat").alias("_tlat"))
+        .agg(F.count(F.lit(1)).alias("_w"), F.count(taxi_point).alias("_wp")),
+        "positions",
+    )
+    totals = weighted.groupBy(*m, s).agg(F.sum("_wp").alias("_nonnull"))
+    taxis = weighted.where(F.col("_wp") > 0).select(
+        *m, s, F.struct(F.col("_tlon").alias("lon"), F.col("_tlat").alias("lat")).alias("_tp"), "_w"
     )
 
     q = pts.select(*m, "_gk", "_pp", "_m")
@@ -193,7 +197,7 @@ def location_counts(
         ],
         F.min("_d").alias("_dnear"),
     )
-    near_counts = near_counts.checkpoint()
+    near_counts = materialize(near_counts, "near-counts")
 
     # Groups with no taxi within the largest radius search outward for the nearest one.
     live_snaps = totals.where(F.col("_nonnull") > 0).select(*m, s)

@@ -11,6 +11,7 @@ from geosnap.functions.text import HAWKER_BANDS, MRT_BANDS, TAXI_BANDS, categori
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import location_counts, nearest_by_rings, top1
 from geosnap.schemas import LOCATION_GROUP
+from geosnap.sources.tables import materialize
 
 RADII = (100.0, 500.0, 1000.0)
 RADIUS_COLUMNS = ("taxis_within_100m", "taxis_within_500m", "taxis_within_1km")
@@ -122,6 +123,7 @@ def _nearest_place(attractions: DataFrame, candidates: DataFrame, cols: Sequence
 
 def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
     """For every attraction row, the nearest rail exit and food centre, with bands."""
+    locations = materialize(locations, "locations")
     ttype = F.col("location_type")
     attractions = locations.where(ttype == "tourist_attraction")
     exits = locations.where(ttype == "mrt_station_exit")

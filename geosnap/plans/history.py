@@ -15,6 +15,7 @@ from geosnap.plans.silver import feature_count
 from geosnap.functions.payload import parse_payload
 from geosnap.schemas import HAWKER_PAYLOAD, HTML_PAYLOAD, LOCATION_GROUP
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT
+from geosnap.sources.tables import materialize
 
 
 def trailing_positions(positions: DataFrame, hours: float = 24.0) -> DataFrame:
@@ -128,7 +129,7 @@ def location_counts_history_asof(positions: DataFrame, raws: dict[str, DataFrame
     """
     order = (HAWKER, MRT, ATTRACTIONS)
     ordered = {t: raws[t] for t in order}
-    combos = register_combinations(ordered).checkpoint()
+    combos = materialize(register_combinations(ordered), "register-combinations")
     frames = _locations_by_version(ordered)
 
     def tagged(name: str, i: int) -> DataFrame:

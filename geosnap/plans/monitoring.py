@@ -118,7 +118,7 @@ def source_freshness(raws: dict[str, DataFrame], as_of: Column) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    micros = F.timestampdiff("MICROSECOND", F.col("newest_retrieved_at"), as_of)
+    micros = F.timestamp_diff("MICROSECOND", F.col("newest_retrieved_at"), as_of)
     lag = F.floor(micros.cast("decimal(20,0)") / F.lit(1000000)).cast("long")
     out = out.withColumn("lag_seconds", lag)
     status = F.when(F.col("lag_seconds") <= F.col("target_seconds"), "fresh").otherwise("stale")
@@ -168,7 +168,7 @@ def snapshot_gaps(raw: DataFrame, max_gap_minutes: float) -> DataFrame:
         F.col("_prev").isNotNull()
     ).select(F.col("_first").alias("snapshot_time"), "_prev")
     pairs = in_day.select("snapshot_time", "_prev").unionByName(across)
-    minutes = F.timestampdiff("MICROSECOND", F.col("_prev"), F.col("snapshot_time")).cast("double") / 6.0e7
+    minutes = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("snapshot_time")).cast("double") / 6.0e7
     return (
         pairs.select(
             F.col("_prev").alias("gap_start"),
@@ -242,7 +242,7 @@ def newest_snapshot_summary(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFr
 def late_polls(raw: DataFrame, min_delay_minutes: float) -> DataFrame:
     """Polls loaded more than ``min_delay_minutes`` after their snapshot time."""
     f = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull() & F.col("created_at").isNotNull())
-    delay = F.timestampdiff("MICROSECOND", F.col("snapshot_time"), F.col("created_at")).cast("double") / 6.0e7
+    delay = F.timestamp_diff("MICROSECOND", F.col("snapshot_time"), F.col("created_at")).cast("double") / 6.0e7
     return f.select("snapshot_time", "retrieved_at", "created_at", delay.alias("delay_minutes")).where(
         F.col("delay_minutes") > float(min_delay_minutes)
     )

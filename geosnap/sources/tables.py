@@ -7,6 +7,7 @@ is a shared folder; by default it is taken from the session's ``spark.checkpoint
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,16 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str, schema=Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, layer, name))
+
+
+def materialize(df: DataFrame, label: str = "work") -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    This cuts the lineage (a lost executor never recomputes what came before), runs the
+    upstream plan exactly once, and gives the planner the true size of the result for
+    its join choices. Each call writes a new folder under ``{shared}/geosnap-work``.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/geosnap-work/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
