@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geosnap.functions.text import HAWKER_BANDS, MRT_BANDS, TAXI_BANDS, categorize_distance, percentage
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import location_counts, nearest_by_rings, top1
+from geosnap.plans import silver
 from geosnap.schemas import LOCATION_GROUP
 from geosnap.sources.tables import materialize
 
@@ -182,3 +183,125 @@ def hawker_taxi_ranking(locations: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select(
         "location_name", "location_type", "taxis_within_500m", "nearest_taxi_distance_category"
     ).orderBy(F.col("taxis_within_500m").desc_nulls_last())
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the same tables by brute force, pairing every place with every
+# position, for tests of the grid-based plans above.
+# ---------------------------------------------------------------------------------------
+
+SQL_DISTANCE = """(2 * 6371008.8 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)))"""
+SQL_HAVERSINE = (
+    "(sin(radians({b}.lat - {a}.lat) / 2) * sin(radians({b}.lat - {a}.lat) / 2)"
+    " + cos(radians({a}.lat)) * cos(radians({b}.lat))"
+    " * sin(radians({b}.lon - {a}.lon) / 2) * sin(radians({b}.lon - {a}.lon) / 2))"
+)
+
+
+def sql_distance(a: str, b: str) -> str:
+    """DuckDB haversine distance in metres between two point expressions."""
+    return SQL_DISTANCE.replace("h", SQL_HAVERSINE.format(a=a, b=b))
+
+
+def sql_band(d: str, thresholds, labels=("Very Close", "Close", "Moderate", "Far", "Very Far")) -> str:
+    """DuckDB CASE for ``categorize_distance``."""
+    parts = [f"WHEN {d} <= {t} THEN '{labels[i]} (≤{t}m)'" for i, t in enumerate(thresholds)]
+    return f"CASE {' '.join(parts)} ELSE '{labels[len(thresholds)]} (>{thresholds[-1]}m)' END"
+
+
+def sql_share(c: str, t: str) -> str:
+    """DuckDB exact percentage to two places, halves away from zero."""
+    return f"CASE WHEN {t} > 0 THEN CAST(floor((20000 * {c} + {t}) / (2 * {t})) AS DOUBLE) / 100 END"
+
+
+def _location_counts_sql(positions_source: str, by_time: bool) -> str:
+    key = "timestamp_sgt, " if by_time else ""
+    return f"""
+pairs AS (
+    SELECT l.location_id, l.location_name, l.location_type, l.address, l.location_description,
+           l.location_coords, t.timestamp_sgt, t.taxi_coords,
+           {sql_distance("l.location_coords", "t.taxi_coords")} AS d
+    FROM all_locations l CROSS JOIN {positions_source} t
+),
+grouped AS (
+    SELECT {key}location_id, location_name, location_type, address, location_description,
+           min(location_coords) AS location_coords, max(timestamp_sgt) AS ts,
+           CAST(sum(CASE WHEN d <= 100 THEN 1 ELSE 0 END) AS BIGINT) AS n100, CAST(sum(CASE WHEN d <= 500 THEN 1 ELSE 0 END) AS BIGINT) AS n500,
+           CAST(sum(CASE WHEN d <= 1000 THEN 1 ELSE 0 END) AS BIGINT) AS n1000, min(d) AS dmin,
+           CAST(count(taxi_coords) AS BIGINT) AS total
+    FROM pairs
+    GROUP BY {key}location_id, location_name, location_type, address, location_description
+)
+SELECT ts AS timestamp_sgt, location_id, location_name, location_type, address, location_description,
+       location_coords, ts AS taxi_data_timestamp, n100 AS taxis_within_100m, n500 AS taxis_within_500m,
+       n1000 AS taxis_within_1km, dmin AS distance_to_nearest_taxi_m,
+       {sql_share("n100", "total")} AS pct_taxis_within_100m,
+       {sql_share("n500", "total")} AS pct_taxis_within_500m,
+       {sql_share("n1000", "total")} AS pct_taxis_within_1km,
+       total AS total_taxis_in_dataset,
+       {sql_band("dmin", TAXI_BANDS)} AS nearest_taxi_distance_category
+FROM grouped"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH" + ",".join(ctes)
+
+
+_LATEST = """
+latest AS (
+    SELECT * FROM positions WHERE timestamp_sgt = (SELECT max(timestamp_sgt) FROM positions)
+)"""
+
+TAXI_COUNTS_SQL = _with(silver.METADATA_CTE) + "\nSELECT timestamp_sgt, taxi_count FROM metadata"
+TAXI_COUNTS_BY_LOCATION_SQL = _with(silver.POSITIONS_CTE, silver.LOCATIONS_CTE, _LATEST, _location_counts_sql("latest", False))
+LOCATION_COUNTS_HISTORY_SQL = _with(
+    silver.POSITIONS_CTE,
+    silver.LOCATIONS_CTE,
+    """
+snapshots AS (SELECT * FROM positions WHERE timestamp_sgt IS NOT NULL)""",
+    _location_counts_sql("snapshots", True),
+)
+
+
+def _nearest_sql(kind: str, cols: list[str]) -> str:
+    picked = ", ".join(f"c.{c} AS c_{c}" for c in cols)
+    order = ", ".join(f"c.{c} ASC NULLS LAST" for c in cols)
+    return f"""
+{kind}_ranked AS (
+    SELECT a.location_id AS aid, {picked},
+           {sql_distance("a.location_coords", "c.location_coords")} AS d,
+           row_number() OVER (PARTITION BY a.location_id ORDER BY
+               {sql_distance("a.location_coords", "c.location_coords")} ASC NULLS LAST, {order},
+               c.location_coords.lon ASC NULLS LAST, c.location_coords.lat ASC NULLS LAST) AS rn
+    FROM (SELECT * FROM all_locations WHERE location_type = 'tourist_attraction' AND location_id IS NOT NULL) a
+    CROSS JOIN (SELECT * FROM all_locations WHERE location_type = '{kind}') c
+),
+{kind}_best AS (SELECT * FROM {kind}_ranked WHERE rn = 1)"""
+
+
+ATTRACTIONS_PROXIMITY_SQL = _with(
+    silver.LOCATIONS_CTE,
+    _nearest_sql("mrt_station_exit", ["location_id", "location_name", "location_description"]),
+    _nearest_sql("hawker_centre", ["location_id", "location_name", "location_description", "address"]),
+) + f"""
+SELECT a.location_id, a.location_name, a.location_type, a.address, a.street_name, a.postcode, a.photo_url,
+       a.location_coords, a.location_description,
+       m.c_location_id AS nearest_mrt_location_id, m.c_location_name AS nearest_mrt_name,
+       m.c_location_description AS nearest_mrt_description,
+       m.d AS distance_to_nearest_mrt_m, round(m.d, 0) AS distance_to_nearest_mrt_m_rounded,
+       h.c_location_id AS nearest_hawker_location_id, h.c_location_name AS nearest_hawker_name,
+       h.c_location_description AS nearest_hawker_description, h.c_address AS nearest_hawker_address,
+       h.d AS distance_to_nearest_hawker_m, round(h.d, 0) AS distance_to_nearest_hawker_m_rounded,
+       {sql_band("m.d", MRT_BANDS)} AS mrt_proximity_category,
+       {sql_band("h.d", HAWKER_BANDS)} AS hawker_proximity_category
+FROM (SELECT * FROM all_locations WHERE location_type = 'tourist_attraction') a
+LEFT JOIN mrt_station_exit_best m ON a.location_id = m.aid
+LEFT JOIN hawker_centre_best h ON a.location_id = h.aid"""
+
+HAWKER_TAXI_RANKING_SQL = (
+    TAXI_COUNTS_BY_LOCATION_SQL.replace("\nSELECT ts AS timestamp_sgt", ",\ncounts AS (SELECT ts AS timestamp_sgt", 1)
+    + """)
+SELECT l.location_name, l.location_type, c.taxis_within_500m, c.nearest_taxi_distance_category
+FROM all_locations l JOIN counts c ON l.location_id = c.location_id
+WHERE l.location_type = 'hawker_centre'"""
+)

@@ -200,3 +200,129 @@ def all_locations(
         *extra,
     )
     return hc.unionByName(mrt).unionByName(ta)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the landing tables, for tests of the plans above. Each CTE
+# computes the same rows from the JSON text with DuckDB's own JSON and regex functions.
+# ---------------------------------------------------------------------------------------
+
+# Wall-clock time of ISO text with its UTC offset dropped.
+SQL_LOCAL_TIME = "try_cast(regexp_replace({x}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$', '') AS TIMESTAMP)"
+# A point from a JSON [lon, lat, ...] array, NULL when an ordinate is missing.
+SQL_POINT = (
+    "CASE WHEN try_cast(json_extract_string({e}, '$[0]') AS DOUBLE) IS NOT NULL"
+    " AND try_cast(json_extract_string({e}, '$[1]') AS DOUBLE) IS NOT NULL"
+    " THEN {{'lon': try_cast(json_extract_string({e}, '$[0]') AS DOUBLE),"
+    " 'lat': try_cast(json_extract_string({e}, '$[1]') AS DOUBLE)}} END"
+)
+# Capture group 1 of the first <th>KEY</th><td>VALUE</td> cell, NULL when absent.
+SQL_HTML = "nullif(regexp_extract({html}, '<th>{key}</th>\\s*<td>([^<]+)</td>', 1), '')"
+# A JSON number or numeric text as BIGINT, halves away from zero.
+SQL_LONG = "try_cast(round(try_cast({x} AS DECIMAL(38,9))) AS BIGINT)"
+
+POSITIONS_CTE = """
+taxi_polls AS (
+    SELECT {ts} AS timestamp_sgt,
+           json_extract(data, '$.features[0].geometry.coordinates[*]') AS coords
+    FROM raw_taxi_availability
+    WHERE data IS NOT NULL AND json_valid(data)
+),
+positions AS (
+    SELECT timestamp_sgt, {point} AS taxi_coords
+    FROM (SELECT timestamp_sgt, unnest(coords) AS e FROM taxi_polls)
+)""".format(
+    ts=SQL_LOCAL_TIME.format(x="json_extract_string(data, '$.features[0].properties.timestamp')"),
+    point=SQL_POINT.format(e="e"),
+)
+
+METADATA_CTE = """
+metadata AS (
+    SELECT {ts} AS timestamp_sgt, {cnt} AS taxi_count, api_status
+    FROM (
+        SELECT CASE WHEN json_valid(data) THEN json_extract_string(data, '$.features[0].properties.timestamp') END AS t,
+               CASE WHEN json_valid(data) THEN json_extract_string(data, '$.features[0].properties.taxi_count') END AS c,
+               CASE WHEN json_valid(data) THEN json_extract_string(data, '$.features[0].properties.api_info.status') END
+                   AS api_status
+        FROM raw_taxi_availability
+    )
+)""".format(ts=SQL_LOCAL_TIME.format(x="t"), cnt=SQL_LONG.format(x="c"))
+
+
+def _current_features_cte(name: str, table: str) -> str:
+    return f"""
+{name}_dumps AS (
+    SELECT coalesce(retrieved_at, TIMESTAMP '9999-12-31 23:59:59.999999') AS k, data
+    FROM {table}
+    WHERE data IS NOT NULL AND json_valid(data) AND coalesce(json_array_length(data, '$.features'), 0) > 0
+),
+{name}_features AS (
+    SELECT unnest(json_extract(data, '$.features[*]')) AS f
+    FROM {name}_dumps WHERE k = (SELECT max(k) FROM {name}_dumps)
+)"""
+
+
+HAWKER_CTE = _current_features_cte("hc", "raw_hawker_centres") + """,
+hawker_centres AS (
+    SELECT json_extract_string(f, '$.properties.OBJECTID') AS objectid,
+           json_extract_string(f, '$.properties.NAME') AS name,
+           json_extract_string(f, '$.properties.ADDRESS_MYENV') AS address,
+           json_extract_string(f, '$.properties.ADDRESSSTREETNAME') AS street_name,
+           json_extract_string(f, '$.properties.ADDRESSPOSTALCODE') AS postcode,
+           {stalls} AS num_cooked_food_stalls,
+           json_extract_string(f, '$.properties.PHOTOURL') AS photo_url,
+           {point} AS coords
+    FROM hc_features
+)""".format(
+    stalls=SQL_LONG.format(x="json_extract_string(f, '$.properties.NUMBER_OF_COOKED_FOOD_STALLS')"),
+    point=SQL_POINT.format(e="json_extract(f, '$.geometry.coordinates')"),
+)
+
+
+def _html_cte(name: str, table: str, out: str, attributes: dict[str, str]) -> str:
+    cols = ",\n           ".join(
+        SQL_HTML.format(html="h", key=key) + f" AS {col}" for col, key in attributes.items()
+    )
+    return _current_features_cte(name, table) + f""",
+{out} AS (
+    SELECT {cols},
+           {SQL_POINT.format(e="json_extract(f, '$.geometry.coordinates')")} AS coords,
+           h AS raw_description_html
+    FROM (SELECT f, json_extract_string(f, '$.properties.Description') AS h FROM {name}_features)
+)"""
+
+
+MRT_CTE = _html_cte("mrt", "raw_mrt_station_exits", "mrt_station_exits", MRT_ATTRIBUTES)
+ATTRACTIONS_CTE = _html_cte("ta", "raw_tourist_attractions", "tourist_attractions", ATTRACTION_ATTRIBUTES)
+
+LOCATIONS_CTE = (
+    HAWKER_CTE
+    + ","
+    + MRT_CTE
+    + ","
+    + ATTRACTIONS_CTE
+    + """,
+all_locations AS (
+    SELECT 'HC_' || md5(name) AS location_id, name AS location_name, 'hawker_centre' AS location_type,
+           address, street_name, postcode, photo_url, coords AS location_coords,
+           'Singapore hawker centre with ' || CAST(coalesce(num_cooked_food_stalls, 0) AS VARCHAR) || ' food stalls'
+               AS location_description
+    FROM hawker_centres
+    UNION ALL
+    SELECT 'MRT_' || md5('MRT station exit: ' || exit_code || ' at ' || station_name), station_name,
+           'mrt_station_exit', NULL, NULL, NULL, NULL, coords,
+           'MRT station exit: ' || exit_code || ' at ' || station_name
+    FROM mrt_station_exits
+    UNION ALL
+    SELECT 'TA_' || md5(replace(replace(page_title, ' ', '_'), '''', '')), page_title, 'tourist_attraction',
+           address, NULL, NULL, image_path, coords, coalesce(overview, 'Tourist attraction in Singapore')
+    FROM tourist_attractions WHERE page_title IS NOT NULL
+)"""
+)
+
+TAXI_POSITIONS_SQL = "WITH" + POSITIONS_CTE + "\nSELECT timestamp_sgt, taxi_coords FROM positions"
+TAXI_METADATA_SQL = "WITH" + METADATA_CTE + "\nSELECT timestamp_sgt, taxi_count, api_status FROM metadata"
+HAWKER_CENTRES_SQL = "WITH" + HAWKER_CTE + "\nSELECT * FROM hawker_centres"
+MRT_STATION_EXITS_SQL = "WITH" + MRT_CTE + "\nSELECT * FROM mrt_station_exits"
+TOURIST_ATTRACTIONS_SQL = "WITH" + ATTRACTIONS_CTE + "\nSELECT * FROM tourist_attractions"
+ALL_LOCATIONS_SQL = "WITH" + LOCATIONS_CTE + "\nSELECT * FROM all_locations"
