@@ -183,3 +183,60 @@ def availability_percentiles_by_location(history: DataFrame, accuracy: int = 100
         F.col("_q")[0].cast("long").alias("p50_within_500m"),
         F.col("_q")[1].cast("long").alias("p90_within_500m"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the landing tables, for tests of the products above.
+# ---------------------------------------------------------------------------------------
+
+LATEST_SNAPSHOT_POSITIONS_SQL = "WITH" + silver.POSITIONS_CTE + """
+SELECT * FROM positions WHERE timestamp_sgt = (SELECT max(timestamp_sgt) FROM positions)"""
+
+TRAILING_24H_POSITIONS_SQL = "WITH" + silver.POSITIONS_CTE + """
+SELECT * FROM positions
+WHERE timestamp_sgt BETWEEN (SELECT max(timestamp_sgt) FROM positions) - INTERVAL 24 HOUR
+                        AND (SELECT max(timestamp_sgt) FROM positions)"""
+
+TAXI_COUNTS_BY_LOCATION_24H_SQL = gold.TAXI_COUNTS_BY_LOCATION_SQL.replace(
+    "SELECT * FROM positions WHERE timestamp_sgt = (SELECT max(timestamp_sgt) FROM positions)",
+    "SELECT * FROM positions WHERE timestamp_sgt BETWEEN (SELECT max(timestamp_sgt) FROM positions)"
+    " - INTERVAL 24 HOUR AND (SELECT max(timestamp_sgt) FROM positions)",
+)
+
+_HISTORY = gold.LOCATION_COUNTS_HISTORY_SQL.replace(
+    "\nSELECT ts AS timestamp_sgt", ",\nhistory AS (SELECT ts AS timestamp_sgt", 1
+) + ")"
+
+NEAREST_TAXI_DAILY_SQL = _HISTORY + """
+SELECT CAST(timestamp_sgt AS DATE) AS snapshot_date, location_id, location_name, location_type, address,
+       location_description, CAST(count(DISTINCT timestamp_sgt) AS BIGINT) AS snapshots,
+       min(distance_to_nearest_taxi_m) AS min_nearest_m, avg(distance_to_nearest_taxi_m) AS avg_nearest_m,
+       max(distance_to_nearest_taxi_m) AS max_nearest_m, avg(taxis_within_500m) AS avg_within_500m
+FROM history GROUP BY 1, 2, 3, 4, 5, 6"""
+
+TYPE_AVAILABILITY_HISTORY_SQL = _HISTORY + """
+SELECT timestamp_sgt, location_type, CAST(count(*) AS BIGINT) AS places,
+       avg(taxis_within_100m) AS avg_within_100m, avg(taxis_within_500m) AS avg_within_500m,
+       avg(taxis_within_1km) AS avg_within_1km,
+       CAST(sum(CASE WHEN taxis_within_1km = 0 THEN 1 ELSE 0 END) AS BIGINT) AS places_without_taxi_1km,
+       quantile_disc(distance_to_nearest_taxi_m, 0.5) AS median_nearest_m
+FROM history GROUP BY 1, 2"""
+
+_VERSIONS = ",\n".join(
+    f"""v{i} AS (
+    SELECT DISTINCT '{t}' AS source_table, retrieved_at AS v FROM {t}
+    WHERE retrieved_at IS NOT NULL AND data IS NOT NULL AND json_valid(data)
+      AND coalesce(json_array_length(data, '$.features'), 0) > 0
+)"""
+    for i, t in enumerate(("raw_hawker_centres", "raw_mrt_station_exits", "raw_tourist_attractions"))
+)
+
+SNAPSHOT_PLACE_VERSIONS_SQL = "WITH" + silver.METADATA_CTE + ",\n" + _VERSIONS + """,
+versions AS (SELECT * FROM v0 UNION ALL SELECT * FROM v1 UNION ALL SELECT * FROM v2),
+snaps AS (SELECT DISTINCT timestamp_sgt AS snapshot_time FROM metadata WHERE timestamp_sgt IS NOT NULL),
+tables AS (SELECT DISTINCT source_table FROM (VALUES ('raw_hawker_centres'), ('raw_mrt_station_exits'),
+                                                      ('raw_tourist_attractions')) t(source_table))
+SELECT s.snapshot_time, t.source_table,
+       (SELECT max(v.v) FROM versions v WHERE v.source_table = t.source_table AND v.v <= s.snapshot_time)
+           AS dump_retrieved_at
+FROM snaps s CROSS JOIN tables t"""

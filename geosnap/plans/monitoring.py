@@ -14,6 +14,9 @@ from geosnap.functions.geo import BOUNDS, BoundingBox
 from geosnap.functions.payload import local_timestamp, parse_payload, point_from_coordinates
 from geosnap.operators.snapshots import is_latest_dump
 from geosnap.plans.silver import (
+    METADATA_CTE,
+    POSITIONS_CTE,
+    SQL_LOCAL_TIME,
     explode_elements,
     feature_count,
     first_feature,
@@ -336,3 +339,118 @@ def taxi_count_quantiles_by_hour(counts: DataFrame, accuracy: int = 10000) -> Da
         F.col("_q")[1].cast("long").alias("p50_count"),
         F.col("_q")[2].cast("long").alias("p90_count"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the landing tables, for tests of the reports above.
+# ---------------------------------------------------------------------------------------
+
+_BOX = "taxi_coords.lon BETWEEN 103.59 AND 104.07 AND taxi_coords.lat BETWEEN 1.13 AND 1.47"
+
+POLLS_CTE = """
+polls AS (
+    SELECT dataset_id, retrieved_at, created_at, data,
+           {ts} AS snapshot_time,
+           CASE WHEN json_valid(data) THEN json_extract_string(data, '$.features[0].properties.taxi_count') END
+               AS count_text,
+           CASE WHEN json_valid(data) THEN json_extract(data, '$.features[0].geometry.coordinates') END AS coords
+    FROM raw_taxi_availability
+)""".format(
+    ts=SQL_LOCAL_TIME.format(
+        x="CASE WHEN json_valid(data) THEN json_extract_string(data, '$.features[0].properties.timestamp') END"
+    )
+)
+
+REPEATED_SNAPSHOTS_SQL = "WITH" + POLLS_CTE + """
+SELECT snapshot_time, CAST(count(*) AS BIGINT) AS polls, CAST(count(DISTINCT data) AS BIGINT) AS distinct_payloads,
+       min(retrieved_at) AS first_retrieved_at, max(retrieved_at) AS last_retrieved_at
+FROM polls WHERE snapshot_time IS NOT NULL
+GROUP BY snapshot_time HAVING count(*) > 1"""
+
+SNAPSHOT_GAPS_SQL = "WITH" + POLLS_CTE + """,
+times AS (
+    SELECT DISTINCT snapshot_time FROM polls
+    WHERE snapshot_time IS NOT NULL AND json_type(coords) = 'ARRAY' AND json_array_length(coords) > 0
+),
+ordered AS (SELECT snapshot_time, lag(snapshot_time) OVER (ORDER BY snapshot_time) AS prev FROM times)
+SELECT prev AS gap_start, snapshot_time AS gap_end,
+       (epoch_us(snapshot_time) - epoch_us(prev)) / 60000000.0 AS gap_minutes
+FROM ordered WHERE prev IS NOT NULL AND (epoch_us(snapshot_time) - epoch_us(prev)) / 60000000.0 > 1440"""
+
+REPORTED_VS_COUNTED_SQL = "WITH" + POLLS_CTE + """
+SELECT snapshot_time, retrieved_at, CAST(count_text AS BIGINT) AS reported_count,
+       CAST(json_array_length(coords) AS BIGINT) AS position_count
+FROM polls
+WHERE regexp_matches(count_text, '^-?[0-9]+$') AND json_type(coords) = 'ARRAY'
+  AND CAST(count_text AS BIGINT) <> json_array_length(coords)"""
+
+API_STATUS_DAILY_SQL = "WITH" + METADATA_CTE + """
+SELECT CAST(timestamp_sgt AS DATE) AS snapshot_date, api_status, CAST(count(*) AS BIGINT) AS polls
+FROM metadata GROUP BY 1, 2"""
+
+STRAY_POSITIONS_DAILY_SQL = "WITH" + POSITIONS_CTE + f"""
+SELECT CAST(timestamp_sgt AS DATE) AS snapshot_date, CAST(count(*) AS BIGINT) AS positions,
+       CAST(sum(CASE WHEN taxi_coords IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_points,
+       CAST(sum(CASE WHEN taxi_coords IS NOT NULL AND NOT ({_BOX}) THEN 1 ELSE 0 END) AS BIGINT) AS outside_box,
+       sum(CASE WHEN taxi_coords IS NOT NULL AND NOT ({_BOX}) THEN 1 ELSE 0 END) / count(*) AS share_outside
+FROM positions GROUP BY 1"""
+
+OBSERVED_TAXI_COUNTS_SQL = "WITH" + POSITIONS_CTE + f"""
+SELECT timestamp_sgt AS snapshot_time, CAST(count(*) AS BIGINT) AS positions,
+       CAST(count(taxi_coords) AS BIGINT) AS non_null_positions,
+       CAST(sum(CASE WHEN taxi_coords IS NOT NULL AND {_BOX} THEN 1 ELSE 0 END) AS BIGINT) AS inside_box
+FROM positions WHERE timestamp_sgt IS NOT NULL GROUP BY 1"""
+
+NEWEST_SNAPSHOT_SUMMARY_SQL = "WITH" + POLLS_CTE + "," + POSITIONS_CTE + f""",
+newest AS (SELECT max(timestamp_sgt) AS t FROM positions)
+SELECT n.t AS snapshot_time,
+       (SELECT CAST(count(*) AS BIGINT) FROM polls p WHERE p.snapshot_time = n.t
+            AND json_type(p.coords) = 'ARRAY' AND json_array_length(p.coords) > 0) AS polls,
+       CAST(count(*) AS BIGINT) AS position_rows,
+       CAST(sum(CASE WHEN taxi_coords IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_points,
+       CAST(sum(CASE WHEN taxi_coords IS NOT NULL AND NOT ({_BOX}) THEN 1 ELSE 0 END) AS BIGINT) AS outside_box
+FROM positions, newest n WHERE positions.timestamp_sgt = n.t GROUP BY n.t"""
+
+LATE_POLLS_SQL = "WITH" + POLLS_CTE + """
+SELECT snapshot_time, retrieved_at, created_at,
+       (epoch_us(created_at) - epoch_us(snapshot_time)) / 60000000.0 AS delay_minutes
+FROM polls
+WHERE snapshot_time IS NOT NULL AND created_at IS NOT NULL
+  AND (epoch_us(created_at) - epoch_us(snapshot_time)) / 60000000.0 > 60"""
+
+_COUNTS = "WITH" + METADATA_CTE + """,
+counts AS (SELECT timestamp_sgt, taxi_count FROM metadata WHERE timestamp_sgt IS NOT NULL AND taxi_count IS NOT NULL)"""
+
+HOURLY_TAXI_COUNTS_SQL = _COUNTS + """
+SELECT date_trunc('hour', timestamp_sgt) AS hour_start, CAST(count(*) AS BIGINT) AS polls,
+       CAST(count(DISTINCT timestamp_sgt) AS BIGINT) AS snapshots, avg(taxi_count) AS avg_taxi_count,
+       min(taxi_count) AS min_taxi_count, max(taxi_count) AS max_taxi_count
+FROM counts GROUP BY 1"""
+
+HOUR_OF_DAY_PROFILE_SQL = _COUNTS + """
+SELECT CAST(hour(timestamp_sgt) AS INTEGER) AS hour_of_day, CAST(count(DISTINCT CAST(timestamp_sgt AS DATE)) AS BIGINT)
+           AS days,
+       CAST(count(*) AS BIGINT) AS polls, avg(taxi_count) AS avg_taxi_count,
+       min(taxi_count) AS min_taxi_count, max(taxi_count) AS max_taxi_count
+FROM counts GROUP BY 1"""
+
+
+def _dump_rows_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS source_table, dataset_id, retrieved_at, created_at,
+       CASE WHEN data IS NOT NULL AND json_valid(data) THEN coalesce(json_array_length(data, '$.features'), 0) ELSE 0 END
+           AS features
+FROM {table}"""
+
+
+PLACE_DUMP_INVENTORY_SQL = "WITH " + ",\n".join(
+    f"""d{i} AS ({_dump_rows_sql(t)}),
+k{i} AS (SELECT max(coalesce(retrieved_at, TIMESTAMP '9999-12-31 23:59:59.999999')) AS k FROM d{i} WHERE features > 0)"""
+    for i, t in enumerate(("raw_hawker_centres", "raw_mrt_station_exits", "raw_tourist_attractions"))
+) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT source_table, dataset_id, retrieved_at, created_at, CAST(features AS BIGINT) AS features,
+       coalesce(features > 0 AND coalesce(retrieved_at, TIMESTAMP '9999-12-31 23:59:59.999999') = (SELECT k FROM k{i}),
+                false) AS is_current
+FROM d{i}"""
+    for i in range(3)
+)
