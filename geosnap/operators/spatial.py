@@ -115,7 +115,7 @@ def nearest_by_rings(
     Returns None when there is no query with a point.
     """
     keys = list(resolve_keys)
-    remaining = materialize(queries.where(F.col(q_point).isNotNull()), "ring-queries")
+    remaining = queries.where(F.col(q_point).isNotNull())
     found: list[DataFrame] = []
     for r in ring_radii(first_radius_m, growth):
         if remaining.isEmpty():

@@ -18,6 +18,10 @@ RADII = (100.0, 500.0, 1000.0)
 RADIUS_COLUMNS = ("taxis_within_100m", "taxis_within_500m", "taxis_within_1km")
 SHARE_COLUMNS = ("pct_taxis_within_100m", "pct_taxis_within_500m", "pct_taxis_within_1km")
 
+# First ring and growth of the nearest-place search between registers.
+PLACE_RING_M = 4000.0
+PLACE_RING_GROWTH = 16.0
+
 LOCATION_COUNT_COLUMNS = [
     "timestamp_sgt",
     "location_id",
@@ -104,7 +108,11 @@ def _nearest_place(attractions: DataFrame, candidates: DataFrame, cols: Sequence
         F.col("_cp.lon").asc_nulls_last(),
         F.col("_cp.lat").asc_nulls_last(),
     ]
-    pairs = nearest_by_rings(q, c, "_qp", "_cp", resolve_keys=["_aid"], first_radius_m=1000.0)
+    # Registers hold one place per square kilometre or so, so a first ring of 4 km
+    # resolves most attractions at once and the rest within one or two more rings.
+    pairs = nearest_by_rings(
+        q, c, "_qp", "_cp", resolve_keys=["_aid"], first_radius_m=PLACE_RING_M, growth=PLACE_RING_GROWTH
+    )
     picked_cols = ["_aid", *[f"_c_{x}" for x in cols], "_d"]
     if pairs is not None:
         best = top1(pairs, ["_aid"], [F.col("_d").asc_nulls_last(), *order]).select(*picked_cols)
