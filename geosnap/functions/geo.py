@@ -81,6 +81,25 @@ def in_bbox(p, box: BoundingBox = BOUNDS) -> Column:
     )
 
 
+def unit_xyz(p, radius_m: float = EARTH_RADIUS_M) -> list[Column]:
+    """The 3-D position of a point on the sphere, in metres from the centre."""
+    p = _col(p)
+    lat, lon = F.radians(p["lat"]), F.radians(p["lon"])
+    r = F.lit(radius_m)
+    return [r * F.cos(lat) * F.cos(lon), r * F.cos(lat) * F.sin(lon), r * F.sin(lat)]
+
+
+def chord_bound(arc_m: float, radius_m: float = EARTH_RADIUS_M) -> float:
+    """The squared chord length of an arc of ``arc_m`` metres, with a little slack.
+
+    Chord length grows with arc length, so comparing squared chords keeps every pair
+    within the arc; the slack only lets boundary pairs through to the exact test.
+    """
+    half = min(arc_m / (2.0 * radius_m), math.pi / 2)
+    chord = 2.0 * radius_m * math.sin(half) * (1.0 + 1e-9) + 1e-3
+    return chord * chord
+
+
 def cube_cells(p, side_m: float, radius_m: float = EARTH_RADIUS_M) -> list[Column]:
     """Integer cube coordinates of a point's 3-D position on the sphere.
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from geosnap.functions.geo import (
     EARTH_RADIUS_M,
-    cube_cells,
+    chord_bound,
     distance_m,
     neighbour_offsets,
     ring_radii,
+    unit_xyz,
 )
 from geosnap.functions.text import percentage
 from geosnap.sources.tables import materialize
@@ -30,17 +31,29 @@ from geosnap.sources.tables import materialize
 CELLS = ["_cx", "_cy", "_cz"]
 
 
-def with_cell(df: DataFrame, point: str, side_m: float) -> DataFrame:
-    """Add the cube that holds each point."""
-    cx, cy, cz = cube_cells(F.col(point), side_m)
-    return df.withColumns({"_cx": cx, "_cy": cy, "_cz": cz})
+def _side(side_m: float) -> F.Column:
+    # A hair of slack keeps floating-point error from pushing a pair two cubes apart.
+    return F.lit(float(side_m) * (1.0 + 1e-9) + 1e-6)
 
 
-def with_neighbour_cells(df: DataFrame, point: str, side_m: float) -> DataFrame:
-    """List each point once per cube in its 3 x 3 x 3 neighbourhood."""
-    cx, cy, cz = cube_cells(F.col(point), side_m)
+def with_cell(df: DataFrame, point: str, side_m: float, prefix: str = "_k") -> DataFrame:
+    """Add each point's 3-D position (``{prefix}x`` ..) and the cube that holds it."""
+    x, y, z = unit_xyz(F.col(point))
+    df = df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
+    side = _side(side_m)
+    return df.withColumns(
+        {c: F.floor(F.col(f"{prefix}{a}") / side).cast("long") for c, a in zip(CELLS, "xyz")}
+    )
+
+
+def with_neighbour_cells(df: DataFrame, point: str, side_m: float, prefix: str = "_q") -> DataFrame:
+    """List each point once per cube in its 3 x 3 x 3 neighbourhood, with its 3-D position."""
+    x, y, z = unit_xyz(F.col(point))
+    df = df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
+    side = _side(side_m)
+    base = {f"_b{a}": F.floor(F.col(f"{prefix}{a}") / side).cast("long") for a in "xyz"}
     return (
-        df.withColumns({"_bx": cx, "_by": cy, "_bz": cz})
+        df.withColumns(base)
         .withColumn("_nb", F.explode(neighbour_offsets()))
         .withColumns(
             {
@@ -65,13 +78,18 @@ def pairs_within(
     """Every (query, candidate) pair at most ``radius_m`` apart, with its distance.
 
     Both sides must share only ``match_cols`` (equal values required). NULL points pair
-    with nothing. Each pair appears exactly once.
+    with nothing. Each pair appears exactly once. Joined pairs are first screened on the
+    squared chord between their 3-D positions, which is cheap and keeps every true
+    pair, and the haversine distance is computed once for the survivors.
     """
-    q = with_neighbour_cells(queries.where(F.col(q_point).isNotNull()), q_point, radius_m)
-    c = with_cell(candidates.where(F.col(c_point).isNotNull()), c_point, radius_m)
-    joined = q.join(c, list(match_cols) + CELLS, "inner").drop(*CELLS)
+    q = with_neighbour_cells(queries.where(F.col(q_point).isNotNull()), q_point, radius_m, "_q")
+    c = with_cell(candidates.where(F.col(c_point).isNotNull()), c_point, radius_m, "_k")
+    joined = q.join(c, list(match_cols) + CELLS, "inner")
+    dx, dy, dz = (F.col(f"_q{a}") - F.col(f"_k{a}") for a in "xyz")
+    near = joined.where(dx * dx + dy * dy + dz * dz <= F.lit(chord_bound(radius_m)))
+    near = near.drop(*CELLS, "_qx", "_qy", "_qz", "_kx", "_ky", "_kz")
     d = distance_m(F.col(q_point), F.col(c_point), EARTH_RADIUS_M)
-    return joined.withColumn(distance_col, d).where(F.col(distance_col) <= radius_m)
+    return near.withColumn(distance_col, d).where(F.col(distance_col) <= radius_m)
 
 
 def distance_pairs(
@@ -139,6 +157,7 @@ def location_counts(
     taxi_point: str = "taxi_coords",
     snapshot_col: str = "timestamp_sgt",
     match_cols: Sequence[str] = (),
+    collapse_repeats: bool = True,
 ) -> DataFrame:
     """Per snapshot and place group: pairs within each radius, nearest distance, total.
 
@@ -148,9 +167,13 @@ def location_counts(
     pairs with a non-NULL taxi point, and ``_point`` is a point of the group. Every
     snapshot with a non-NULL time gets a row for every group.
 
-    The work avoids that product. Positions are first reduced to distinct points per
-    snapshot with a weight, which collapses a snapshot served by many polls. Places are
-    reduced to distinct points with a multiplicity. Pairs within the largest radius come
+    The work avoids that product. With ``collapse_repeats`` positions are first reduced
+    to distinct points per snapshot with a weight, which collapses a snapshot served by
+    many polls; use it when few snapshots are read (such as the newest one, which may be
+    a cached snapshot polled thousands of times). Across a whole history that reduction
+    would shuffle every position to save little, so it can be turned off; positions are
+    then scanned once per step and should come from a stored table. Places are reduced
+    to distinct points with a multiplicity. Pairs within the largest radius come
     from the grid join and are aggregated map-side; only groups with no taxi within it
     go on to the ring search for their nearest distance. ``match_cols`` restrict pairs
     to places and positions with equal values there (for example a register version).
@@ -175,18 +198,24 @@ def location_counts(
         F.sum("_m").alias("_rows"), F.min("_pp").alias("_point")
     )
 
-    # Distinct positions per snapshot with their weight; a NULL point is kept as one
-    # row so that snapshots whose points are all NULL still count.
-    weighted = materialize(
-        positions.where(F.col(s).isNotNull())
-        .groupBy(*m, s, F.col(f"{taxi_point}.lon").alias("_tlon"), F.col(f"{taxi_point}.lat").alias("_tlat"))
-        .agg(F.count(F.lit(1)).alias("_w"), F.count(taxi_point).alias("_wp")),
-        "positions",
-    )
-    totals = weighted.groupBy(*m, s).agg(F.sum("_wp").alias("_nonnull"))
-    taxis = weighted.where(F.col("_wp") > 0).select(
-        *m, s, F.struct(F.col("_tlon").alias("lon"), F.col("_tlat").alias("lat")).alias("_tp"), "_w"
-    )
+    live = positions.where(F.col(s).isNotNull())
+    if collapse_repeats:
+        # Distinct positions per snapshot with their weight; a NULL point is kept as one
+        # row so that snapshots whose points are all NULL still count.
+        weighted = materialize(
+            live.groupBy(*m, s, F.col(f"{taxi_point}.lon").alias("_tlon"), F.col(f"{taxi_point}.lat").alias("_tlat"))
+            .agg(F.count(F.lit(1)).alias("_w"), F.count(taxi_point).alias("_wp")),
+            "positions",
+        )
+        totals = weighted.groupBy(*m, s).agg(F.sum("_wp").alias("_nonnull"))
+        taxis = weighted.where(F.col("_wp") > 0).select(
+            *m, s, F.struct(F.col("_tlon").alias("lon"), F.col("_tlat").alias("lat")).alias("_tp"), "_w"
+        )
+    else:
+        totals = materialize(live.groupBy(*m, s).agg(F.count(taxi_point).alias("_nonnull")), "totals")
+        taxis = live.where(F.col(taxi_point).isNotNull()).select(
+            *m, s, F.col(taxi_point).alias("_tp"), F.lit(1).cast("long").alias("_w")
+        )
 
     q = pts.select(*m, "_gk", "_pp", "_m")
     near = pairs_within(q, taxis, "_pp", "_tp", rmax, m)

@@ -45,7 +45,7 @@ def taxi_counts(metadata: DataFrame) -> DataFrame:
 
 
 def counts_by_location(
-    locations: DataFrame, positions: DataFrame, match_cols: Sequence[str] = ()
+    locations: DataFrame, positions: DataFrame, match_cols: Sequence[str] = (), collapse_repeats: bool = True
 ) -> DataFrame:
     """Per snapshot in ``positions`` and place group: radius counts, shares and band.
 
@@ -53,7 +53,7 @@ def counts_by_location(
     taxi k times; percentages are unaffected by that.
     """
     raw = location_counts(
-        locations, positions, LOCATION_GROUP, RADII, match_cols=match_cols
+        locations, positions, LOCATION_GROUP, RADII, match_cols=match_cols, collapse_repeats=collapse_repeats
     )
     dmin = F.col("_dmin")
     out = raw.select(

@@ -35,8 +35,11 @@ def taxi_counts_by_location_window(locations: DataFrame, positions: DataFrame, h
 
 
 def location_counts_history(locations: DataFrame, positions: DataFrame) -> DataFrame:
-    """Location counts for every snapshot in history, against today's places."""
-    return gold.counts_by_location(locations, positions)
+    """Location counts for every snapshot in history, against today's places.
+
+    ``positions`` is scanned once per step of the search and should be a stored table.
+    """
+    return gold.counts_by_location(locations, positions, collapse_repeats=False)
 
 
 def radius_counts_by_radius(locations: DataFrame, positions: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -142,7 +145,7 @@ def location_counts_history_asof(positions: DataFrame, raws: dict[str, DataFrame
     live = positions.where(F.col("timestamp_sgt").isNotNull())
     located = asof_backward(live, "timestamp_sgt", combos, "_bp", out_col="_bp")
     pos = located.join(combos.select("_bp", "_vkey"), "_bp").drop("_bp")
-    out = gold.counts_by_location(places, pos, match_cols=["_vkey"])
+    out = gold.counts_by_location(places, pos, match_cols=["_vkey"], collapse_repeats=False)
     return out.drop("_vkey")
 
 
@@ -185,6 +188,24 @@ def availability_percentiles_by_location(history: DataFrame, accuracy: int = 100
     )
 
 
+def location_counts_by_hour(history_rows: DataFrame) -> DataFrame:
+    """Per place group and hour of day: how well served the place is on average.
+
+    From ``location_counts_history`` rows: snapshots seen in that hour, mean taxis
+    within each radius, mean nearest distance, and the share of snapshots without a
+    taxi within 1 km.
+    """
+    g = history_rows.groupBy(*LOCATION_GROUP, F.hour("timestamp_sgt").cast("int").alias("hour_of_day"))
+    return g.agg(
+        F.count_distinct("timestamp_sgt").alias("snapshots"),
+        F.avg("taxis_within_100m").alias("avg_within_100m"),
+        F.avg("taxis_within_500m").alias("avg_within_500m"),
+        F.avg("taxis_within_1km").alias("avg_within_1km"),
+        F.avg("distance_to_nearest_taxi_m").alias("avg_nearest_m"),
+        (F.count_if(F.col("taxis_within_1km") == 0) / F.count(F.lit(1))).alias("share_without_taxi_1km"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the landing tables, for tests of the products above.
 # ---------------------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI
 from geosnap.sources.tables import (
     default_target,
     ensure_checkpoint_dir,
+    materialize,
     read_table,
     table_path,
     write_table,
@@ -241,9 +242,14 @@ def taxi_counts_by_location_24h_job(spark: SparkSession, landing_dir: str) -> Da
     return history.taxi_counts_by_location_window(land.locations(), land.positions(), 24.0)
 
 
+def _stored_positions(land: Landing) -> DataFrame:
+    """The positions of a landing folder, parsed once and stored for repeated scans."""
+    return materialize(land.positions(), "positions", spread_rows=True)
+
+
 def _history(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = Landing(spark, landing_dir)
-    return history.location_counts_history(land.locations(), land.positions())
+    return history.location_counts_history(land.locations(), _stored_positions(land))
 
 
 def location_counts_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -260,7 +266,8 @@ def snapshot_place_versions_job(spark: SparkSession, landing_dir: str) -> DataFr
 def location_counts_history_asof_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-snapshot location counts against the registers as they stood then."""
     land = Landing(spark, landing_dir)
-    return history.location_counts_history_asof(land.positions(), _raws(spark, landing_dir, PLACE_TABLES))
+    positions = _stored_positions(land)
+    return history.location_counts_history_asof(positions, _raws(spark, landing_dir, PLACE_TABLES))
 
 
 def type_availability_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -278,6 +285,16 @@ def availability_percentiles_by_location_job(spark: SparkSession, landing_dir: s
     return history.availability_percentiles_by_location(_history(spark, landing_dir))
 
 
+def location_counts_by_hour_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How well each place is served by hour of day, over the whole history."""
+    return history.location_counts_by_hour(_history(spark, landing_dir))
+
+
+def taxi_supply_changes_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Change in free taxis inside the box from one snapshot to the next."""
+    return monitoring.taxi_supply_changes(read_landing(spark, landing_dir, TAXI))
+
+
 def location_taxi_distances_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every place paired with every newest-snapshot position, with the distance."""
     land = Landing(spark, landing_dir)

@@ -341,6 +341,42 @@ def taxi_count_quantiles_by_hour(counts: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
+def with_previous(df: DataFrame, ts_col: str, value_cols: list[str]) -> DataFrame:
+    """Attach the previous row in time order (``prev_`` columns), without a global window.
+
+    Rows are ordered within each calendar day; the first row of a day takes the last row
+    of the latest earlier day that has rows, from a one-row-per-day summary.
+    """
+    d = df.withColumn("_day", F.to_date(ts_col))
+    w = Window.partitionBy("_day").orderBy(ts_col)
+    cols = [ts_col, *value_cols]
+    within = d.select(*cols, "_day", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols])
+    last = d.groupBy("_day").agg(F.max_by(F.struct(*cols), F.col(ts_col)).alias("_last"))
+    days = last.withColumn("_prev_last", F.lag("_last").over(Window.orderBy("_day")))
+    firsts = days.select("_day", *[F.col(f"_prev_last.{c}").alias(f"_dp_{c}") for c in cols])
+    out = within.join(firsts, "_day", "left")
+    first_of_day = F.col(f"prev_{ts_col}").isNull()
+    return out.select(
+        *cols,
+        *[F.when(first_of_day, F.col(f"_dp_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in cols],
+    )
+
+
+def taxi_supply_changes(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFrame:
+    """Per snapshot: positions inside the box and the change from the previous snapshot."""
+    observed = observed_taxi_counts(raw, box).select("snapshot_time", "inside_box")
+    out = with_previous(observed, "snapshot_time", ["inside_box"])
+    change = F.col("inside_box") - F.col("prev_inside_box")
+    return out.select(
+        "snapshot_time",
+        "inside_box",
+        F.col("prev_snapshot_time").alias("previous_snapshot_time"),
+        F.col("prev_inside_box").alias("previous_inside_box"),
+        change.alias("change"),
+        F.when(F.col("prev_inside_box") > 0, change / F.col("prev_inside_box")).alias("relative_change"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the landing tables, for tests of the reports above.
 # ---------------------------------------------------------------------------------------

@@ -34,7 +34,7 @@ from geosnap.schemas import (
     TOURIST_ATTRACTIONS,
 )
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
-from geosnap.sources.tables import ensure_checkpoint_dir, read_table, table_path, write_table
+from geosnap.sources.tables import ensure_checkpoint_dir, read_table, spread, table_path, write_table
 
 SCHEMAS = {
     "taxi_availability": TAXI_AVAILABILITY,
@@ -104,7 +104,13 @@ def read_stored(spark: SparkSession, target: str, names) -> dict[str, DataFrame]
 def _write_all(spark: SparkSession, plans: dict[str, DataFrame], target: str) -> list[tuple[str, str, int]]:
     rows = []
     for name, df in plans.items():
-        write_table(df.select(*SCHEMAS[name].fieldNames()), target, LAYER[name], name)
+        df = df.select(*SCHEMAS[name].fieldNames())
+        if name == "taxi_availability":
+            # Positions are read by every later step; store them time-ordered within
+            # files so the newest-snapshot filter can skip row groups, and spread over
+            # the cluster when the feed arrives in a few large row groups.
+            df = spread(df).sortWithinPartitions("timestamp_sgt")
+        write_table(df, target, LAYER[name], name)
         stored = read_table(spark, target, LAYER[name], name, SCHEMAS[name])
         rows.append((LAYER[name], name, stored.count()))
     return rows

@@ -57,14 +57,26 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str, schema=Non
     return reader.parquet(table_path(root, layer, name))
 
 
-def materialize(df: DataFrame, label: str = "work") -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    A feed stored in a few large row groups yields a few tasks, and so does everything
+    exploded from it; spreading the exploded rows lets later scans use every core. On
+    inputs with many splits this does nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def materialize(df: DataFrame, label: str = "work", spread_rows: bool = False) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
     This cuts the lineage (a lost executor never recomputes what came before), runs the
     upstream plan exactly once, and gives the planner the true size of the result for
     its join choices. Each call writes a new folder under ``{shared}/geosnap-work``.
+    With ``spread_rows`` the rows are first spread over the cluster (see ``spread``).
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/geosnap-work/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (spread(df) if spread_rows else df).write.parquet(path)
     return spark.read.parquet(path)
