@@ -158,6 +158,7 @@ def location_counts(
     snapshot_col: str = "timestamp_sgt",
     match_cols: Sequence[str] = (),
     collapse_repeats: bool = True,
+    search_radius_m: float | None = None,
 ) -> DataFrame:
     """Per snapshot and place group: pairs within each radius, nearest distance, total.
 
@@ -173,7 +174,9 @@ def location_counts(
     a cached snapshot polled thousands of times). Across a whole history that reduction
     would shuffle every position to save little, so it can be turned off; positions are
     then scanned once per step and should come from a stored table. Places are reduced
-    to distinct points with a multiplicity. Pairs within the largest radius come
+    to distinct points with a multiplicity. The first pass pairs places and positions
+    within ``search_radius_m`` (at least the largest radius); a wider first pass costs
+    more pairs but resolves more nearest distances without a ring search. Pairs within the largest radius come
     from the grid join and are aggregated map-side; only groups with no taxi within it
     go on to the ring search for their nearest distance. ``match_cols`` restrict pairs
     to places and positions with equal values there (for example a register version).
@@ -182,6 +185,7 @@ def location_counts(
     if not radii or radii[0] <= 0:
         raise ValueError("radii must be positive")
     rmax = radii[-1]
+    search = max(rmax, float(search_radius_m or rmax))
     m = list(match_cols)
     group_cols = list(group_cols)
     s = snapshot_col
@@ -218,7 +222,7 @@ def location_counts(
         )
 
     q = pts.select(*m, "_gk", "_pp", "_m")
-    near = pairs_within(q, taxis, "_pp", "_tp", rmax, m)
+    near = pairs_within(q, taxis, "_pp", "_tp", search, m)
     near_counts = near.groupBy(*m, s, "_gk").agg(
         *[
             F.sum(F.when(F.col("_d") <= r, F.col("_w") * F.col("_m")).otherwise(0)).alias(f"_n{i}")
@@ -244,7 +248,7 @@ def location_counts(
         "_tp",
         resolve_keys=m + [s, "_gk"],
         match_cols=m + [s],
-        first_radius_m=rmax * 4.0,
+        first_radius_m=search * 8.0,
         reduce=_min_per_group,
     )
 

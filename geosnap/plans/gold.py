@@ -18,6 +18,10 @@ RADII = (100.0, 500.0, 1000.0)
 RADIUS_COLUMNS = ("taxis_within_100m", "taxis_within_500m", "taxis_within_1km")
 SHARE_COLUMNS = ("pct_taxis_within_100m", "pct_taxis_within_500m", "pct_taxis_within_1km")
 
+# First pass of the location counts when one snapshot is read: pairs within 4 km give
+# every radius count and, for nearly every place, the nearest taxi in one join.
+SINGLE_SNAPSHOT_SEARCH_M = 4000.0
+
 # First ring and growth of the nearest-place search between registers.
 PLACE_RING_M = 4000.0
 PLACE_RING_GROWTH = 16.0
@@ -45,7 +49,11 @@ def taxi_counts(metadata: DataFrame) -> DataFrame:
 
 
 def counts_by_location(
-    locations: DataFrame, positions: DataFrame, match_cols: Sequence[str] = (), collapse_repeats: bool = True
+    locations: DataFrame,
+    positions: DataFrame,
+    match_cols: Sequence[str] = (),
+    collapse_repeats: bool = True,
+    search_radius_m: float | None = None,
 ) -> DataFrame:
     """Per snapshot in ``positions`` and place group: radius counts, shares and band.
 
@@ -53,7 +61,13 @@ def counts_by_location(
     taxi k times; percentages are unaffected by that.
     """
     raw = location_counts(
-        locations, positions, LOCATION_GROUP, RADII, match_cols=match_cols, collapse_repeats=collapse_repeats
+        locations,
+        positions,
+        LOCATION_GROUP,
+        RADII,
+        match_cols=match_cols,
+        collapse_repeats=collapse_repeats,
+        search_radius_m=search_radius_m,
     )
     dmin = F.col("_dmin")
     out = raw.select(
@@ -77,7 +91,8 @@ def taxi_counts_by_location(locations: DataFrame, positions: DataFrame) -> DataF
     The newest snapshot is the greatest non-NULL position time; with no positions the
     result is empty. Rows are not sorted; see ``sort_location_counts``.
     """
-    return counts_by_location(locations, at_latest(positions, "timestamp_sgt"))
+    latest = at_latest(positions, "timestamp_sgt")
+    return counts_by_location(locations, latest, search_radius_m=SINGLE_SNAPSHOT_SEARCH_M)
 
 
 def sort_location_counts(df: DataFrame) -> DataFrame:
@@ -89,20 +104,30 @@ def sort_location_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_place(attractions: DataFrame, candidates: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """For each non-NULL attraction id, the nearest candidate row and its distance.
+NEAREST_COLUMNS = ["location_id", "location_name", "location_description", "address"]
+# Place types whose nearest member is attached to each attraction.
+NEAREST_KINDS = ("mrt_station_exit", "hawker_centre")
+
+
+def _nearest_places(attractions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each non-NULL attraction id and candidate type, the nearest candidate row.
 
     Pairs are ordered by distance, then candidate id (NULL last), then the remaining
-    candidate columns. An id with no pair of known distance (its points or all candidate
-    points are NULL) gets the first candidate in that order, with a NULL distance.
+    candidate columns. An id with no pair of known distance for a type (its points or
+    all that type's points are NULL) gets the type's first candidate in that order, with
+    a NULL distance. Both types are searched in one ring loop, matched on the type.
     """
+    cols = NEAREST_COLUMNS
     q = (
         attractions.where(F.col("location_id").isNotNull())
         .select(F.col("location_id").alias("_aid"), F.col("location_coords").alias("_qp"))
         .distinct()
     )
+    q = q.withColumn("_kind", F.explode(F.array(*[F.lit(k) for k in NEAREST_KINDS])))
     c = candidates.select(
-        *[F.col(x).alias(f"_c_{x}") for x in cols], F.col("location_coords").alias("_cp")
+        F.col("location_type").alias("_kind"),
+        *[F.col(x).alias(f"_c_{x}") for x in cols],
+        F.col("location_coords").alias("_cp"),
     )
     order = [F.col(f"_c_{x}").asc_nulls_last() for x in cols] + [
         F.col("_cp.lon").asc_nulls_last(),
@@ -111,22 +136,17 @@ def _nearest_place(attractions: DataFrame, candidates: DataFrame, cols: Sequence
     # Registers hold one place per square kilometre or so, so a first ring of 4 km
     # resolves most attractions at once and the rest within one or two more rings.
     pairs = nearest_by_rings(
-        q, c, "_qp", "_cp", resolve_keys=["_aid"], first_radius_m=PLACE_RING_M, growth=PLACE_RING_GROWTH
+        q, c, "_qp", "_cp", resolve_keys=["_aid", "_kind"], match_cols=["_kind"],
+        first_radius_m=PLACE_RING_M, growth=PLACE_RING_GROWTH,
     )
-    picked_cols = ["_aid", *[f"_c_{x}" for x in cols], "_d"]
+    picked = ["_aid", "_kind", *[f"_c_{x}" for x in cols], "_d"]
+    best = None
     if pairs is not None:
-        best = top1(pairs, ["_aid"], [F.col("_d").asc_nulls_last(), *order]).select(*picked_cols)
-    else:
-        best = None
-    first = c.orderBy(*order).limit(1).select(F.struct(*[f"_c_{x}" for x in cols]).alias("_s"))
-    first_row = first.scalar()
-    ids = q.select("_aid").distinct()
-    rest = ids if best is None else ids.join(best.select("_aid"), "_aid", "left_anti")
-    fallback = rest.select(
-        "_aid",
-        *[first_row[f"_c_{x}"].alias(f"_c_{x}") for x in cols],
-        F.lit(None).cast("double").alias("_d"),
-    )
+        best = top1(pairs, ["_aid", "_kind"], [F.col("_d").asc_nulls_last(), *order]).select(*picked)
+    first = top1(c, ["_kind"], order).select("_kind", *[f"_c_{x}" for x in cols])
+    wanted = q.select("_aid", "_kind").distinct()
+    rest = wanted if best is None else wanted.join(best.select("_aid", "_kind"), ["_aid", "_kind"], "left_anti")
+    fallback = rest.join(first, "_kind").withColumn("_d", F.lit(None).cast("double")).select(*picked)
     return fallback if best is None else best.unionByName(fallback)
 
 
@@ -135,20 +155,16 @@ def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
     locations = materialize(locations, "locations")
     ttype = F.col("location_type")
     attractions = locations.where(ttype == "tourist_attraction")
-    exits = locations.where(ttype == "mrt_station_exit")
-    hawkers = locations.where(ttype == "hawker_centre")
-    mrt = _nearest_place(attractions, exits, ["location_id", "location_name", "location_description"])
-    hc = _nearest_place(
-        attractions, hawkers, ["location_id", "location_name", "location_description", "address"]
-    )
-    mrt = mrt.select(
+    candidates = locations.where(ttype.isin(*NEAREST_KINDS))
+    nearest = materialize(_nearest_places(attractions, candidates), "nearest-places")
+    mrt = nearest.where(F.col("_kind") == "mrt_station_exit").select(
         F.col("_aid").alias("_mid"),
         F.col("_c_location_id").alias("nearest_mrt_location_id"),
         F.col("_c_location_name").alias("nearest_mrt_name"),
         F.col("_c_location_description").alias("nearest_mrt_description"),
         F.col("_d").alias("distance_to_nearest_mrt_m"),
     )
-    hc = hc.select(
+    hc = nearest.where(F.col("_kind") == "hawker_centre").select(
         F.col("_aid").alias("_hid"),
         F.col("_c_location_id").alias("nearest_hawker_location_id"),
         F.col("_c_location_name").alias("nearest_hawker_name"),
@@ -194,7 +210,7 @@ def hawker_taxi_ranking(locations: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same tables by brute force, pairing every place with every
+# DuckDB SQL for tests: the same tables by brute force, pairing every place with every
 # position, for tests of the grid-based plans above.
 # ---------------------------------------------------------------------------------------
 

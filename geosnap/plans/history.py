@@ -207,7 +207,7 @@ def location_counts_by_hour(history_rows: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landing tables, for tests of the products above.
+# DuckDB SQL for tests over the landing tables, for tests of the products above.
 # ---------------------------------------------------------------------------------------
 
 LATEST_SNAPSHOT_POSITIONS_SQL = "WITH" + silver.POSITIONS_CTE + """

@@ -13,7 +13,7 @@ from geosnap.functions.geo import BOUNDS
 from geosnap.operators import quality
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import distance_pairs
-from geosnap.plans import checks, gold, history, insights, monitoring, pipeline, silver
+from geosnap.plans import checks, gold, history, insights, monitoring, refresh, silver
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
 from geosnap.sources.tables import (
     default_target,
@@ -377,12 +377,12 @@ def availability_heatmap_cells_job(spark: SparkSession, landing_dir: str) -> Dat
 
 def full_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild all nine tables, run the 46 checks, return rows written per table."""
-    return pipeline.refresh(spark, landing_dir, default_target(spark, landing_dir)).counts
+    return refresh.refresh(spark, landing_dir, default_target(spark, landing_dir)).counts
 
 
 def silver_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild the six silver tables and run their checks."""
-    return pipeline.refresh(spark, landing_dir, default_target(spark, landing_dir), ("silver",)).counts
+    return refresh.refresh(spark, landing_dir, default_target(spark, landing_dir), ("silver",)).counts
 
 
 def gold_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -392,19 +392,19 @@ def gold_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     target = default_target(spark, landing_dir)
     try:
-        pipeline.read_stored(spark, target, checks.SILVER_TABLES)["all_locations"].schema
+        refresh.read_stored(spark, target, checks.SILVER_TABLES)["all_locations"].schema
         for name in checks.SILVER_TABLES:
             spark.read.parquet(table_path(target, "silver", name)).limit(0).count()
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        pipeline.refresh(spark, landing_dir, target, ("silver",))
-    return pipeline.refresh(spark, landing_dir, target, ("gold",)).counts
+        refresh.refresh(spark, landing_dir, target, ("silver",))
+    return refresh.refresh(spark, landing_dir, target, ("gold",)).counts
 
 
 def quality_report_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 46 graded checks over freshly built tables."""
-    return pipeline.refresh(spark, landing_dir, default_target(spark, landing_dir)).report
+    return refresh.refresh(spark, landing_dir, default_target(spark, landing_dir)).report
 
 
 def quality_summary_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -415,8 +415,8 @@ def quality_summary_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 def place_reference_check_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Gold place ids without a parent in the stored location table, after a fresh run."""
     target = default_target(spark, landing_dir)
-    pipeline.refresh(spark, landing_dir, target)
-    stored = pipeline.read_stored(spark, target, ["all_locations", "taxi_counts_by_location", "tourist_attractions_proximity"])
+    refresh.refresh(spark, landing_dir, target)
+    stored = refresh.read_stored(spark, target, ["all_locations", "taxi_counts_by_location", "tourist_attractions_proximity"])
     return insights.place_references(stored)
 
 
@@ -458,4 +458,4 @@ def place_bounds_check_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def place_refresh_if_newer_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild the place tables into the landing folder's target when a dump changed."""
-    return pipeline.refresh_places_if_newer(spark, landing_dir, default_target(spark, landing_dir))
+    return refresh.refresh_places_if_newer(spark, landing_dir, default_target(spark, landing_dir))

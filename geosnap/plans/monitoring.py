@@ -378,7 +378,7 @@ def taxi_supply_changes(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landing tables, for tests of the reports above.
+# DuckDB SQL for tests over the landing tables, for tests of the reports above.
 # ---------------------------------------------------------------------------------------
 
 _BOX = "taxi_coords.lon BETWEEN 103.59 AND 104.07 AND taxi_coords.lat BETWEEN 1.13 AND 1.47"

@@ -1,4 +1,4 @@
-"""The refresh pipeline: build the silver and gold tables, store them, check them.
+"""Layered refresh: build the silver and gold tables, store them, check them.
 
 ``refresh`` writes the silver tables from the landing tables, reads them back, builds
 the gold tables from the stored silver tables only, writes those, and runs the declared

@@ -1,4 +1,4 @@
-"""The refresh pipeline, the check suite, incremental appends and conditional refreshes."""
+"""The layered refresh, the check suite, incremental appends and conditional refreshes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from geosnap.operators.quality import summarize
-from geosnap.plans import insights, jobs, pipeline
+from geosnap.plans import insights, jobs, refresh
 from geosnap.plans.checks import ALL_CHECKS
 from geosnap.schemas import ENVELOPE
 from geosnap.sources.landing import HAWKER, LANDING_TABLES, TAXI, read_landing
@@ -28,7 +28,7 @@ def _copy_landing(spark, src, dst, taxi_filter=None):
 def test_full_refresh_counts_checks_and_repeatability(spark, workdir):
     src = scale_dir("sf0.01")
     target = f"{workdir}/target"
-    first = pipeline.refresh(spark, src, target)
+    first = refresh.refresh(spark, src, target)
     counts = {r.table_name: r.row_count for r in first.counts.collect()}
     land = jobs.Landing(spark, src)
     assert counts["taxi_availability"] == land.positions().count()
@@ -43,26 +43,26 @@ def test_full_refresh_counts_checks_and_repeatability(spark, workdir):
             assert r.status == ("WARN" if r.severity == "warn" else "ERROR")
     s = summarize(first.report).first()
     assert s.passed + s.warned + s.errored == s.total == 46
-    second = pipeline.refresh(spark, src, target)
+    second = refresh.refresh(spark, src, target)
     assert Counter(tuple(r) for r in second.counts.collect()) == Counter(tuple(r) for r in first.counts.collect())
-    stored = pipeline.read_stored(spark, target, ["all_locations", "taxi_counts_by_location", "tourist_attractions_proximity"])
+    stored = refresh.read_stored(spark, target, ["all_locations", "taxi_counts_by_location", "tourist_attractions_proximity"])
     assert insights.place_references(stored).count() == 0
 
 
 def test_layer_refresh_and_stale_gold_references(spark, workdir):
     src = scale_dir("sf0.01")
     target = f"{workdir}/target"
-    silver_only = pipeline.refresh(spark, src, target, ("silver",))
+    silver_only = refresh.refresh(spark, src, target, ("silver",))
     assert {r.layer for r in silver_only.counts.collect()} == {"silver"}
     assert silver_only.report.count() == 23
-    gold_only = pipeline.refresh(spark, src, target, ("gold",))
+    gold_only = refresh.refresh(spark, src, target, ("gold",))
     assert {r.layer for r in gold_only.counts.collect()} == {"gold"}
     assert gold_only.report.count() == 23
-    stored = pipeline.read_stored(spark, target, ["all_locations"])
+    stored = refresh.read_stored(spark, target, ["all_locations"])
     write_table(stored["all_locations"].where("location_type <> 'hawker_centre'"), f"{workdir}/newer", "silver",
                 "all_locations")
-    newer = pipeline.read_stored(spark, f"{workdir}/newer", ["all_locations"])
-    old = pipeline.read_stored(spark, target, ["taxi_counts_by_location", "tourist_attractions_proximity"])
+    newer = refresh.read_stored(spark, f"{workdir}/newer", ["all_locations"])
+    old = refresh.read_stored(spark, target, ["taxi_counts_by_location", "tourist_attractions_proximity"])
     refs = insights.place_references({**old, **newer}).collect()
     assert {r.relationship for r in refs} >= {"taxi_counts_by_location.location_id"}
 
@@ -75,10 +75,10 @@ def test_incremental_append_is_exact_and_idempotent(spark, workdir):
     early = raw.where(F.col("created_at").isNull() | (F.col("created_at") <= cut))
     late = raw.where(F.col("created_at") > cut)
     early.write.mode("append").parquet(landing)
-    first = rows_of(pipeline.append_new_positions(spark, landing, target))
-    assert first == rows_of(pipeline.append_new_positions(spark, landing, target))
+    first = rows_of(refresh.append_new_positions(spark, landing, target))
+    assert first == rows_of(refresh.append_new_positions(spark, landing, target))
     late.write.mode("append").parquet(landing)
-    after = rows_of(pipeline.append_new_positions(spark, landing, target))
+    after = rows_of(refresh.append_new_positions(spark, landing, target))
     assert after == rows_of(jobs.Landing(spark, src).positions())
 
 
@@ -86,16 +86,16 @@ def test_place_refresh_only_when_a_dump_changes(spark, workdir):
     src = scale_dir("sf0.01")
     landing, target = f"{workdir}/landing", f"{workdir}/target"
     _copy_landing(spark, src, landing)
-    first = pipeline.refresh_places_if_newer(spark, landing, target).collect()
+    first = refresh.refresh_places_if_newer(spark, landing, target).collect()
     assert {r.rebuilt for r in first} == {True}
-    assert {r.rebuilt for r in pipeline.refresh_places_if_newer(spark, landing, target).collect()} == {False}
+    assert {r.rebuilt for r in refresh.refresh_places_if_newer(spark, landing, target).collect()} == {False}
     # A made-up newer dump of the food-centre register arrives.
     newer = dt.datetime(2024, 12, 1)
     doc = hawker_doc([{"OBJECTID": 1, "NAME": "New Centre", "NUMBER_OF_COOKED_FOOD_STALLS": 5,
                        "coords": [103.85, 1.30]}])
     spark.createDataFrame([("d_new", newer, doc, newer)], ENVELOPE).write.mode("append").parquet(
         f"{landing}/{HAWKER}.parquet")
-    third = {r.source_table: r for r in pipeline.refresh_places_if_newer(spark, landing, target).collect()}
+    third = {r.source_table: r for r in refresh.refresh_places_if_newer(spark, landing, target).collect()}
     assert third[HAWKER].rebuilt and third[HAWKER].current_retrieved_at == newer
     hawkers = spark.read.parquet(f"{target}/silver/hawker_centres").collect()
     assert [r.name for r in hawkers] == ["New Centre"]

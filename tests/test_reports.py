@@ -44,7 +44,7 @@ FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(scale_dir(f))]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference(spark, folder, name):
+def test_report_matches_duckdb(spark, folder, name):
     job, sql = CASES[name]
     path = scale_dir(folder)
     assert_same_rows(rows_of(job(spark, path)), sql_rows(duck(path), sql))
