@@ -147,6 +147,3 @@ def neighbour_offsets() -> Column:
     return F.array(*offsets)
 
 
-def degrees_per_metre_lat(radius_m: float = EARTH_RADIUS_M) -> float:
-    """Degrees of latitude per metre along a meridian."""
-    return 180.0 / (math.pi * radius_m)

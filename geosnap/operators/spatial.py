@@ -1,6 +1,6 @@
 """Exact spatial joins on the sphere: pairs within a radius, radius counts, nearest match.
 
-Candidates come from an equi-join on 3-D grid cubes (see ``cube_cells``): the query side
+Candidates come from an equi-join on 3-D grid cubes (see ``unit_xyz``): the query side
 is listed in its 27 neighbouring cubes, the candidate side in its own cube, and an exact
 haversine filter keeps the true pairs. The join is a hash join on integer keys, so it
 scales with the number of nearby pairs instead of the product of both inputs.
@@ -25,7 +25,6 @@ from geosnap.functions.geo import (
     ring_radii,
     unit_xyz,
 )
-from geosnap.functions.text import percentage
 from geosnap.sources.tables import materialize
 
 CELLS = ["_cx", "_cy", "_cz"]
@@ -264,13 +263,6 @@ def location_counts(
     return out.withColumns(cols).drop("_dnear", "_dfar", "_gk", "_rows", "_nonnull")
 
 
-def radius_shares(df: DataFrame, count_cols: Sequence[str], total_col: str, out_cols: Sequence[str]) -> DataFrame:
-    """Add exact percentage columns, 100 * count / total to two places."""
-    return df.withColumns(
-        {o: percentage(F.col(c), F.col(total_col)) for c, o in zip(count_cols, out_cols)}
-    )
-
-
 def top1(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each partition under ``order``; Catalyst plans it as a group limit."""
     from pyspark.sql import Window

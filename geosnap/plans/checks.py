@@ -111,3 +111,36 @@ def place_bounds_report(tables: dict[str, DataFrame]) -> DataFrame:
         frame = geo_bounds(tables[name], col).select(F.lit(name).alias("table_name"), "*")
         out = frame if out is None else out.unionByName(frame)
     return out
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB SQL for tests: the same rows from the landing tables.
+# ---------------------------------------------------------------------------------------
+
+# A double as plain decimal text without trailing zeros, as ``decimal_text`` writes it.
+_SQL_DECIMAL_TEXT = "regexp_replace(CAST(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')"
+
+
+def _bounds_sql(source: str, point: str) -> str:
+    lon, lat = f"{point}.lon", f"{point}.lat"
+    return f"""SELECT {point} AS geography_point, {lon} AS longitude, {lat} AS latitude,
+       'Point (' || {_SQL_DECIMAL_TEXT.format(x=lon)} || ', ' || {_SQL_DECIMAL_TEXT.format(x=lat)}
+           || ') is outside Singapore bounds' AS error_message
+FROM {source}
+WHERE {point} IS NOT NULL AND NOT ({lon} BETWEEN 103.59 AND 104.07 AND {lat} BETWEEN 1.13 AND 1.47)"""
+
+
+def _sql():
+    from geosnap.plans import silver
+
+    null_positions = "WITH" + silver.POSITIONS_CTE + """
+SELECT timestamp_sgt, taxi_coords FROM positions WHERE timestamp_sgt IS NULL OR taxi_coords IS NULL"""
+    taxi_bounds = "WITH" + silver.POSITIONS_CTE + "\n" + _bounds_sql("positions", "taxi_coords")
+    parts = [
+        f"SELECT '{name}' AS table_name, * FROM ({_bounds_sql(name, col)})" for name, col in PLACE_POINTS.items()
+    ]
+    place_bounds = "WITH" + silver.LOCATIONS_CTE + "\n" + "\nUNION ALL\n".join(parts)
+    return null_positions, taxi_bounds, place_bounds
+
+
+NULL_POSITION_CHECK_SQL, TAXI_BOUNDS_CHECK_SQL, PLACE_BOUNDS_CHECK_SQL = _sql()

@@ -261,3 +261,34 @@ SELECT s.snapshot_time, t.source_table,
        (SELECT max(v.v) FROM versions v WHERE v.source_table = t.source_table AND v.v <= s.snapshot_time)
            AS dump_retrieved_at
 FROM snaps s CROSS JOIN tables t"""
+
+
+def _radius_sql(radii) -> str:
+    counts = ",\n       ".join(
+        f"CAST(sum(CASE WHEN d <= {r} THEN 1 ELSE 0 END) AS BIGINT) AS n{i}" for i, r in enumerate(radii)
+    )
+    rows = "\nUNION ALL\n".join(
+        f"SELECT location_id, location_name, location_type, address, location_description, "
+        f"CAST({r} AS DOUBLE) AS radius_m, n{i} AS taxis FROM grouped"
+        for i, r in enumerate(radii)
+    )
+    return (
+        "WITH" + silver.POSITIONS_CTE + "," + silver.LOCATIONS_CTE + """,
+latest AS (SELECT * FROM positions WHERE timestamp_sgt = (SELECT max(timestamp_sgt) FROM positions)),
+pairs AS (
+    SELECT l.location_id, l.location_name, l.location_type, l.address, l.location_description,
+           """ + gold.sql_distance("l.location_coords", "t.taxi_coords") + """ AS d
+    FROM all_locations l CROSS JOIN latest t
+),
+grouped AS (
+    SELECT location_id, location_name, location_type, address, location_description,
+       """ + counts + """
+    FROM pairs GROUP BY location_id, location_name, location_type, address, location_description
+)
+""" + rows
+    )
+
+
+# The radii of the registered radius-count report.
+REPORT_RADII = (50.0, 100.0, 250.0, 500.0, 1000.0, 2000.0)
+RADIUS_COUNTS_BY_RADIUS_SQL = _radius_sql(REPORT_RADII)

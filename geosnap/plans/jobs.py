@@ -128,7 +128,7 @@ def hawker_taxi_ranking_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Parameters of the monitoring jobs.
 SNAPSHOT_GAP_MINUTES = 1440.0
 LATE_POLL_MINUTES = 60.0
-BAND_RADII = (50.0, 100.0, 250.0, 500.0, 1000.0, 2000.0)
+BAND_RADII = history.REPORT_RADII
 
 
 def _raws(spark: SparkSession, landing_dir: str, names=None) -> dict[str, DataFrame]:

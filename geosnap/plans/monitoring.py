@@ -16,7 +16,9 @@ from geosnap.operators.snapshots import is_latest_dump
 from geosnap.plans.silver import (
     METADATA_CTE,
     POSITIONS_CTE,
+    SQL_HTML,
     SQL_LOCAL_TIME,
+    SQL_POINT,
     explode_elements,
     feature_count,
     first_feature,
@@ -490,3 +492,45 @@ k{i} AS (SELECT max(coalesce(retrieved_at, TIMESTAMP '9999-12-31 23:59:59.999999
 FROM d{i}"""
     for i in range(3)
 )
+
+
+def _feature_history_sql() -> str:
+    parts = []
+    for table, label in (
+        ("raw_hawker_centres", "json_extract_string(f, '$.properties.NAME')"),
+        ("raw_mrt_station_exits", SQL_HTML.format(html="json_extract_string(f, '$.properties.Description')", key="STATION_NA")),
+        ("raw_tourist_attractions", SQL_HTML.format(html="json_extract_string(f, '$.properties.Description')", key="PAGETITLE")),
+    ):
+        parts.append(f"""SELECT '{table}' AS source_table, retrieved_at, created_at, CAST(i - 1 AS INTEGER) AS feature_index,
+       {label} AS label, {SQL_POINT.format(e="json_extract(f, '$.geometry.coordinates')")} AS point
+FROM (
+    SELECT retrieved_at, created_at, unnest(fs) AS f, generate_subscripts(fs, 1) AS i
+    FROM (SELECT retrieved_at, created_at, json_extract(data, '$.features[*]') AS fs FROM {table}
+          WHERE data IS NOT NULL AND json_valid(data) AND json_type(data, '$.features') = 'ARRAY')
+)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+PLACE_FEATURE_HISTORY_SQL = _feature_history_sql()
+
+SOURCE_FRESHNESS_SQL = """
+WITH loads AS (
+    SELECT max(created_at) AS as_of FROM (
+        SELECT created_at FROM raw_taxi_availability UNION ALL SELECT created_at FROM raw_hawker_centres
+        UNION ALL SELECT created_at FROM raw_mrt_station_exits UNION ALL SELECT created_at FROM raw_tourist_attractions)
+),
+newest AS (
+    SELECT 'raw_taxi_availability' AS source_table, (SELECT max(retrieved_at) FROM raw_taxi_availability
+        WHERE data IS NOT NULL) AS newest_retrieved_at, CAST(60 AS BIGINT) AS target_seconds
+    UNION ALL SELECT 'raw_hawker_centres', (SELECT max(retrieved_at) FROM raw_hawker_centres WHERE data IS NOT NULL), 86400
+    UNION ALL SELECT 'raw_mrt_station_exits', (SELECT max(retrieved_at) FROM raw_mrt_station_exits
+        WHERE data IS NOT NULL), 86400
+    UNION ALL SELECT 'raw_tourist_attractions', (SELECT max(retrieved_at) FROM raw_tourist_attractions
+        WHERE data IS NOT NULL), 86400
+)
+SELECT source_table, newest_retrieved_at, lag_seconds, target_seconds,
+       CASE WHEN lag_seconds <= target_seconds THEN 'fresh' ELSE 'stale' END AS status
+FROM (
+    SELECT n.*, CAST(floor((epoch_us(l.as_of) - epoch_us(n.newest_retrieved_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+    FROM newest n, loads l
+)"""

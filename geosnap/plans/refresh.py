@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geosnap.operators.quality import run_checks
 from geosnap.operators.snapshots import NULL_RANKS_HIGHEST, dump_order_key
 from geosnap.plans import gold, silver
-from geosnap.plans.checks import ALL_CHECKS, GOLD_CHECKS, GOLD_TABLES, SILVER_CHECKS, SILVER_TABLES
+from geosnap.plans.checks import ALL_CHECKS, GOLD_TABLES, SILVER_TABLES
 from geosnap.plans.silver import feature_count
 from geosnap.functions.payload import parse_payload
 from geosnap.schemas import (
@@ -151,16 +151,6 @@ def quality_report(spark: SparkSession, target: str) -> DataFrame:
     return run_checks(read_stored(spark, target, names), ALL_CHECKS)
 
 
-def silver_checks() -> list:
-    """The checks declared on silver tables."""
-    return list(SILVER_CHECKS)
-
-
-def gold_checks() -> list:
-    """The checks declared on gold tables."""
-    return list(GOLD_CHECKS)
-
-
 def append_new_positions(spark: SparkSession, landing_files_dir: str, target: str) -> DataFrame:
     """Add positions for landing files not processed before; return the stored table.
 
@@ -245,3 +235,40 @@ def refresh_places_if_newer(spark: SparkSession, landing_dir: str, target: str)
         ).parquet(state)
     rows = [(s, t, changed) for s, t, _ in now]
     return spark.createDataFrame(rows, "source_table string, current_retrieved_at timestamp_ntz, rebuilt boolean")
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB SQL for tests: rows written per table, counted from the landing tables.
+# ---------------------------------------------------------------------------------------
+
+
+def _counts_sql(layers: tuple[str, ...]) -> str:
+    from geosnap.plans import gold as gold_plans
+    from geosnap.plans import silver as silver_plans
+
+    counts = {
+        "taxi_availability": "(SELECT count(*) FROM positions)",
+        "taxi_availability_metadata": "(SELECT count(*) FROM metadata)",
+        "hawker_centres": "(SELECT count(*) FROM hawker_centres)",
+        "mrt_station_exits": "(SELECT count(*) FROM mrt_station_exits)",
+        "tourist_attractions": "(SELECT count(*) FROM tourist_attractions)",
+        "all_locations": "(SELECT count(*) FROM all_locations)",
+        "taxi_counts": "(SELECT count(*) FROM metadata)",
+        "taxi_counts_by_location": "(SELECT count(*) FROM counts)",
+        "tourist_attractions_proximity": "(SELECT count(*) FROM all_locations WHERE location_type = 'tourist_attraction')",
+    }
+    flagship = gold_plans.TAXI_COUNTS_BY_LOCATION_SQL.replace(
+        "\nSELECT ts AS timestamp_sgt", ",\ncounts AS (SELECT ts AS timestamp_sgt", 1
+    ) + ")"
+    base = flagship.replace("WITH", "WITH" + silver_plans.METADATA_CTE + ",", 1)
+    rows = [
+        f"SELECT '{LAYER[t]}' AS layer, '{t}' AS table_name, CAST({counts[t]} AS BIGINT) AS row_count"
+        for t in (*SILVER_TABLES, *GOLD_TABLES)
+        if LAYER[t] in layers
+    ]
+    return base + "\n" + "\nUNION ALL\n".join(rows)
+
+
+FULL_REFRESH_SQL = _counts_sql(("silver", "gold"))
+SILVER_REFRESH_SQL = _counts_sql(("silver",))
+GOLD_REFRESH_SQL = _counts_sql(("gold",))

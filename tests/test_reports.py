@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from geosnap.plans import history, insights, jobs, monitoring
+from geosnap.plans import checks, history, insights, jobs, monitoring, refresh
 from tests.conftest import assert_same_rows, duck, rows_of, scale_dir, sql_rows
 
 CASES = {
@@ -37,6 +37,13 @@ CASES = {
     "exit_parse_failures": (jobs.exit_parse_failures_job, insights.EXIT_PARSE_FAILURES_SQL),
     "duplicate_location_ids": (jobs.duplicate_location_ids_job, insights.DUPLICATE_LOCATION_IDS_SQL),
     "duplicate_hawker_objectids": (jobs.duplicate_hawker_objectids_job, insights.DUPLICATE_HAWKER_OBJECTIDS_SQL),
+    "null_position_check": (jobs.null_position_check_job, checks.NULL_POSITION_CHECK_SQL),
+    "taxi_bounds_check": (jobs.taxi_bounds_check_job, checks.TAXI_BOUNDS_CHECK_SQL),
+    "place_bounds_check": (jobs.place_bounds_check_job, checks.PLACE_BOUNDS_CHECK_SQL),
+    "radius_counts_by_radius": (jobs.radius_counts_by_radius_job, history.RADIUS_COUNTS_BY_RADIUS_SQL),
+    "place_feature_history": (jobs.place_feature_history_job, monitoring.PLACE_FEATURE_HISTORY_SQL),
+    "source_freshness": (jobs.source_freshness_job, monitoring.SOURCE_FRESHNESS_SQL),
+    "full_refresh": (jobs.full_refresh_job, refresh.FULL_REFRESH_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(scale_dir(f))]
