@@ -144,3 +144,71 @@ SELECT timestamp_sgt, taxi_coords FROM positions WHERE timestamp_sgt IS NULL OR
 
 
 NULL_POSITION_CHECK_SQL, TAXI_BOUNDS_CHECK_SQL, PLACE_BOUNDS_CHECK_SQL = _sql()
+
+
+def _quality_sql() -> str:
+    from geosnap.plans import gold, silver
+
+    sources = {
+        "taxi_availability": "positions",
+        "taxi_availability_metadata": "metadata",
+        "hawker_centres": "hawker_centres",
+        "mrt_station_exits": "mrt_station_exits",
+        "tourist_attractions": "tourist_attractions",
+        "all_locations": "all_locations",
+        "taxi_counts": "metadata",
+        "taxi_counts_by_location": "counts",
+        "tourist_attractions_proximity": "proximity",
+    }
+    box = "{c}.lon BETWEEN 103.59 AND 104.07 AND {c}.lat BETWEEN 1.13 AND 1.47"
+    rows = []
+    for i, chk in enumerate(ALL_CHECKS):
+        c = chk.column
+        if chk.kind == "not_null":
+            fail = f"sum(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+        elif chk.kind == "accepted_values":
+            values = ", ".join("'" + v.replace("'", "''") + "'" for v in chk.values)
+            fail = f"count(DISTINCT CASE WHEN {c} IS NOT NULL AND {c} NOT IN ({values}) THEN {c} END)"
+        else:
+            fail = f"sum(CASE WHEN {c} IS NOT NULL AND NOT ({box.format(c=c)}) THEN 1 ELSE 0 END)"
+        rows.append(
+            f"SELECT {i} AS idx, '{chk.model}' AS check_model, '{c}' AS check_column, '{chk.kind}' AS check_kind, "
+            f"'{chk.severity}' AS severity, CAST(coalesce({fail}, 0) AS BIGINT) AS failures FROM {sources[chk.model]}"
+        )
+    ctes = [
+        silver.POSITIONS_CTE,
+        silver.METADATA_CTE,
+        silver.LOCATIONS_CTE,
+        gold.LATEST_CTE,
+        gold.COUNTS_CTE,
+        gold.NEAREST_CTES,
+        "\nproximity AS (" + gold.PROXIMITY_SELECT + ")",
+        "\nchecks AS (\n" + "\nUNION ALL\n".join(rows) + ")",
+    ]
+    return "WITH" + ",".join(ctes) + """
+SELECT check_model, check_column, check_kind, severity, failures,
+       CASE WHEN failures = 0 THEN 'PASS' WHEN severity = 'warn' THEN 'WARN' ELSE 'ERROR' END AS status
+FROM checks"""
+
+
+QUALITY_REPORT_SQL = _quality_sql()
+QUALITY_SUMMARY_SQL = (
+    QUALITY_REPORT_SQL.replace("\nSELECT check_model, check_column", ",\nreport AS (SELECT check_model, check_column", 1)
+    + """)
+SELECT CAST(sum(CASE WHEN status = 'PASS' THEN 1 ELSE 0 END) AS BIGINT) AS passed,
+       CAST(sum(CASE WHEN status = 'WARN' THEN 1 ELSE 0 END) AS BIGINT) AS warned,
+       CAST(sum(CASE WHEN status = 'ERROR' THEN 1 ELSE 0 END) AS BIGINT) AS errored,
+       CAST(count(*) AS BIGINT) AS total
+FROM report"""
+)
+
+ACCEPTED_VALUES_CHECK_SQL = QUALITY_REPORT_SQL.split("\nchecks AS (", 1)[0].rstrip(",") + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{chk.model}' AS table_name, '{chk.column}' AS column_name, {chk.column} AS bad_value,
+       CAST(count(*) AS BIGINT) AS rows
+FROM {dict(all_locations="all_locations", taxi_counts_by_location="counts",
+           tourist_attractions_proximity="proximity")[chk.model]}
+WHERE {chk.column} IS NOT NULL AND {chk.column} NOT IN ({", ".join("'" + v + "'" for v in chk.values)})
+GROUP BY {chk.column}"""
+    for chk in ALL_CHECKS
+    if chk.kind == "accepted_values"
+)

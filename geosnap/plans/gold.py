@@ -303,11 +303,13 @@ def _nearest_sql(kind: str, cols: list[str]) -> str:
 {kind}_best AS (SELECT * FROM {kind}_ranked WHERE rn = 1)"""
 
 
-ATTRACTIONS_PROXIMITY_SQL = _with(
-    silver.LOCATIONS_CTE,
-    _nearest_sql("mrt_station_exit", ["location_id", "location_name", "location_description"]),
-    _nearest_sql("hawker_centre", ["location_id", "location_name", "location_description", "address"]),
-) + f"""
+NEAREST_CTES = (
+    _nearest_sql("mrt_station_exit", ["location_id", "location_name", "location_description"])
+    + ","
+    + _nearest_sql("hawker_centre", ["location_id", "location_name", "location_description", "address"])
+)
+
+PROXIMITY_SELECT = f"""
 SELECT a.location_id, a.location_name, a.location_type, a.address, a.street_name, a.postcode, a.photo_url,
        a.location_coords, a.location_description,
        m.c_location_id AS nearest_mrt_location_id, m.c_location_name AS nearest_mrt_name,
@@ -322,6 +324,12 @@ FROM (SELECT * FROM all_locations WHERE location_type = 'tourist_attraction') a
 LEFT JOIN mrt_station_exit_best m ON a.location_id = m.aid
 LEFT JOIN hawker_centre_best h ON a.location_id = h.aid"""
 
+ATTRACTIONS_PROXIMITY_SQL = _with(silver.LOCATIONS_CTE, NEAREST_CTES) + PROXIMITY_SELECT
+
+# The flagship as a named CTE, for SQL that reads it next to the silver CTEs.
+COUNTS_CTE = "\ncounts AS (WITH" + _location_counts_sql("latest", False) + ")"
+LATEST_CTE = _LATEST
+
 HAWKER_TAXI_RANKING_SQL = (
     TAXI_COUNTS_BY_LOCATION_SQL.replace("\nSELECT ts AS timestamp_sgt", ",\ncounts AS (SELECT ts AS timestamp_sgt", 1)
     + """)

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints and written tables."""
+    """The shared folder the session names for checkpoints and written tables.
+
+    This is ``spark.checkpoint.dir`` (or the context's checkpoint folder); without one,
+    the session's table warehouse folder is used.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "no shared folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise ValueError("no shared folder: set spark.checkpoint.dir")
     return root.rstrip("/")
 
 
