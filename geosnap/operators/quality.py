@@ -2,7 +2,7 @@
 
 A check is declared by kind, table and column. ``run_checks`` evaluates all row-level
 checks of one table in a single aggregation pass, so a table is scanned once however
-many checks it carries, and only one row of counts per table reaches the driver.
+many checks it carries, and only one row of counts per table reaches Spark's driver.
 """
 
 from __future__ import annotations
