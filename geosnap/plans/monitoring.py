@@ -534,3 +534,32 @@ FROM (
     SELECT n.*, CAST(floor((epoch_us(l.as_of) - epoch_us(n.newest_retrieved_at)) / 1000000.0) AS BIGINT) AS lag_seconds
     FROM newest n, loads l
 )"""
+
+
+def _validation_sql() -> str:
+    parts = []
+    for table in ("raw_taxi_availability", "raw_hawker_centres", "raw_mrt_station_exits", "raw_tourist_attractions"):
+        taxi = ""
+        if table == "raw_taxi_availability":
+            ts = "json_extract_string(data, '$.features[0].properties.timestamp')"
+            ok_ts = (
+                f"coalesce(regexp_matches({ts}, '{TIME_WITH_OFFSET}') AND "
+                f"{SQL_LOCAL_TIME.format(x=ts)} IS NOT NULL, false)"
+            )
+            coords = "json_extract(data, '$.features[0].geometry.coordinates')"
+            taxi = f"""
+                 WHEN NOT {ok_ts} THEN 'no_timestamp'
+                 WHEN coalesce(json_type({coords}) = 'ARRAY' AND json_array_length({coords}) > 0, false) = false
+                     THEN 'no_positions'"""
+        parts.append(f"""SELECT '{table}' AS source_table, dataset_id, retrieved_at, created_at, reason FROM (
+    SELECT *, CASE WHEN data IS NULL THEN 'null_data'
+                 WHEN NOT json_valid(data) THEN 'not_json'
+                 WHEN coalesce(json_type(data, '$.features') = 'ARRAY'
+                               AND json_array_length(data, '$.features') > 0, false) = false THEN 'no_features'{taxi}
+            END AS reason
+    FROM {table}
+) WHERE reason IS NOT NULL""")
+    return "\nUNION ALL\n".join(parts)
+
+
+PAYLOAD_VALIDATION_SQL = _validation_sql()

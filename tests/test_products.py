@@ -179,3 +179,23 @@ def test_ranking_joins_on_id(spark):
     rows = gold.hawker_taxi_ranking(locations, counts).collect()
     assert [(r.location_name, r.taxis_within_500m) for r in rows] == [("A", 2), ("B", 1)]
     assert F is not None
+
+
+def test_payload_validation_reasons(spark):
+    from geosnap.plans.monitoring import validate_payloads
+
+    rows = [
+        (T0, None),
+        (T0, "{not json"),
+        (T0, '{"features": {}}'),
+        (T0, '{"features": []}'),
+        (T0, taxi_doc("2024-01-30 08:30:00", [[103.8, 1.3]])),
+        (T0, taxi_doc(TS, [])),
+        (T0, taxi_doc(TS, [[103.8, 1.3]])),
+    ]
+    usable, quarantined = validate_payloads(landing(spark, rows), "raw_taxi_availability")
+    reasons = sorted(r.reason for r in quarantined.collect())
+    assert reasons == sorted(["null_data", "not_json", "no_features", "no_features", "no_timestamp", "no_positions"])
+    assert usable.count() == 1
+    _, places = validate_payloads(landing(spark, rows), "raw_hawker_centres")
+    assert sorted(r.reason for r in places.collect()) == sorted(["null_data", "not_json", "no_features", "no_features"])

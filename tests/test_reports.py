@@ -44,6 +44,7 @@ CASES = {
     "place_feature_history": (jobs.place_feature_history_job, monitoring.PLACE_FEATURE_HISTORY_SQL),
     "source_freshness": (jobs.source_freshness_job, monitoring.SOURCE_FRESHNESS_SQL),
     "full_refresh": (jobs.full_refresh_job, refresh.FULL_REFRESH_SQL),
+    "payload_validation": (jobs.payload_validation_job, monitoring.PAYLOAD_VALIDATION_SQL),
     "quality_report": (jobs.quality_report_job, checks.QUALITY_REPORT_SQL),
     "quality_summary": (jobs.quality_summary_job, checks.QUALITY_SUMMARY_SQL),
     "accepted_values_check": (jobs.accepted_values_check_job, checks.ACCEPTED_VALUES_CHECK_SQL),
