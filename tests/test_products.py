@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from geosnap.plans import gold, silver
 from tests.payloads import (
@@ -178,7 +177,6 @@ def test_ranking_joins_on_id(spark):
     counts = gold.taxi_counts_by_location(locations, silver.taxi_availability(raw))
     rows = gold.hawker_taxi_ranking(locations, counts).collect()
     assert [(r.location_name, r.taxis_within_500m) for r in rows] == [("A", 2), ("B", 1)]
-    assert F is not None
 
 
 def test_payload_validation_reasons(spark):
