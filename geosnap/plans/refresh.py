@@ -34,7 +34,7 @@ from geosnap.schemas import (
     TOURIST_ATTRACTIONS,
 )
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
-from geosnap.sources.tables import ensure_checkpoint_dir, read_table, spread, table_path, write_table
+from geosnap.sources.tables import ensure_checkpoint_dir, read_table, table_path, write_table
 
 SCHEMAS = {
     "taxi_availability": TAXI_AVAILABILITY,
@@ -106,16 +106,27 @@ def _write_all(spark: SparkSession, plans: dict[str, DataFrame], target: str) ->
     for name, df in plans.items():
         df = df.select(*SCHEMAS[name].fieldNames())
         if name == "taxi_availability":
-            # Positions are read by every later step; store them time-ordered within
-            # files so the newest-snapshot filter can skip row groups, and spread over
-            # the cluster when the feed arrives in a few large row groups.
-            df = spread(df).sortWithinPartitions("timestamp_sgt")
+            df = time_ordered_positions(df)
         write_table(df, target, LAYER[name], name)
         stored = read_table(spark, target, LAYER[name], name, SCHEMAS[name])
         rows.append((LAYER[name], name, stored.count()))
     return rows
 
 
+def time_ordered_positions(df: DataFrame) -> DataFrame:
+    """Lay positions out in time order for storage.
+
+    Every later read filters on snapshot time (the newest snapshot, a trailing window),
+    so files that each hold one stretch of time let Parquet statistics skip the rest.
+    Range partitioning on (time, longitude) splits a snapshot polled many times over
+    several files instead of sending it all to one task.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartitionByRange(parts, F.col("timestamp_sgt"), F.col("taxi_coords.lon")).sortWithinPartitions(
+        "timestamp_sgt"
+    )
+
+
 def _counts_frame(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
