@@ -13,6 +13,7 @@ from geosnap.operators.spatial import location_counts
 from geosnap.plans import gold, silver
 from geosnap.plans.silver import feature_count
 from geosnap.functions.payload import parse_payload
+from geosnap.functions.text import TAXI_BANDS
 from geosnap.schemas import HAWKER_PAYLOAD, HTML_PAYLOAD, LOCATION_GROUP
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT
 from geosnap.sources.tables import materialize
@@ -292,3 +293,87 @@ grouped AS (
 # The radii of the registered radius-count report.
 REPORT_RADII = (50.0, 100.0, 250.0, 500.0, 1000.0, 2000.0)
 RADIUS_COUNTS_BY_RADIUS_SQL = _radius_sql(REPORT_RADII)
+
+
+def _asof_sql() -> str:
+    def dumps(name: str, table: str) -> str:
+        return f"""
+{name}_all AS (
+    SELECT retrieved_at AS v, unnest(json_extract(data, '$.features[*]')) AS f FROM {table}
+    WHERE retrieved_at IS NOT NULL AND data IS NOT NULL AND json_valid(data)
+      AND coalesce(json_array_length(data, '$.features'), 0) > 0
+)"""
+
+    point = silver.SQL_POINT.format(e="json_extract(f, '$.geometry.coordinates')")
+    html = "json_extract_string(f, '$.properties.Description')"
+    stalls = silver.SQL_LONG.format(x="json_extract_string(f, '$.properties.NUMBER_OF_COOKED_FOOD_STALLS')")
+    exit_code = silver.SQL_HTML.format(html=html, key="EXIT_CODE")
+    station = silver.SQL_HTML.format(html=html, key="STATION_NA")
+    title = silver.SQL_HTML.format(html=html, key="PAGETITLE")
+    overview = silver.SQL_HTML.format(html=html, key="OVERVIEW")
+    address = silver.SQL_HTML.format(html=html, key="ADDRESS")
+    ctes = [
+        silver.POSITIONS_CTE,
+        dumps("hv", "raw_hawker_centres"),
+        dumps("mv", "raw_mrt_station_exits"),
+        dumps("av", "raw_tourist_attractions"),
+        f"""
+places_v AS (
+    SELECT 'raw_hawker_centres' AS source_table, v,
+           'HC_' || md5(json_extract_string(f, '$.properties.NAME')) AS location_id,
+           json_extract_string(f, '$.properties.NAME') AS location_name, 'hawker_centre' AS location_type,
+           json_extract_string(f, '$.properties.ADDRESS_MYENV') AS address, {point} AS location_coords,
+           'Singapore hawker centre with ' || CAST(coalesce({stalls}, 0) AS VARCHAR) || ' food stalls'
+               AS location_description
+    FROM hv_all
+    UNION ALL
+    SELECT 'raw_mrt_station_exits', v, 'MRT_' || md5('MRT station exit: ' || {exit_code} || ' at ' || {station}),
+           {station}, 'mrt_station_exit', NULL, {point}, 'MRT station exit: ' || {exit_code} || ' at ' || {station}
+    FROM mv_all
+    UNION ALL
+    SELECT 'raw_tourist_attractions', v, 'TA_' || md5(replace(replace({title}, ' ', '_'), '''', '')), {title},
+           'tourist_attraction', {address}, {point}, coalesce({overview}, 'Tourist attraction in Singapore')
+    FROM av_all WHERE {title} IS NOT NULL
+)""",
+        """
+versions AS (SELECT DISTINCT source_table, v FROM places_v
+             UNION SELECT 'raw_hawker_centres', v FROM hv_all UNION SELECT 'raw_mrt_station_exits', v FROM mv_all
+             UNION SELECT 'raw_tourist_attractions', v FROM av_all),
+snaps AS (SELECT DISTINCT timestamp_sgt FROM positions WHERE timestamp_sgt IS NOT NULL),
+snap_versions AS (
+    SELECT s.timestamp_sgt, t.source_table,
+           (SELECT max(v) FROM versions x WHERE x.source_table = t.source_table AND x.v <= s.timestamp_sgt) AS v
+    FROM snaps s CROSS JOIN (SELECT DISTINCT source_table FROM versions) t
+),
+places_at AS (
+    SELECT sv.timestamp_sgt, p.* EXCLUDE (source_table, v)
+    FROM snap_versions sv JOIN places_v p ON p.source_table = sv.source_table AND p.v = sv.v
+),
+pairs AS (
+    SELECT l.timestamp_sgt, l.location_id, l.location_name, l.location_type, l.address, l.location_description,
+           l.location_coords, t.taxi_coords, """ + gold.sql_distance("l.location_coords", "t.taxi_coords") + """ AS d
+    FROM places_at l JOIN positions t ON t.timestamp_sgt = l.timestamp_sgt
+),
+grouped AS (
+    SELECT timestamp_sgt, location_id, location_name, location_type, address, location_description,
+           min(location_coords) AS location_coords,
+           CAST(sum(CASE WHEN d <= 100 THEN 1 ELSE 0 END) AS BIGINT) AS n100,
+           CAST(sum(CASE WHEN d <= 500 THEN 1 ELSE 0 END) AS BIGINT) AS n500,
+           CAST(sum(CASE WHEN d <= 1000 THEN 1 ELSE 0 END) AS BIGINT) AS n1000, min(d) AS dmin,
+           CAST(count(taxi_coords) AS BIGINT) AS total
+    FROM pairs GROUP BY 1, 2, 3, 4, 5, 6
+)""",
+    ]
+    return "WITH" + ",".join(ctes) + f"""
+SELECT timestamp_sgt, location_id, location_name, location_type, address, location_description, location_coords,
+       timestamp_sgt AS taxi_data_timestamp, n100 AS taxis_within_100m, n500 AS taxis_within_500m,
+       n1000 AS taxis_within_1km, dmin AS distance_to_nearest_taxi_m,
+       {gold.sql_share("n100", "total")} AS pct_taxis_within_100m,
+       {gold.sql_share("n500", "total")} AS pct_taxis_within_500m,
+       {gold.sql_share("n1000", "total")} AS pct_taxis_within_1km,
+       total AS total_taxis_in_dataset,
+       {gold.sql_band("dmin", TAXI_BANDS)} AS nearest_taxi_distance_category
+FROM grouped"""
+
+
+LOCATION_COUNTS_HISTORY_ASOF_SQL = _asof_sql()

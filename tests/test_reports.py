@@ -25,6 +25,7 @@ CASES = {
     "trailing_24h_positions": (jobs.trailing_24h_positions_job, history.TRAILING_24H_POSITIONS_SQL),
     "taxi_counts_by_location_24h": (jobs.taxi_counts_by_location_24h_job, history.TAXI_COUNTS_BY_LOCATION_24H_SQL),
     "location_counts_history": (jobs.location_counts_history_job, gold.LOCATION_COUNTS_HISTORY_SQL),
+    "location_counts_history_asof": (jobs.location_counts_history_asof_job, history.LOCATION_COUNTS_HISTORY_ASOF_SQL),
     "nearest_taxi_daily": (jobs.nearest_taxi_daily_job, history.NEAREST_TAXI_DAILY_SQL),
     "type_availability_history": (jobs.type_availability_history_job, history.TYPE_AVAILABILITY_HISTORY_SQL),
     "snapshot_place_versions": (jobs.snapshot_place_versions_job, history.SNAPSHOT_PLACE_VERSIONS_SQL),
