@@ -38,6 +38,7 @@ CASES = {
     "untitled_attractions": (jobs.untitled_attractions_job, insights.UNTITLED_ATTRACTIONS_SQL),
     "exit_parse_failures": (jobs.exit_parse_failures_job, insights.EXIT_PARSE_FAILURES_SQL),
     "duplicate_location_ids": (jobs.duplicate_location_ids_job, insights.DUPLICATE_LOCATION_IDS_SQL),
+    "place_reference_check": (jobs.place_reference_check_job, insights.PLACE_REFERENCE_CHECK_SQL),
     "duplicate_hawker_objectids": (jobs.duplicate_hawker_objectids_job, insights.DUPLICATE_HAWKER_OBJECTIDS_SQL),
     "null_position_check": (jobs.null_position_check_job, checks.NULL_POSITION_CHECK_SQL),
     "taxi_bounds_check": (jobs.taxi_bounds_check_job, checks.TAXI_BOUNDS_CHECK_SQL),
