@@ -153,8 +153,9 @@ def repeated_snapshots(raw: DataFrame) -> DataFrame:
 def snapshot_gaps(raw: DataFrame, max_gap_minutes: float) -> DataFrame:
     """Consecutive snapshot times more than ``max_gap_minutes`` apart.
 
-    Times are ordered within each day, and the first time of a day is paired with the
-    last time of the previous day that has any, so no task holds the whole history.
+    Times are paired with their predecessor by ``with_previous``, which orders them
+    within each day and links days through a one-row-per-day summary, so no task holds
+    the whole history.
     """
     if max_gap_minutes <= 0:
         raise ValueError("max_gap_minutes must be positive")
@@ -163,25 +164,14 @@ def snapshot_gaps(raw: DataFrame, max_gap_minutes: float) -> DataFrame:
         f.where(F.col("snapshot_time").isNotNull() & (F.coalesce(F.size("_coords"), F.lit(0)) > 0))
         .select("snapshot_time")
         .distinct()
-        .withColumn("_day", F.to_date("snapshot_time"))
-    )
-    in_day = times.withColumn(
-        "_prev", F.lag("snapshot_time").over(Window.partitionBy("_day").orderBy("snapshot_time"))
-    ).where(F.col("_prev").isNotNull())
-    days = times.groupBy("_day").agg(F.min("snapshot_time").alias("_first"), F.max("snapshot_time").alias("_last"))
-    across = days.withColumn("_prev", F.lag("_last").over(Window.orderBy("_day"))).where(
-        F.col("_prev").isNotNull()
-    ).select(F.col("_first").alias("snapshot_time"), "_prev")
-    pairs = in_day.select("snapshot_time", "_prev").unionByName(across)
-    minutes = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("snapshot_time")).cast("double") / 6.0e7
-    return (
-        pairs.select(
-            F.col("_prev").alias("gap_start"),
-            F.col("snapshot_time").alias("gap_end"),
-            minutes.alias("gap_minutes"),
-        )
-        .where(F.col("gap_minutes") > float(max_gap_minutes))
     )
+    pairs = with_previous(times, "snapshot_time", []).where(F.col("prev_snapshot_time").isNotNull())
+    minutes = F.timestamp_diff("MICROSECOND", F.col("prev_snapshot_time"), F.col("snapshot_time")).cast("double") / 6.0e7
+    return pairs.select(
+        F.col("prev_snapshot_time").alias("gap_start"),
+        F.col("snapshot_time").alias("gap_end"),
+        minutes.alias("gap_minutes"),
+    ).where(F.col("gap_minutes") > float(max_gap_minutes))
 
 
 def reported_vs_counted(raw: DataFrame) -> DataFrame:
