@@ -377,3 +377,11 @@ FROM grouped"""
 
 
 LOCATION_COUNTS_HISTORY_ASOF_SQL = _asof_sql()
+
+LOCATION_COUNTS_BY_HOUR_SQL = _HISTORY + """
+SELECT location_id, location_name, location_type, address, location_description,
+       CAST(hour(timestamp_sgt) AS INTEGER) AS hour_of_day, CAST(count(DISTINCT timestamp_sgt) AS BIGINT) AS snapshots,
+       avg(taxis_within_100m) AS avg_within_100m, avg(taxis_within_500m) AS avg_within_500m,
+       avg(taxis_within_1km) AS avg_within_1km, avg(distance_to_nearest_taxi_m) AS avg_nearest_m,
+       sum(CASE WHEN taxis_within_1km = 0 THEN 1 ELSE 0 END) / count(*) AS share_without_taxi_1km
+FROM history GROUP BY 1, 2, 3, 4, 5, 6"""

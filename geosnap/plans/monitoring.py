@@ -553,3 +553,20 @@ def _validation_sql() -> str:
 
 
 PAYLOAD_VALIDATION_SQL = _validation_sql()
+
+TAXI_SUPPLY_CHANGES_SQL = "WITH" + POSITIONS_CTE + f""",
+observed AS (
+    SELECT timestamp_sgt AS snapshot_time,
+           CAST(sum(CASE WHEN taxi_coords IS NOT NULL AND {_BOX} THEN 1 ELSE 0 END) AS BIGINT) AS inside_box
+    FROM positions WHERE timestamp_sgt IS NOT NULL GROUP BY 1
+),
+linked AS (
+    SELECT snapshot_time, inside_box, lag(snapshot_time) OVER (ORDER BY snapshot_time) AS previous_snapshot_time,
+           lag(inside_box) OVER (ORDER BY snapshot_time) AS previous_inside_box
+    FROM observed
+)
+SELECT snapshot_time, inside_box, previous_snapshot_time, previous_inside_box,
+       inside_box - previous_inside_box AS change,
+       CASE WHEN previous_inside_box > 0 THEN (inside_box - previous_inside_box) / previous_inside_box END
+           AS relative_change
+FROM linked"""

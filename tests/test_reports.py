@@ -27,6 +27,8 @@ CASES = {
     "location_counts_history": (jobs.location_counts_history_job, gold.LOCATION_COUNTS_HISTORY_SQL),
     "location_counts_history_asof": (jobs.location_counts_history_asof_job, history.LOCATION_COUNTS_HISTORY_ASOF_SQL),
     "nearest_taxi_daily": (jobs.nearest_taxi_daily_job, history.NEAREST_TAXI_DAILY_SQL),
+    "location_counts_by_hour": (jobs.location_counts_by_hour_job, history.LOCATION_COUNTS_BY_HOUR_SQL),
+    "taxi_supply_changes": (jobs.taxi_supply_changes_job, monitoring.TAXI_SUPPLY_CHANGES_SQL),
     "type_availability_history": (jobs.type_availability_history_job, history.TYPE_AVAILABILITY_HISTORY_SQL),
     "snapshot_place_versions": (jobs.snapshot_place_versions_job, history.SNAPSHOT_PLACE_VERSIONS_SQL),
     "distance_band_counts": (jobs.distance_band_counts_job, insights.DISTANCE_BAND_COUNTS_SQL),
