@@ -72,12 +72,18 @@ def _repeated_windows(texts: DataFrame, words: int) -> DataFrame:
             windows, doc, spot = windows[order], doc[order], spot[order]
             new = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))[: len(doc)]
             first = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
-            known = pa.array(doc > first)
+            known = doc > first
             low = (windows[:, 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            key = pa.array(windows[:, 0].view(np.int64), mask=doc > first)
-            yield pa.RecordBatch.from_arrays([key, pa.array(low, mask=doc > first), pa.array(doc), pa.array(spot), known], ["a", "b", "doc", "spot", "known"])
+            # Known ones need no partner: a key of their own spreads them over the tasks.
+            own = (spot + doc).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            key = np.where(known, own, windows[:, 0]).view(np.int64)
+            rank = np.where(known, -_LAST, doc)
+            arrays = [pa.array(x) for x in (key, low, doc, spot, rank)]
+            yield pa.RecordBatch.from_arrays(arrays, ["a", "b", "doc", "spot", "rank"])
 
-    return texts.mapInArrow(run, "a long, b int, doc long, spot long, known boolean")
+    found = texts.mapInArrow(run, "a long, b int, doc long, spot long, rank long")
+    first = found.withColumn("first", F.min("rank").over(Window.partitionBy("a", "b")))
+    return first.where("first < doc").groupBy("doc").agg(F.collect_list("spot").alias("spots"))
 
 
 def remove_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -89,10 +95,7 @@ def remove_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
     ``doc_id`` don't count as earlier than each other, and a null one comes last.
     """
     texts = as_bytes(docs).select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("doc"), "text")
-    found = _repeated_windows(texts.select("doc", "text"), words)
-    open_ones = found.where("not known").withColumn("first", F.min("doc").over(Window.partitionBy("a", "b")))
-    known = found.where("known").select("doc", "spot").union(open_ones.where("first < doc").select("doc", "spot"))
-    spots = known.groupBy("doc").agg(F.collect_list("spot").alias("spots"))
+    spots = _repeated_windows(texts.select("doc", "text"), words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
