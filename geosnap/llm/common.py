@@ -28,7 +28,7 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 8_000_000) -> It
     """
     for batch in batches:
         start, size = 0, 0
-        lengths = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
         for i, n in enumerate(lengths.tolist()):
             if size and size + n > most_bytes:
                 yield batch.slice(start, i - start)

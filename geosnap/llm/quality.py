@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from geosnap.llm.common import as_bytes, read_documents, slices
 
@@ -151,19 +152,21 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AdditiveM
     return fit(np.array([r.v for r in rows]).reshape(-1, len(MEASURES)), np.array([r.label for r in rows], np.float64))
 
 
-def quality_scores(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of each row.
+def with_quality(docs: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
+    """Add the ``score`` (0 to 1) of each text to the rows of ``docs``.
 
     Null and empty texts are scored like any other text, from measures that are zero.
     """
+    if column in docs.columns:
+        raise ValueError(f"the documents already have a column {column!r}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = model.scores(_measured(batch.column("text").to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            scores = pa.array(model.scores(_measured([t or b"" for t in texts])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, column])
 
-    scored = as_bytes(docs).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
 
 
 def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
@@ -180,5 +183,6 @@ def document_model(spark: SparkSession, folder: str) -> AdditiveModel:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of a folder's documents: ``doc_id``, ``held_out``, ``score``, ``predicted``."""
-    scored = quality_scores(read_documents(spark, folder), document_model(spark, folder))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    scored = with_quality(read_documents(spark, folder).select("doc_id", "text"), document_model(spark, folder))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)

@@ -38,10 +38,10 @@ class PrefixHashes:
         known = self._powers.get(seed)
         if known is None or len(known[0]) <= len(data):
             size = max(1 << 20, len(data) + 1)
-            known = tuple(
-                np.cumprod(np.concatenate(([1], np.full(size - 1, b, np.uint64))), dtype=np.uint64)
-                for b in (base, pow(base, -1, 2**64))
-            )
+            known = tuple(np.full(size, b, np.uint64) for b in (base, pow(base, -1, 2**64)))
+            for powers in known:
+                powers[0] = 1
+                np.cumprod(powers, out=powers)
             self._powers[seed] = known
         powers, self.inverse = known
         letters = np.random.default_rng(seed).integers(1, 2**63, 256, np.uint64)
