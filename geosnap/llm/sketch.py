@@ -1,7 +1,7 @@
 """Estimate which keys of a large corpus occur more than once, without grouping them.
 
 This is a count-min sketch with one very wide row, kept sparse. Each task counts its keys
-in cells named by the first 40 bits of their hash; the tasks' counts are merged slice by
+in cells named by the first 38 bits of their hash; the tasks' counts are merged slice by
 slice. A cell's count is never below that of a key in it, so no repeated key is missed.
 What leaves the merge is a filter of fixed size that fits in every task.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geosnap.llm.common import slices
 
-CELL_BITS = 40
+CELL_BITS = 38
 #: Keys that a task counts at once, and about how many one merged slice holds.
 CHUNK = 4_000_000
 #: The filter has about one bit for three bytes of text, and at most 2**30 bits (128 MB).
@@ -43,10 +43,11 @@ def contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def repeated_keys(texts: DataFrame, keys: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+def repeated_keys(texts: DataFrame, keys: Callable[[list[bytes]], np.ndarray], batch_bytes: int = 8_000_000) -> np.ndarray:
     """A bit filter for the 64-bit keys that occur at least twice in ``texts(text)``.
 
-    ``keys`` gives the keys of a batch of texts, each as often as it occurs.
+    ``keys`` gives the keys of a batch of texts, each as often as it occurs; a batch has
+    about ``batch_bytes`` bytes.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = min(MOST_BITS, max(16, math.ceil(math.log2(size / 3 + 1))))
@@ -55,7 +56,7 @@ def repeated_keys(texts: DataFrame, keys: Callable[[list[bytes]], np.ndarray]) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in _ended(slices(batches)):
+        for batch in _ended(slices(batches, batch_bytes)):
             if batch is not None:
                 held.append(keys(batch.column("text").to_pylist()) >> cell)
                 n += len(held[-1])

@@ -24,7 +24,9 @@ from geosnap.llm.sketch import contains, repeated_keys
 
 SPAN, ANCHOR = 200, 100
 #: Bytes of text around anchors that a task sorts at once, when their keys allow it.
-SORTED = 16_000_000
+SORTED = 3_000_000
+#: Bytes of text that a task hashes at once; the arrays take some hundred times as much.
+BATCH = 1_500_000
 _INDEX = np.uint64((1 << 27) - 1)
 
 
@@ -196,7 +198,7 @@ def repeated_windows(texts: list[bytes], before: np.ndarray, keys: np.ndarray, s
 
 def _repeated_spans(texts: DataFrame, span: int, size: int) -> DataFrame:
     """``(doc, spots, sizes)``: where repeated strings lie in each document."""
-    maybe = repeated_keys(texts, lambda batch: anchors(batch, span, size)[1])
+    maybe = repeated_keys(texts, lambda batch: anchors(batch, span, size)[1], BATCH)
     shared = texts.sparkSession.sparkContext.broadcast(maybe)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +206,7 @@ def _repeated_spans(texts: DataFrame, span: int, size: int) -> DataFrame:
 
         Their other copies are settled and go without text, under a key of their own.
         """
-        for batch in slices(batches):
+        for batch in slices(batches, BATCH):
             parts = batch.column("text").to_pylist()
             owner, keys, place, first, last = anchors(parts, span, size)
             hit = contains(shared.value, keys) if len(keys) else np.empty(0, bool)
