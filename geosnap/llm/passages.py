@@ -77,13 +77,16 @@ def _repeated_windows(texts: DataFrame, words: int) -> DataFrame:
             # Known ones need no partner: a key of their own spreads them over the tasks.
             own = (spot + doc).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             key = np.where(known, own, windows[:, 0]).view(np.int64)
-            rank = np.where(known, -_LAST, doc)
-            arrays = [pa.array(x) for x in (key, low, doc, spot, rank)]
-            yield pa.RecordBatch.from_arrays(arrays, ["a", "b", "doc", "spot", "rank"])
-
-    found = texts.mapInArrow(run, "a long, b int, doc long, spot long, rank long")
-    first = found.withColumn("first", F.min("rank").over(Window.partitionBy("a", "b")))
-    return first.where("first < doc").groupBy("doc").agg(F.collect_list("spot").alias("spots"))
+            # In the order of the text, neighbouring rows are alike and compress well.
+            again = np.lexsort((spot, doc))
+            arrays = [pa.array(x[again]) for x in (key, low, doc, np.where(known, ~spot, spot))]
+            yield pa.RecordBatch.from_arrays(arrays, ["a", "b", "doc", "spot"])
+
+    found = texts.mapInArrow(run, "a long, b int, doc long, spot long")
+    first = F.min("doc").over(Window.partitionBy("a", "b"))
+    again = found.withColumn("first", first).where("first < doc or spot < 0")
+    spot = F.when(F.col("spot") < 0, F.bitwise_not("spot")).otherwise(F.col("spot"))
+    return again.groupBy("doc").agg(F.collect_list(spot).alias("spots"))
 
 
 def remove_passages(docs: DataFrame, words: int = WORDS) -> DataFrame:
