@@ -65,13 +65,18 @@ class Templates:
             if len(new) > self.most:
                 self.__init__(2 * len(new))
                 index = self.index
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            three, at = forms(text), len(index)
-            self.hashes[at] = [xxhash.xxh64_intdigest(f) for f in three]
-            ends = text.rstrip("\"'”’»)")[-1:] in (".", "!", "?")
-            self.traits[at] = [f in (NUMBER, UNIT, NAME) for f in three] + [ends, three[0] == NUMBER]
-            index[word] = at
+        if new:
+            hashes, traits, start = [], [], len(index)
+            for word in new:
+                text = word.decode("utf-8", "replace")
+                three = forms(text)
+                first = xxhash.xxh64_intdigest(three[0])
+                hashes.append([first, *(first if f == three[0] else xxhash.xxh64_intdigest(f) for f in three[1:])])
+                ends = text.rstrip("\"'”’»)")[-1:] in (".", "!", "?")
+                traits.append([*(f in (NUMBER, UNIT, NAME) for f in three), ends, three[0] == NUMBER])
+            self.hashes[start : start + len(new)] = np.array(hashes, np.uint64)
+            self.traits[start : start + len(new)] = traits
+            index.update(zip(new, range(start, start + len(new))))
         return np.fromiter(map(index.__getitem__, words), np.int64, len(words))
 
     def windows(self, texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

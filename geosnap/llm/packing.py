@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -36,6 +37,11 @@ _PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+").fullmatch
 _RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(Memo):
     """Token ids (little-endian, 32 bits each) of words, for lower-casing word vocabularies.
 
@@ -50,8 +56,9 @@ class WordIds(Memo):
         merge = self.tokenizer.model.tokenize
 
         def run(text: str) -> bytes:
-            symbols = text.encode().decode("latin-1").translate(names)
-            return np.array([t.id for t in merge(symbols)], "<u4").tobytes()
+            # Printable ASCII stands for itself.
+            symbols = text if text.isascii() else text.encode().decode("latin-1").translate(names)
+            return pack_ids([t.id for t in merge(symbols)])
 
         self.runs = Memo(run, 300_000)
 
@@ -59,7 +66,7 @@ class WordIds(Memo):
         text = word.decode()
         if _PLAIN(text):
             return b"".join([self.runs[r] for r in _RUNS(text.lower())])
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 _WORD_IDS: dict[str, WordIds] = {}
