@@ -151,7 +151,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Spans of one kind don't overlap; starts and ends count code points, the end exclusive.
     They are sorted by start, then by the order of the rules. Null and empty texts have
-    none. All other columns stay as they are.
+    none. All other columns stay as they are, but an earlier ``secrets`` is replaced.
     """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     indexed, candidates = with_postings(whole, rules)
@@ -161,7 +161,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         # A cheap test first: most candidates hold no match that is long enough.
         worth = candidates[rule.kind] & F.col("text").rlike(likely(rule))
         spans.append(F.when(worth, matches(F.col("text"), rule, i)).otherwise(none))
-    return indexed.select("row.*", F.array_sort(F.concat(*spans)).alias("secrets"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"]
+    return indexed.select(*others, F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def likely(rule: Rule) -> str:
@@ -194,7 +195,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def masked(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced by ``[kind]``; overlapping spans go as one."""
-    found = find_secrets(docs)
+    found = find_secrets(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text"))
     text = F.col("text")
     swept = F.aggregate(
         "secrets",
@@ -211,7 +212,7 @@ def masked(docs: DataFrame) -> DataFrame:
         lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))),
     )
     cleaned = F.when(F.size("secrets") > 0, swept).otherwise(text)
-    return found.withColumn("text", cleaned).drop("secrets").select(docs.columns)
+    return found.select(*[cleaned.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

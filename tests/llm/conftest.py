@@ -35,8 +35,9 @@ def texts():
 @pytest.fixture(scope="session")
 def docs(spark, texts):
     """The corpus with columns whose names the operators use for themselves."""
-    rows = [(i, t, "x", -1, 0.5, "y") for i, t in texts]
-    return spark.createDataFrame(rows, "doc_id long, text string, hash string, n int, score double, kept string").repartition(5)
+    rows = [(i, t, *"abcdef") for i, t in texts]
+    names = ("hash", "n", "score", "kept", "secrets", "row")
+    return spark.createDataFrame(rows, f"doc_id long, text string, {' string, '.join(names)} string").repartition(5)
 
 
 @pytest.fixture(scope="session")
