@@ -22,8 +22,9 @@ from geosnap.sources.tables import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the threshold."""
-    scored = with_quality(docs, document_model(spark, sf_dir), "quality_score")
-    return scored.where(F.col("quality_score") >= THRESHOLD).drop("quality_score")
+    score = f"{max(docs.columns, key=len)}_score"  # longer than any name in use
+    scored = with_quality(docs, document_model(spark, sf_dir), score)
+    return scored.where(F.col(score) >= THRESHOLD).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
