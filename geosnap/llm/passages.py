@@ -73,9 +73,9 @@ def _repeated_windows(texts: DataFrame, words: int) -> DataFrame:
             new = np.append(True, (windows[1:] != windows[:-1]).any(axis=1))[: len(doc)]
             first = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
             known = doc > first
-            low = (windows[:, 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            # Known ones need no partner: a key of their own spreads them over the tasks.
-            own = (spot + doc).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            low = np.where(known, 0, windows[:, 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            # Known ones need no partner: a key for each stretch of text spreads them over the tasks.
+            own = ((spot >> 10) + doc).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             key = np.where(known, own, windows[:, 0]).view(np.int64)
             # In the order of the text, neighbouring rows are alike and compress well.
             again = np.lexsort((spot, doc))

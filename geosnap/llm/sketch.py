@@ -27,13 +27,15 @@ MOST_BITS = 30
 
 
 def pack(cells: np.ndarray) -> bytes:
-    """Sorted cells as differences whose equal bytes lie together, which compresses well."""
-    return np.diff(cells, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted cells as differences whose equal bytes lie together, compressed."""
+    gaps = np.diff(cells, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pa.compress(gaps, codec="zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The cells of ``pack``."""
-    gaps = np.frombuffer(packed, np.uint8).reshape(8, -1).T
+    plain = pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read()
+    gaps = np.frombuffer(plain, np.uint8).reshape(8, -1).T
     return np.cumsum(np.ascontiguousarray(gaps).view("<u8").ravel(), dtype=np.uint64)
 
 
