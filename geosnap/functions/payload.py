@@ -43,3 +43,8 @@ def point_from_coordinates(coords) -> Column:
     """A point from a ``[lon, lat, ...]`` array; a third value is ignored."""
     c = _col(coords)
     return make_point(F.get(c, 0), F.get(c, 1))
+
+
+def point_from_variant(position) -> Column:
+    """A point from a ``[lon, lat, ...]`` variant; NULL when it is anything else."""
+    return make_point(*[F.try_variant_get(_col(position), f"$[{i}]", "double") for i in range(2)])

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geosnap.functions.geo import BOUNDS, BoundingBox
-from geosnap.functions.payload import local_timestamp, parse_payload, point_from_coordinates
+from geosnap.functions.geo import BOUNDS, BoundingBox, in_bbox
+from geosnap.functions.payload import local_timestamp, parse_payload, point_from_coordinates, point_from_variant
 from geosnap.operators.snapshots import is_latest_dump
 from geosnap.plans.silver import (
     METADATA_CTE,
@@ -25,6 +25,7 @@ from geosnap.plans.silver import (
     taxi_availability_metadata,
 )
 from geosnap.functions.text import html_attribute
+from geosnap.functions.times import hour_start, minutes_between, seconds_between
 from geosnap.schemas import HAWKER_PAYLOAD, HTML_PAYLOAD, TAXI_PAYLOAD
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, TAXI
 
@@ -52,26 +53,16 @@ def taxi_snapshot_fields(raw: DataFrame) -> DataFrame:
         "data",
         local_timestamp(F.col("_f0.properties.timestamp")).alias("snapshot_time"),
         F.col("_f0.properties.taxi_count").alias("_count_text"),
-        F.col("_f0.geometry.coordinates").alias("_coords"),
+        F.transform("_f0.geometry.coordinates", point_from_variant).alias("_coords"),
     )
 
 
-def _point_is_null(xy: Column) -> Column:
-    return xy.isNull() | F.get(xy, 0).isNull() | F.get(xy, 1).isNull()
-
-
-def _outside(xy: Column, box: BoundingBox) -> Column:
-    lon, lat = F.get(xy, 0), F.get(xy, 1)
-    inside = lon.between(box.min_lon, box.max_lon) & lat.between(box.min_lat, box.max_lat)
-    return ~_point_is_null(xy) & ~inside
-
-
 def position_tallies(coords: Column, box: BoundingBox = BOUNDS) -> dict[str, Column]:
     """Counts over one poll's coordinate array without exploding it."""
     n = F.coalesce(F.size(coords), F.lit(0))
     n = F.when(n > 0, n).otherwise(F.lit(0))
-    nulls = F.coalesce(F.size(F.filter(coords, _point_is_null)), F.lit(0))
-    outside = F.coalesce(F.size(F.filter(coords, lambda xy: _outside(xy, box))), F.lit(0))
+    nulls = F.coalesce(F.size(F.filter(coords, F.isnull)), F.lit(0))
+    outside = F.coalesce(F.size(F.filter(coords, lambda p: ~in_bbox(p, box))), F.lit(0))
     return {"_n": n.cast("long"), "_nulls": nulls.cast("long"), "_outside": outside.cast("long")}
 
 
@@ -123,8 +114,7 @@ def source_freshness(raws: dict[str, DataFrame], as_of: Column) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    micros = F.timestamp_diff("MICROSECOND", F.col("newest_retrieved_at"), as_of)
-    lag = F.floor(micros.cast("decimal(20,0)") / F.lit(1000000)).cast("long")
+    lag = F.floor(seconds_between(F.col("newest_retrieved_at"), as_of)).cast("long")
     out = out.withColumn("lag_seconds", lag)
     status = F.when(F.col("lag_seconds") <= F.col("target_seconds"), "fresh").otherwise("stale")
     return out.select(
@@ -166,7 +156,7 @@ def snapshot_gaps(raw: DataFrame, max_gap_minutes: float) -> DataFrame:
         .distinct()
     )
     pairs = with_previous(times, "snapshot_time", []).where(F.col("prev_snapshot_time").isNotNull())
-    minutes = F.timestamp_diff("MICROSECOND", F.col("prev_snapshot_time"), F.col("snapshot_time")).cast("double") / 6.0e7
+    minutes = minutes_between(F.col("prev_snapshot_time"), F.col("snapshot_time"))
     return pairs.select(
         F.col("prev_snapshot_time").alias("gap_start"),
         F.col("snapshot_time").alias("gap_end"),
@@ -237,7 +227,7 @@ def newest_snapshot_summary(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFr
 def late_polls(raw: DataFrame, min_delay_minutes: float) -> DataFrame:
     """Polls loaded more than ``min_delay_minutes`` after their snapshot time."""
     f = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull() & F.col("created_at").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("snapshot_time"), F.col("created_at")).cast("double") / 6.0e7
+    delay = minutes_between(F.col("snapshot_time"), F.col("created_at"))
     return f.select("snapshot_time", "retrieved_at", "created_at", delay.alias("delay_minutes")).where(
         F.col("delay_minutes") > float(min_delay_minutes)
     )
@@ -292,7 +282,7 @@ def place_feature_history(raws: dict[str, DataFrame]) -> DataFrame:
 def hourly_taxi_counts(counts: DataFrame) -> DataFrame:
     """The reported count per hour: polls, distinct snapshots, mean, least and greatest."""
     c = counts.where(F.col("timestamp_sgt").isNotNull() & F.col("taxi_count").isNotNull())
-    return c.groupBy(F.date_trunc("hour", "timestamp_sgt").cast("timestamp_ntz").alias("hour_start")).agg(
+    return c.groupBy(hour_start(F.col("timestamp_sgt")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_distinct("timestamp_sgt").alias("snapshots"),
         F.avg("taxi_count").alias("avg_taxi_count"),
@@ -355,8 +345,15 @@ def with_previous(df: DataFrame, ts_col: str, value_cols: list[str]) -> DataFram
 
 
 def taxi_supply_changes(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFrame:
-    """Per snapshot: positions inside the box and the change from the previous snapshot."""
-    observed = observed_taxi_counts(raw, box).select("snapshot_time", "inside_box")
+    """Per snapshot: free taxis inside the box and the change from the previous snapshot.
+
+    A snapshot that was polled several times counts as the mean of its polls.
+    """
+    polls = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull())
+    tallies = polls.select("snapshot_time", *[v.alias(k) for k, v in position_tallies(F.col("_coords"), box).items()])
+    observed = tallies.where(F.col("_n") > 0).groupBy("snapshot_time").agg(
+        F.avg(F.col("_n") - F.col("_nulls") - F.col("_outside")).alias("inside_box")
+    )
     out = with_previous(observed, "snapshot_time", ["inside_box"])
     change = F.col("inside_box") - F.col("prev_inside_box")
     return out.select(
@@ -554,11 +551,15 @@ def _validation_sql() -> str:
 
 PAYLOAD_VALIDATION_SQL = _validation_sql()
 
-TAXI_SUPPLY_CHANGES_SQL = "WITH" + POSITIONS_CTE + f""",
+TAXI_SUPPLY_CHANGES_SQL = "WITH" + POLLS_CTE + "," + POSITIONS_CTE + f""",
+polled AS (
+    SELECT snapshot_time, count(*) AS n FROM polls
+    WHERE json_type(coords) = 'ARRAY' AND json_array_length(coords) > 0 GROUP BY 1
+),
 observed AS (
     SELECT timestamp_sgt AS snapshot_time,
-           CAST(sum(CASE WHEN taxi_coords IS NOT NULL AND {_BOX} THEN 1 ELSE 0 END) AS BIGINT) AS inside_box
-    FROM positions WHERE timestamp_sgt IS NOT NULL GROUP BY 1
+           sum(CASE WHEN taxi_coords IS NOT NULL AND {_BOX} THEN 1 ELSE 0 END) / any_value(n) AS inside_box
+    FROM positions JOIN polled ON snapshot_time = timestamp_sgt GROUP BY 1
 ),
 linked AS (
     SELECT snapshot_time, inside_box, lag(snapshot_time) OVER (ORDER BY snapshot_time) AS previous_snapshot_time,

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geosnap.operators.quality import run_checks
 from geosnap.operators.snapshots import NULL_RANKS_HIGHEST, dump_order_key
@@ -168,8 +169,9 @@ def append_new_positions(spark: SparkSession, landing_files_dir: str, target: st
     Processed files are recorded in ``_state/processed_files``. The positions of one
     run go to a folder named by the digest of its file set and are written with
     overwrite, so a run that failed before recording its files and is repeated writes
-    the same folder again instead of appending twice. Existing positions are never
-    rewritten.
+    the same folder again instead of appending twice. Only recorded runs are read, so what
+    a failed run left behind doesn't count, even if more files arrived before the next
+    one. Existing positions are never rewritten.
     """
     ensure_checkpoint_dir(spark)
     from geosnap.schemas import ENVELOPE
@@ -189,12 +191,12 @@ def append_new_positions(spark: SparkSession, landing_files_dir: str, target: st
         raw = spark.read.schema(ENVELOPE).parquet(*new)
         silver.taxi_availability(raw).write.mode("overwrite").parquet(f"{positions}/run={run}")
         spark.createDataFrame([(f, run) for f in new], "file string, run string").write.mode("append").parquet(state)
-    try:
-        return spark.read.schema(TAXI_AVAILABILITY).parquet(f"{positions}/run=*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not new and not done:
         return spark.createDataFrame([], TAXI_AVAILABILITY)
+    recorded = spark.read.parquet(state).select("run").distinct()
+    schema = StructType([*TAXI_AVAILABILITY.fields, StructField("run", StringType())])
+    runs = spark.read.schema(schema).parquet(positions)
+    return runs.join(recorded, "run", "left_semi").select(*TAXI_AVAILABILITY.fieldNames())
 
 
 def current_dump_times(raws: dict[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from geosnap.functions.payload import (
     local_timestamp,
     parse_payload,
     point_from_coordinates,
+    point_from_variant,
     to_long_rounded,
 )
 from geosnap.functions.text import html_attribute, surrogate_key
@@ -69,7 +70,7 @@ def taxi_availability(raw: DataFrame) -> DataFrame:
         F.col("_f0.geometry.coordinates").alias("_coords"),
     )
     exploded = explode_elements(fields, "_coords", "_pos", "_xy")
-    return exploded.select("timestamp_sgt", point_from_coordinates("_xy").alias("taxi_coords"))
+    return exploded.select("timestamp_sgt", point_from_variant("_xy").alias("taxi_coords"))
 
 
 def taxi_availability_metadata(raw: DataFrame) -> DataFrame:

@@ -19,10 +19,11 @@ ENVELOPE = T.StructType(
 )
 
 # Payload shapes read with from_json. Scalars are read as text so that numbers keep their
-# digits and numeric text is accepted; keys are matched case-sensitively.
+# digits and numeric text is accepted; keys are matched case-sensitively. Taxi positions are
+# variants, so that a malformed one doesn't void the others of its poll.
 TAXI_PAYLOAD = (
     "features array<struct<"
-    "geometry: struct<coordinates: array<array<double>>>, "
+    "geometry: struct<coordinates: array<variant>>, "
     "properties: struct<timestamp: string, taxi_count: string, "
     "api_info: struct<status: string>>>>"
 )

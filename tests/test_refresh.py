@@ -78,6 +78,9 @@ def test_incremental_append_is_exact_and_idempotent(spark, workdir):
     first = rows_of(refresh.append_new_positions(spark, landing, target))
     assert first == rows_of(refresh.append_new_positions(spark, landing, target))
     late.write.mode("append").parquet(landing)
+    # Left behind by a run that failed before it recorded its files.
+    stored = spark.read.parquet(f"{target}/silver/taxi_availability_runs").drop("run")
+    stored.write.parquet(f"{target}/silver/taxi_availability_runs/run=failed")
     after = rows_of(refresh.append_new_positions(spark, landing, target))
     assert after == rows_of(jobs.Landing(spark, src).positions())
 
