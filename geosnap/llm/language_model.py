@@ -26,7 +26,7 @@ from geosnap.sources.tables import materialize
 #: The token at the end of each text. White space keeps it apart from all words.
 END = b"\n"
 #: Words whose probabilities every task holds; those of all other words are joined.
-COMMON = 100_000
+COMMON = 300_000
 #: Gibbs sweeps, and the first sweep whose probabilities are averaged.
 SWEEPS, BURN_IN = 4, 2
 STRENGTH = 1.0
@@ -209,8 +209,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     weighed = materialize(vocabulary.mapInArrow(weigh, "word binary, n long, score double, spelling double"), "weighed")
     spent = weighed.agg(F.sum("spelling")).first()[0] or 0.0
     new_word = math.log10(base * max(1 - spent, 1e-9) / size)
-    common = weighed.orderBy(F.desc("n"), "word").limit(COMMON).collect()
-    known = spark.sparkContext.broadcast({bytes(r.word): (math.log10((r.n + 1) / smoothing), r.score) for r in common})
+    common = weighed.select("word", "n", "score").orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    logs = np.column_stack([np.log10((common["n"].to_numpy() + 1) / smoothing), common["score"].to_numpy()])
+    known = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), map(tuple, logs.tolist()))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each rare word of a text, and one with the sums over its common words."""
@@ -239,19 +240,22 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             none = np.zeros(len(words))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row").take(rows), batch.column("doc_id").take(rows), pa.array([*words, *keys], pa.binary()),
+                    batch.column("row").take(rows), pa.array([*words, *keys], pa.binary()),
                     pa.array(np.append(times, seen).astype(np.int64)), pa.array(np.append(none, base_sums)),
                     pa.array(np.append(none, score_sums)), pa.array(np.arange(len(rows)) >= len(words)),
+                    # Only the row with the sums carries the id.
+                    pa.concat_arrays([pa.nulls(len(words), batch.column("doc_id").type), batch.column("doc_id")]),
                 ],
-                ["row", "doc_id", "word", "times", "base_sum", "score_sum", "summed"],
+                ["row", "word", "times", "base_sum", "score_sum", "summed", "doc_id"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = as_bytes(docs).withColumn("row", F.monotonically_increasing_id())
-    parts = texts.mapInArrow(run, f"row long, doc_id {kind}, word binary, times long, base_sum double, score_sum double, summed boolean")
+    parts = texts.mapInArrow(run, f"row long, word binary, times long, base_sum double, score_sum double, summed boolean, doc_id {kind}")
     joined = parts.join(weighed.select("word", "n", "score"), "word", "left")
     times, summed = F.col("times"), F.col("summed")
-    per_text = joined.groupBy("row", "doc_id").agg(
+    per_text = joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
         F.sum("times").alias("n_tokens"),
         F.sum(F.when(summed | F.col("n").isNotNull(), times).otherwise(0)).alias("n_known"),
         F.sum(F.when(summed, F.col("base_sum")).otherwise(times * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smoothing))))).alias("base_score"),
