@@ -19,8 +19,8 @@ from geosnap.functions.geo import BOUNDS, BoundingBox, in_bbox
 def decimal_text(x) -> F.Column:
     """A double written as a plain decimal number (no exponent, no trailing zeros)."""
     c = F.col(x) if isinstance(x, str) else x
-    plain = c.cast("string").cast("decimal(38,18)").cast("string")
-    return F.regexp_replace(plain, r"\.?0+$", "")
+    # Adding zero turns -0.0 into 0.0.
+    return F.regexp_replace(F.format_string("%.18f", c + F.lit(0.0)), r"\.?0+$", "")
 
 
 def not_null(df: DataFrame, column: str) -> DataFrame:

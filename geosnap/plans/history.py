@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geosnap.operators.snapshots import asof_backward, at_latest
 from geosnap.operators.spatial import location_counts
 from geosnap.plans import gold, silver
+from geosnap.plans.monitoring import POLLS_CTE
 from geosnap.plans.silver import feature_count
 from geosnap.functions.payload import parse_payload
 from geosnap.functions.text import TAXI_BANDS
@@ -189,10 +190,20 @@ def availability_percentiles_by_location(history: DataFrame, accuracy: int = 100
     )
 
 
+def per_poll(counts: DataFrame, polls: DataFrame) -> DataFrame:
+    """Location counts with the taxis of each snapshot divided by its number of polls.
+
+    A snapshot that was polled again holds every taxi again; ``polls(timestamp_sgt, polls)``
+    says how often.
+    """
+    taxis = [c for c in counts.columns if c.startswith("taxis_within_")]
+    return counts.join(polls, "timestamp_sgt").withColumns({c: F.col(c) / F.col("polls") for c in taxis}).drop("polls")
+
+
 def location_counts_by_hour(history_rows: DataFrame) -> DataFrame:
     """Per place group and hour of day: how well served the place is on average.
 
-    From ``location_counts_history`` rows: snapshots seen in that hour, mean taxis
+    From ``location_counts_history`` rows, each per poll: snapshots seen in that hour, mean taxis
     within each radius, mean nearest distance, and the share of snapshots without a
     taxi within 1 km.
     """
@@ -378,7 +389,16 @@ FROM grouped"""
 
 LOCATION_COUNTS_HISTORY_ASOF_SQL = _asof_sql()
 
-LOCATION_COUNTS_BY_HOUR_SQL = _HISTORY + """
+LOCATION_COUNTS_BY_HOUR_SQL = _HISTORY.replace("history AS (", "all_polls AS (") + "," + POLLS_CTE + """,
+polled AS (
+    SELECT snapshot_time, count(*) AS n FROM polls
+    WHERE json_type(coords) = 'ARRAY' AND json_array_length(coords) > 0 GROUP BY 1
+),
+history AS (
+    SELECT * REPLACE (taxis_within_100m / n AS taxis_within_100m, taxis_within_500m / n AS taxis_within_500m,
+                      taxis_within_1km / n AS taxis_within_1km)
+    FROM all_polls JOIN polled ON snapshot_time = timestamp_sgt
+)
 SELECT location_id, location_name, location_type, address, location_description,
        CAST(hour(timestamp_sgt) AS INTEGER) AS hour_of_day, CAST(count(DISTINCT timestamp_sgt) AS BIGINT) AS snapshots,
        avg(taxis_within_100m) AS avg_within_100m, avg(taxis_within_500m) AS avg_within_500m,

@@ -39,6 +39,9 @@ class Landing:
     def positions(self) -> DataFrame:
         return silver.taxi_availability(self.raw(TAXI))
 
+    def polls(self) -> DataFrame:
+        return monitoring.polls_per_snapshot(self.raw(TAXI))
+
     def metadata(self) -> DataFrame:
         return silver.taxi_availability_metadata(self.raw(TAXI))
 
@@ -287,7 +290,8 @@ def availability_percentiles_by_location_job(spark: SparkSession, landing_dir: s
 
 def location_counts_by_hour_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How well each place is served by hour of day, over the whole history."""
-    return history.location_counts_by_hour(_history(spark, landing_dir))
+    polls = Landing(spark, landing_dir).polls()
+    return history.location_counts_by_hour(history.per_poll(_history(spark, landing_dir), polls))
 
 
 def taxi_supply_changes_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -352,22 +356,26 @@ def duplicate_hawker_objectids_job(spark: SparkSession, landing_dir: str) -> Dat
 def accessibility_scores_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Taxi and rail accessibility score per place group."""
     land = Landing(spark, landing_dir)
-    return insights.accessibility_scores(land.locations(), _latest_counts(spark, landing_dir))
+    counts = history.per_poll(_latest_counts(spark, landing_dir), land.polls())
+    return insights.accessibility_scores(land.locations(), counts)
 
 
 def location_popularity_ranking_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Places ranked within their type by mean taxis nearby over history."""
-    return insights.location_popularity_ranking(_history(spark, landing_dir))
+    polls = Landing(spark, landing_dir).polls()
+    return insights.location_popularity_ranking(history.per_poll(_history(spark, landing_dir), polls))
 
 
 def district_availability_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Free taxis per snapshot and sector of the bounds box."""
-    return insights.district_availability(Landing(spark, landing_dir).positions())
+    land = Landing(spark, landing_dir)
+    return insights.district_availability(land.positions(), land.polls())
 
 
 def availability_heatmap_cells_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Free taxis per hour and map cell."""
-    return insights.availability_heatmap_cells(Landing(spark, landing_dir).positions())
+    land = Landing(spark, landing_dir)
+    return insights.availability_heatmap_cells(land.positions(), land.polls())
 
 
 # ---------------------------------------------------------------------------------------

@@ -66,18 +66,27 @@ def position_tallies(coords: Column, box: BoundingBox = BOUNDS) -> dict[str, Col
     return {"_n": n.cast("long"), "_nulls": nulls.cast("long"), "_outside": outside.cast("long")}
 
 
+def polls_per_snapshot(raw: DataFrame) -> DataFrame:
+    """``(timestamp_sgt, polls)``: how many polls with positions each snapshot has."""
+    polls = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull() & (F.size("_coords") > 0))
+    return polls.groupBy(F.col("snapshot_time").alias("timestamp_sgt")).agg(F.count(F.lit(1)).alias("polls"))
+
+
 def _validation_reason(data: Column, is_taxi: bool) -> Column:
-    v = F.try_parse_json(data)
-    features = F.try_variant_get(v, "$.features", "array<variant>")
+    # The parser ignores what follows a document. As an array's first element, with a digest
+    # of the text as the second, only one whole document leaves the digest in its place.
+    v = F.try_parse_json(F.concat(F.lit("["), data, F.lit(',"'), F.md5(data), F.lit('"]')))
+    whole = F.coalesce(F.try_variant_get(v, "$[1]", "string") == F.md5(data), F.lit(False))
+    features = F.try_variant_get(v, "$[0].features", "array<variant>")
     reason = (
         F.when(data.isNull(), "null_data")
-        .when(v.isNull(), "not_json")
+        .when(~whole, "not_json")
         .when(F.coalesce(F.size(features), F.lit(0)) <= 0, "no_features")
     )
     if is_taxi:
-        ts = F.try_variant_get(v, "$.features[0].properties.timestamp", "string")
+        ts = F.try_variant_get(v, "$[0].features[0].properties.timestamp", "string")
         ok_ts = ts.rlike(TIME_WITH_OFFSET) & local_timestamp(ts).isNotNull()
-        coords = F.try_variant_get(v, "$.features[0].geometry.coordinates", "array<variant>")
+        coords = F.try_variant_get(v, "$[0].features[0].geometry.coordinates", "array<variant>")
         reason = reason.when(~F.coalesce(ok_ts, F.lit(False)), "no_timestamp").when(
             F.coalesce(F.size(coords), F.lit(0)) <= 0, "no_positions"
         )

@@ -82,4 +82,15 @@ def test_bounds(spark):
     bad = geo_bounds(df, "p").collect()
     assert len(bad) == 1
     assert bad[0].error_message == "Point (104.071, 1.3) is outside Singapore bounds"
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            odd = spark.createDataFrame([(1e21, 0.0), (-0.0, 1e-7)], "lon double, lat double")
+            messages = [r.error_message for r in geo_bounds(odd.select(make_point("lon", "lat").alias("p")), "p").collect()]
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+        assert messages == [
+            "Point (1000000000000000000000, 0) is outside Singapore bounds",
+            "Point (0, 0.0000001) is outside Singapore bounds",
+        ]
     assert _one(spark, in_bbox(_pt(104.07, 1.47))) is True

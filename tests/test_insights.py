@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import pytest
 
-from geosnap.plans import jobs
+from geosnap.plans import history, insights, jobs, monitoring, silver
+from geosnap.schemas import ALL_LOCATIONS
 from tests.conftest import scale_dir
+from tests.payloads import T0, landing, taxi_doc
 
 
 def test_accessibility_scores_are_bounded(spark):
@@ -44,5 +46,30 @@ def test_heatmap_counts_every_sighting(spark):
     path = scale_dir("sf0.01")
     cells = jobs.availability_heatmap_cells_job(spark, path).collect()
     positions = jobs.Landing(spark, path).positions()
-    live = positions.where("timestamp_sgt IS NOT NULL AND taxi_coords IS NOT NULL").count()
-    assert sum(r.sightings for r in cells) == live
+    live = positions.where("timestamp_sgt IS NOT NULL AND taxi_coords IS NOT NULL").groupBy("timestamp_sgt").count()
+    polls = {r.timestamp_sgt: r.polls for r in jobs.Landing(spark, path).polls().collect()}
+    assert sum(r.sightings for r in cells) == pytest.approx(sum(r["count"] / polls[r.timestamp_sgt] for r in live.collect()))
+
+
+def test_repeated_polls_add_no_taxis(spark):
+    # Made-up snapshots: three taxis, then one; the first is polled once or ten times.
+    first = taxi_doc("2024-01-30T08:30:00+08:00", [[103.8, 1.3], [103.8, 1.3001], [103.9, 1.35]])
+    second = taxi_doc("2024-01-30T08:40:00+08:00", [[103.8, 1.3]])
+    place = ("1", "A", "hawker_centre", None, None, None, None, (103.8, 1.3), None)
+    places = spark.createDataFrame([place], ALL_LOCATIONS)
+
+    def reports(times):
+        raw = landing(spark, [(T0, first)] * times + [(T0, second)])
+        positions, polls = silver.taxi_availability(raw), monitoring.polls_per_snapshot(raw)
+        served = history.per_poll(history.location_counts_history(places, positions), polls)
+        frames = [
+            insights.district_availability(positions, polls),
+            insights.availability_heatmap_cells(positions, polls),
+            insights.location_popularity_ranking(served),
+            history.location_counts_by_hour(served),
+            monitoring.taxi_supply_changes(raw),
+        ]
+        return [sorted(map(str, f.collect())) for f in frames]
+
+    once = reports(1)
+    assert all(once) and once == reports(10)

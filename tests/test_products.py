@@ -185,6 +185,9 @@ def test_payload_validation_reasons(spark):
     rows = [
         (T0, None),
         (T0, "{not json"),
+        (T0, taxi_doc(TS, [[103.8, 1.3]]) + " and more"),
+        (T0, taxi_doc(TS, [[103.8, 1.3]]) + ",1],["),
+        (T0, ""),
         (T0, '{"features": {}}'),
         (T0, '{"features": []}'),
         (T0, taxi_doc("2024-01-30 08:30:00", [[103.8, 1.3]])),
@@ -193,7 +196,7 @@ def test_payload_validation_reasons(spark):
     ]
     usable, quarantined = validate_payloads(landing(spark, rows), "raw_taxi_availability")
     reasons = sorted(r.reason for r in quarantined.collect())
-    assert reasons == sorted(["null_data", "not_json", "no_features", "no_features", "no_timestamp", "no_positions"])
+    assert reasons == sorted(["null_data", *["not_json"] * 4, "no_features", "no_features", "no_timestamp", "no_positions"])
     assert usable.count() == 1
     _, places = validate_payloads(landing(spark, rows), "raw_hawker_centres")
-    assert sorted(r.reason for r in places.collect()) == sorted(["null_data", "not_json", "no_features", "no_features"])
+    assert sorted(r.reason for r in places.collect()) == sorted(["null_data", *["not_json"] * 4, "no_features", "no_features"])
