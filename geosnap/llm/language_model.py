@@ -1,11 +1,12 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of a restaurant whose tables serve one word each. Every table's word
-is spelled by a second restaurant per context of up to three preceding letters; a context
+Each word has a restaurant for the words that follow it. A table there serves one word, and
+is itself a customer of the restaurant of all words, whose tables serve one word each. Their
+words are spelled by a second restaurant per context of up to three preceding letters; a context
 shares the parent of all contexts that agree on the more recent letters. Gibbs sweeps seat
 the customers again, given the other levels, and predictive probabilities are averaged
-over the later sweeps. So frequent words are known by their counts, rare ones also by their
-spelling, and what the spelling leaves for all other words is the probability of a new one.
+over the later sweeps. So frequent pairs of words are known by their counts, other words
+by how many words they follow, rare ones also by their spelling, and what the spelling leaves for all other words is the probability of a new one.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +29,10 @@ from geosnap.sources.tables import materialize
 
 #: The token at the end of each text. White space keeps it apart from all words.
 END = b"\n"
-#: Words whose probabilities every task holds; those of all other words are joined.
-COMMON = 300_000
+#: Words and pairs whose probabilities every task holds; those of all others are joined.
+COMMON, COMMON_PAIRS = 300_000, 3_000_000
+#: Sweeps over the pairs, each of which starts from the tables of the last.
+PAIR_SWEEPS = 2
 #: Gibbs sweeps, and the first sweep whose probabilities are averaged.
 SWEEPS, BURN_IN = 4, 2
 STRENGTH = 1.0
@@ -34,6 +40,9 @@ SPELLING_DISCOUNT = 0.5
 
 DEPTH, CLASSES, SYMBOLS = 3, 32, 257
 _STOP = 256
+#: Stands for the word in rows of pairs; no word is white space.
+_PAIR = b"\t"
+_RANK_BITS = 20
 
 
 def letter_classes() -> np.ndarray:
@@ -143,16 +152,121 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def word_ids(texts: list[bytes], ranks: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All words of the texts with an end after each text, their ids, and the ids before them.
+
+    A common word's id is its rank; those of other words are negative hashes. What comes
+    before a text is an end.
+    """
+    words = [w for t in texts for w in (*t.lower().split(), END)]
+    ids = np.fromiter(map(ranks.get, words, repeat(-1)), np.int64, len(words))
+    rare = np.flatnonzero(ids < 0)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(words[i], 42) for i in rare.tolist()), np.uint64, len(rare))
+    ids[rare] = (hashes | np.uint64(1 << 63)).view(np.int64)
+    return words, ids, np.append(ids[-1:], ids[:-1])
+
+
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for two longs."""
+    p1, p2, p3, p4, p5 = (
+        np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+    )
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+    total = np.full(len(first), 42, np.uint64)
+    for part in (first, second):
+        total = total + p5 + np.uint64(8) ^ turned(part.view(np.uint64) * p2, 31) * p1
+        total = turned(total, 27) * p1 + p4
+        total = (total ^ total >> np.uint64(33)) * p2
+        total = (total ^ total >> np.uint64(29)) * p3
+        total ^= total >> np.uint64(32)
+    return total.view(np.int64)
+
+
+def pair_counts(texts: DataFrame, ranks: Broadcast) -> DataFrame:
+    """``(u, w, n)``: how often the word with id ``w`` follows that with id ``u``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 24_000_000):
+            _, ids, before = word_ids(batch.column("text").to_pylist(), ranks.value)
+            near = (ids >= 0) & (before >= 0)
+            pairs, n = np.unique(before[near] << _RANK_BITS | ids[near], return_counts=True)
+            u = np.append(pairs >> _RANK_BITS, before[~near])
+            w = np.append(pairs & (1 << _RANK_BITS) - 1, ids[~near])
+            n = np.append(n, np.ones(len(w) - len(n), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(w), pa.array(n)], ["u", "w", "n"])
+
+    return texts.select("text").mapInArrow(run, "u long, w long, n long").groupBy("u", "w").agg(F.sum("n").alias("n"))
+
+
+def _with_facts(pairs: DataFrame, side: str, facts: DataFrame) -> DataFrame:
+    """Add what ``facts`` knows of the word in column ``side``; common words need no shuffle."""
+    common = F.col(side) >= 0
+    near = pairs.where(common).join(F.broadcast(facts.where(common)), side)
+    return near.unionByName(pairs.where(~common).join(facts.where(~common), side))
+
+
+def _tables(pairs: DataFrame, tables: Column) -> DataFrame:
+    """``(id, opened, guests)``: tables in each word's restaurant, and those that serve it."""
+    none = F.lit(0).cast("long")
+    opened = pairs.groupBy("u").agg(F.sum(tables).alias("opened")).select(F.col("u").alias("id"), "opened", none.alias("guests"))
+    guests = pairs.groupBy("w").agg(F.sum(tables).alias("guests")).select(F.col("w").alias("id"), none.alias("opened"), "guests")
+    return opened.unionByName(guests).groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
+
+
+def seat_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Seat each word in the restaurant of the word before it.
+
+    Returns the pairs with their tables ``t``, the sums of ``_tables``, and the discount.
+    """
+    once, twice = pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
+    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    # Every pair has one table at least; only those that came again can have more.
+    least = facts = materialize(_tables(pairs, F.lit(1)), "tables")
+    several = pairs.where("n > 1")
+    for sweep in range(PAIR_SWEEPS):
+        all_guests = facts.agg(F.sum("guests")).first()[0] or 1
+
+        def run(batches: Iterator[pa.RecordBatch], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    u, w = (batch.column(k)[0].as_py() & 2**63 - 1 for k in "uw")
+                    rng = np.random.default_rng([sweep, u, w])
+                    t = seat(batch.column("n").to_numpy(), batch.column("opening").to_numpy(), discount, rng)
+                    yield pa.RecordBatch.from_arrays([*map(batch.column, "uwn"), pa.array(t)], ["u", "w", "n", "t"])
+
+        known = _with_facts(several, "u", facts.select(F.col("id").alias("u"), "opened"))
+        known = _with_facts(known, "w", facts.select(F.col("id").alias("w"), "guests"))
+        opening = (STRENGTH + discount * F.col("opened")) * F.col("guests") / all_guests
+        seated = materialize(known.select("u", "w", "n", opening.alias("opening")).mapInArrow(run, "u long, w long, n long, t long"), "seated")
+        both = least.unionByName(_tables(seated, F.col("t") - 1))
+        facts = materialize(both.groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests")), "tables")
+    return pairs.where("n = 1").withColumn("t", F.lit(1).cast("long")).unionByName(seated), facts, discount
+
+
+def _packed(table: np.ndarray) -> bytes:
+    """A table of letters, compressed: contexts that never occurred repeat their parents."""
+    return pa.compress(table.astype(np.float32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    """The table of ``_packed``, of the longest contexts."""
+    size = 4 * CLASSES**DEPTH * SYMBOLS
+    return np.frombuffer(pa.decompress(packed, size, codec="zstd", asbytes=True), np.float32).reshape(-1, SYMBOLS)
+
+
 def _seat_words(vocabulary: DataFrame, table: np.ndarray, base: float, discount: float, sweep: int) -> tuple[np.ndarray, np.ndarray]:
     """One sweep over all words: the spelling cells that their tables use, and how often."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(table)
+    shared = vocabulary.sparkSession.sparkContext.broadcast(_packed(table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = np.zeros(table_size, np.int64)
+        used, table = np.zeros(table_size, np.int64), _unpacked(shared.value)
         for batch in batches:
             words = batch.column("word").to_pylist()
             rng = np.random.default_rng([sweep, *words[0][:8]])
-            tables = seat(batch.column("n").to_numpy(), base * spelling_probability(words, shared.value), discount, rng)
+            tables = seat(batch.column("guests").to_numpy(), base * spelling_probability(words, table), discount, rng)
             cells, starts = spelled(words)
             np.add.at(used, cells, np.repeat(tables, np.diff(starts, append=len(cells))))
         cells = np.flatnonzero(used)
@@ -160,6 +274,7 @@ def _seat_words(vocabulary: DataFrame, table: np.ndarray, base: float, discount:
 
     table_size = table.size
     rows = vocabulary.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     order = np.argsort(rows["cell"].to_numpy())
     return rows["cell"].to_numpy()[order], rows["n"].to_numpy()[order]
 
@@ -175,11 +290,20 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     Without training rows all words are new.
     """
     spark = docs.sparkSession
-    vocabulary = materialize(word_counts(as_bytes(docs.where(training))), "vocabulary")
-    total, distinct, once, twice = vocabulary.agg(
-        F.sum("n"), F.count("n"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))
-    ).first()
+    taught = as_bytes(docs.where(training))
+    counted = materialize(word_counts(taught), "words")
+    total, distinct = counted.agg(F.sum("n"), F.count("n")).first()
     total = total or 0
+    common = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    ranks = spark.sparkContext.broadcast({w: i for i, w in enumerate(common["word"].to_pylist())})
+    ranked = spark.createDataFrame(pa.table({"word": common["word"], "rank": pa.array(range(len(common)), pa.int64())}))
+    pairs, tables, pair_discount = seat_pairs(materialize(pair_counts(taught, ranks), "pairs"))
+    word_id = F.coalesce("rank", F.xxhash64("word").bitwiseOR(F.lit(-(2**63))))
+    named = counted.join(F.broadcast(ranked), "word", "left").select("word", "n", word_id.alias("id"))
+    vocabulary = materialize(named.join(tables, "id"), "vocabulary")
+    guests, once, twice = vocabulary.agg(
+        F.sum("guests"), F.count(F.when(F.col("guests") == 1, 1)), F.count(F.when(F.col("guests") == 2, 1))
+    ).first()
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
     spelling, average, base = Spelling(), np.float32(0), STRENGTH + discount * distinct
@@ -191,75 +315,100 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         if sweep >= BURN_IN:
             average = average + spelling.tables[DEPTH] / np.float32(SWEEPS - BURN_IN)
     table = average if distinct else spelling.tables[DEPTH]
-    table = spark.sparkContext.broadcast(table)
+    table = spark.sparkContext.broadcast(_packed(table))
 
-    smoothing, size = total + distinct + 1, total + STRENGTH
+    smoothing, size = total + distinct + 1, (guests or 0) + STRENGTH
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The log10 probabilities of the known words, averaged over several seatings."""
+        """The probabilities of the known words after any word, averaged over several seatings."""
+        letters = _unpacked(table.value)
         for batch in batches:
-            words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            opening = base * spelling_probability(words, table.value)
+            words, n = batch.column("word").to_pylist(), batch.column("guests").to_numpy()
+            opening = base * spelling_probability(words, letters)
             rng = np.random.default_rng([SWEEPS, *words[0][:8]])
             tables = np.mean([seat(n, opening, discount, rng) for _ in range(SWEEPS - BURN_IN)], axis=0)
-            scores = np.log10((n - discount * tables + opening) / size)
-            arrays = [batch.column("word"), batch.column("n"), pa.array(scores), pa.array(opening / base)]
-            yield pa.RecordBatch.from_arrays(arrays, ["word", "n", "score", "spelling"])
-
-    weighed = materialize(vocabulary.mapInArrow(weigh, "word binary, n long, score double, spelling double"), "weighed")
+            chance = (n - discount * tables + opening) / size
+            arrays = [*map(batch.column, ("word", "id", "n", "opened")), pa.array(chance), pa.array(opening / base)]
+            yield pa.RecordBatch.from_arrays(arrays, ["word", "id", "n", "opened", "chance", "spelling"])
+
+    weighed = vocabulary.mapInArrow(weigh, "word binary, id long, n long, opened long, chance double, spelling double")
+    # Each word of a text, its end included, also comes once before another. So what its own
+    # restaurant leaves to that of all words counts with it; known pairs add to that.
+    left = STRENGTH + pair_discount * F.col("opened")
+    score = F.log10("chance") + F.log10(left / (STRENGTH + F.col("n")))
+    weighed = materialize(weighed.withColumn("left", left).withColumn("score", score), "weighed")
+    table.destroy()
     spent = weighed.agg(F.sum("spelling")).first()[0] or 0.0
     new_word = math.log10(base * max(1 - spent, 1e-9) / size)
-    common = weighed.select("word", "n", "score").orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    common = weighed.where("id >= 0").select("id", "n", "score").toArrow().sort_by("id")
     logs = np.column_stack([np.log10((common["n"].to_numpy() + 1) / smoothing), common["score"].to_numpy()])
-    known = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), map(tuple, logs.tolist()))))
+
+    known = _with_facts(pairs, "u", weighed.select(F.col("id").alias("u"), "left"))
+    known = _with_facts(known, "w", weighed.select(F.col("id").alias("w"), "chance"))
+    gain = F.log10(1 + (F.col("n") - pair_discount * F.col("t")) / (F.col("left") * F.col("chance")))
+    known = known.select("u", "w", "n", gain.alias("gain"))
+    least, held = 1, 0
+    for n, times in sorted(pairs.groupBy("n").count().toLocalIterator(), reverse=True):
+        held += times
+        if held > COMMON_PAIRS:
+            least = n + 1
+            break
+    often = (F.col("n") >= least) & (F.col("u") >= 0) & (F.col("w") >= 0)
+    table_of_pairs = known.where(often).select((F.shiftleft("u", _RANK_BITS) + F.col("w")).alias("pair"), "gain").toArrow().sort_by("pair")
+    gains = table_of_pairs["pair"].to_numpy(), table_of_pairs["gain"].to_numpy().astype(np.float32)
+    shared = spark.sparkContext.broadcast((logs, *gains))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each rare word of a text, and one with the sums over its common words."""
-        common = known.value
+        """A row for each rare word and pair of a text, and one with the sums over all others."""
+        logs, often, gains = shared.value
         for batch in slices(batches):
-            owner, words, times, sums = [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                tokens = Counter(text.lower().split())
-                tokens[END] += 1
-                seen, base_sum, score_sum = 0, 0.0, 0.0
-                for word, n in tokens.items():
-                    logs = common.get(word)
-                    if logs is None:
-                        owner.append(i)
-                        words.append(word)
-                        times.append(n)
-                    else:
-                        seen += n
-                        base_sum += n * logs[0]
-                        score_sum += n * logs[1]
-                sums.append((seen, base_sum, score_sum))
-            # White space keeps the key of the sums apart from all words, and from each other.
-            keys = [b" %d" % r for r in batch.column("row").to_pylist()]
-            rows = pa.array([*owner, *range(batch.num_rows)], pa.int64())
-            seen, base_sums, score_sums = (np.array(c) for c in zip(*sums))
-            none = np.zeros(len(words))
+            words, ids, before = word_ids(batch.column("text").to_pylist(), ranks.value)
+            ends = np.fromiter((w is END or w == END for w in words), bool, len(words))
+            owner = np.cumsum(ends) - ends
+            size = batch.num_rows
+            seen, rare = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0)
+            sums = [np.bincount(owner[seen], logs[ids[seen], k], size) for k in range(2)]
+            near = np.flatnonzero((ids >= 0) & (before >= 0))
+            pairs = before[near] << _RANK_BITS | ids[near]
+            at = np.minimum(np.searchsorted(often, pairs), max(0, len(often) - 1))
+            hit = often[at] == pairs if len(often) else np.zeros(len(pairs), bool)
+            sums[1] += np.bincount(owner[near[hit]], gains[at[hit]], size)
+            other = np.ones(len(ids), bool)
+            other[near[hit]] = False
+            other = np.flatnonzero(other)
+            rows = pa.array(np.concatenate([owner[rare], owner[other], np.arange(size)]))
+            single, none = len(rare), np.zeros(len(rare) + len(other))
+            # White space keeps the keys of pairs and sums apart from all words.
+            names = pa.array([*map(words.__getitem__, rare.tolist()), *repeat(_PAIR, len(other)), *repeat(b" ", size)], pa.binary())
+            numbers = batch.column("row").to_numpy()
+            times = np.concatenate([np.ones(single), np.zeros(len(other)), np.bincount(owner[seen], minlength=size)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row").take(rows), pa.array([*words, *keys], pa.binary()),
-                    pa.array(np.append(times, seen).astype(np.int64)), pa.array(np.append(none, base_sums)),
-                    pa.array(np.append(none, score_sums)), pa.array(np.arange(len(rows)) >= len(words)),
+                    batch.column("row").take(rows), pa.array(np.concatenate([ids[rare], pair_hash(before[other], ids[other]), numbers])), names,
+                    pa.array(times.astype(np.int64)), pa.array(np.append(none, sums[0])), pa.array(np.append(none, sums[1])),
+                    pa.array(np.arange(len(rows)) >= len(none)),
                     # Only the row with the sums carries the id.
-                    pa.concat_arrays([pa.nulls(len(words), batch.column("doc_id").type), batch.column("doc_id")]),
+                    pa.concat_arrays([pa.nulls(len(none), batch.column("doc_id").type), batch.column("doc_id")]),
                 ],
-                ["row", "word", "times", "base_sum", "score_sum", "summed", "doc_id"],
+                ["row", "key", "word", "times", "base_sum", "score_sum", "summed", "doc_id"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = as_bytes(docs).withColumn("row", F.monotonically_increasing_id())
-    parts = texts.mapInArrow(run, f"row long, word binary, times long, base_sum double, score_sum double, summed boolean, doc_id {kind}")
-    joined = parts.join(weighed.select("word", "n", "score"), "word", "left")
+    parts = texts.mapInArrow(run, f"row long, key long, word binary, times long, base_sum double, score_sum double, summed boolean, doc_id {kind}")
+    rare_words = weighed.where("id < 0").select(F.col("id").alias("key"), "word", "n", "score")
+    rare_pairs = known.where(~often).select(F.xxhash64("u", "w").alias("key"), F.lit(_PAIR).alias("word"), "n", F.col("gain").alias("score"))
+    joined = parts.join(rare_words.unionByName(rare_pairs), ["key", "word"], "left")
     times, summed = F.col("times"), F.col("summed")
+    unknown = F.when(F.col("word") == F.lit(_PAIR), 0.0).otherwise(new_word)
+    # A pair counts no tokens, only what it adds to the score.
+    scored = F.coalesce("score", unknown)
     per_text = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.sum("times").alias("n_tokens"),
         F.sum(F.when(summed | F.col("n").isNotNull(), times).otherwise(0)).alias("n_known"),
         F.sum(F.when(summed, F.col("base_sum")).otherwise(times * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smoothing))))).alias("base_score"),
-        F.sum(F.when(summed, F.col("score_sum")).otherwise(times * F.coalesce("score", F.lit(new_word)))).alias("score"),
+        F.sum(F.when(summed, F.col("score_sum")).otherwise(scored)).alias("score"),
     )
     return per_text.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",

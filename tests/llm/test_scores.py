@@ -7,8 +7,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from geosnap.llm import language_model
 from geosnap.llm.language_model import score_texts
 from geosnap.llm.quality import learn, with_quality
 
@@ -47,6 +49,28 @@ def test_language_model_scores(docs, texts):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+@pytest.mark.parametrize("held", [10**6, 3])
+def test_language_model_knows_which_words_follow_each_other(spark, monkeypatch, held):
+    monkeypatch.setattr(language_model, "COMMON", held)
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", held)
+    rng = random.Random(3)  # sentences made up for this test
+    parts = ["the old", "red", "river boat", "sails", "to every", "northern harbour"]
+    rows = [(k, " ".join(rng.sample(parts, 4))) for k in range(200)]
+    rows += [(1000, "the old river boat sails to every northern harbour"), (1001, "harbour every old sails the boat northern to river")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert round(got[1000].base_score, 6) == round(got[1001].base_score, 6)
+    assert got[1000].score > got[1001].score + 3
+
+
+def test_probabilities_of_different_texts_add_up_to_less_than_one(spark):
+    texts = ["a b a c", "a b b", "c a b", "b c a b a"]  # made up for this test
+    short = ["", "a", "b", "c", "a a", "a b", "a c", "b a", "b b", "b c", "c a", "c b", "c c"]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(short, 100)], "doc_id long, text string")
+    scores = score_texts(docs, F.col("doc_id") < 100).collect()
+    assert 0.1 < sum(10**r.score for r in scores) < 1
+
+
 def test_language_model_without_rows_or_training(docs, no_docs):
     assert score_texts(no_docs, F.lit(True)).count() == 0
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in score_texts(docs, F.lit(False)).collect())
