@@ -6,7 +6,9 @@ and equal windows have equal anchors at equal places. So only text around anchor
 occur twice matters. Tasks sort the suffixes that start at anchors: prefix hashes and a
 binary search give the common extension of two suffixes in a few steps, which is all that
 a merge sort needs. Neighbours in that order show how far windows agree to the right, and
-hashes of what precedes the anchor how far they agree to the left.
+hashes of what precedes the anchor how far they agree to the left. An anchor with more
+different text around it than a task can sort is settled window by window: their hashes are
+counted, and the repeated ones joined back to their places.
 """
 
 from __future__ import annotations
@@ -15,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosnap.llm.common import as_bytes, read_documents, slices
 from geosnap.llm.passages import _PLACE, tag
 from geosnap.llm.sketch import contains, repeated_keys
+from geosnap.sources.tables import materialize
 
 SPAN, ANCHOR = 200, 100
-#: Bytes of text around anchors that a task sorts at once, when their keys allow it.
+#: Bytes of text around anchors that a task sorts at once.
 SORTED = 3_000_000
 #: Bytes of text that a task hashes at once; the arrays take some hundred times as much.
 BATCH = 1_500_000
@@ -196,6 +200,74 @@ def repeated_windows(texts: list[bytes], before: np.ndarray, keys: np.ndarray, s
     return found
 
 
+def settle(batches: Iterator[pa.RecordBatch], span: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Find the repeated strings among the texts of each key; rows arrive sorted by key.
+
+    Rows without ``window`` are repeated. A key with over ``most`` bytes of text isn't held:
+    each of its windows is passed on with its hash, to be counted elsewhere.
+    """
+    names = ["doc", "spot", "size"]
+
+    def repeated(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in rows.select(names).to_batches():
+            yield batch.append_column("window", pa.nulls(batch.num_rows, pa.binary()))
+
+    held: pa.Table | None = None
+    wide: int | None = None
+    for batch in _ended(batches):
+        if batch is not None:
+            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        if held is None or not held.num_rows:
+            continue
+        keys = held["key"].to_numpy()
+        if keys[0] == wide or (keys[0] == keys[-1] and held["around"].nbytes >= most):
+            wide = keys[0]
+            cut = int(np.searchsorted(keys, wide, "right"))
+            now, held, keys = held.slice(0, cut), held.slice(cut), keys[cut:]
+            yield from repeated(now.filter(now["around"].is_null()))
+            yield from _windows(now.filter(now["around"].is_valid()), span)
+        if batch is None:
+            cut = held.num_rows
+        elif not held.num_rows or held["around"].nbytes < most:
+            continue
+        else:
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
+        if not cut:
+            continue
+        now, held = held.slice(0, cut), held.slice(cut)
+        yield from repeated(now.filter(now["around"].is_null()))
+        now = now.filter(now["around"].is_valid())
+        keys = now["key"].to_numpy()
+        # A key that came once has no partner.
+        several = np.zeros(len(keys), bool)
+        several[1:] = keys[1:] == keys[:-1]
+        several[:-1] |= several[1:]
+        now = now.filter(pa.array(several))
+        if not now.num_rows:
+            continue
+        before = now["before"].to_numpy()
+        found = repeated_windows(now["around"].to_pylist(), before, keys[several], span)
+        # Runs of repeated windows, from the one that starts furthest before the anchor.
+        edges = np.diff(np.pad(found[:, ::-1].astype(np.int8), ((0, 0), (1, 1))), axis=1)
+        row, begin = np.nonzero(edges == 1)
+        end = np.nonzero(edges == -1)[1]
+        ahead = found.shape[1] - 1 - begin
+        spot = now["spot"].to_numpy()[row] + before[row] - ahead
+        yield from repeated(pa.table([pa.array(now["doc"].to_numpy()[row]), pa.array(spot), pa.array(end - begin - 1 + span)], names))
+
+
+def _windows(rows: pa.Table, span: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the texts around anchors, with its place and a hash of 128 bits."""
+    for part in rows.to_batches(max_chunksize=2000):
+        texts = part.column("around").to_pylist()
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) - span + 1
+        hashes = [xxhash.xxh3_128_digest(t[i : i + span]) for t, n in zip(texts, sizes.tolist()) for i in range(n)]
+        row = np.repeat(np.arange(len(texts)), sizes)
+        spot = part.column("spot").to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        columns = [part.column("doc").take(pa.array(row)), pa.array(spot), pa.array(np.full(len(row), span)), pa.array(hashes, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "spot", "size", "window"])
+
+
 def _repeated_spans(texts: DataFrame, span: int, size: int) -> DataFrame:
     """``(doc, spots, sizes)``: where repeated strings lie in each document."""
     maybe = repeated_keys(texts, lambda batch: anchors(batch, span, size)[1], BATCH)
@@ -234,45 +306,17 @@ def _repeated_spans(texts: DataFrame, span: int, size: int) -> DataFrame:
                 ["key", "around", "before", "doc", "spot", "size"],
             )
 
+    found = texts.mapInArrow(surroundings, "key long, around binary, before long, doc long, spot long, size long")
+    most = SORTED
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Settle the texts of each key; rows arrive sorted by key."""
-        names = ["doc", "spot", "size"]
-        held: pa.Table | None = None
-        for batch in _ended(batches):
-            if batch is not None:
-                held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-                if held["around"].nbytes < SORTED:
-                    continue
-                keys = held["key"].to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
-            else:
-                cut = held.num_rows if held is not None else 0
-            if not cut:
-                continue
-            now, held = held.slice(0, cut), held.slice(cut)
-            settled = now.filter(now["around"].is_null())
-            yield from settled.select(names).to_batches()
-            now = now.filter(now["around"].is_valid())
-            keys = now["key"].to_numpy()
-            # A key that came once has no partner.
-            several = np.zeros(len(keys), bool)
-            several[1:] = keys[1:] == keys[:-1]
-            several[:-1] |= several[1:]
-            now = now.filter(pa.array(several))
-            if not now.num_rows:
-                continue
-            before = now["before"].to_numpy()
-            found = repeated_windows(now["around"].to_pylist(), before, keys[several], span)
-            # Runs of repeated windows, from the one that starts furthest before the anchor.
-            edges = np.diff(np.pad(found[:, ::-1].astype(np.int8), ((0, 0), (1, 1))), axis=1)
-            row, begin = np.nonzero(edges == 1)
-            end = np.nonzero(edges == -1)[1]
-            ahead = found.shape[1] - 1 - begin
-            spot = now["spot"].to_numpy()[row] + before[row] - ahead
-            yield pa.RecordBatch.from_arrays([pa.array(now["doc"].to_numpy()[row]), pa.array(spot), pa.array(end - begin - 1 + span)], names)
+        return settle(batches, span, most)
 
-    found = texts.mapInArrow(surroundings, "key long, around binary, before long, doc long, spot long, size long")
-    spans = found.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, spot long, size long")
+    sorted_rows = found.repartition("key").sortWithinPartitions("key")
+    settled = materialize(sorted_rows.mapInArrow(compare, "doc long, spot long, size long, window binary"), "repeats")
+    windows = settled.where("window is not null")
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    spans = settled.where("window is null").drop("window").unionByName(windows.join(again, "window").drop("window"))
     return spans.groupBy("doc").agg(F.collect_list(F.struct("spot", "size")).alias("spans"))
 
 

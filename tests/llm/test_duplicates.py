@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 
+from geosnap.llm import substrings
 from geosnap.llm.passages import remove_passages
 from geosnap.llm.simhash import near_duplicates
 from geosnap.llm.substrings import remove_repeats
@@ -66,8 +68,9 @@ def test_repeated_passages_match_a_search_by_words(docs, texts):
     assert Counter((r.doc_id, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in got) == wanted
 
 
-@pytest.mark.parametrize("span", [200, 50])
-def test_repeated_strings_match_a_search_by_bytes(docs, texts, span):
+@pytest.mark.parametrize(("span", "held"), [(200, substrings.SORTED), (50, substrings.SORTED), (50, 300), (50, 1)])
+def test_repeated_strings_match_a_search_by_bytes(docs, texts, monkeypatch, span, held):
+    monkeypatch.setattr(substrings, "SORTED", held)
     data = [(i, (t or "").encode()) for i, t in texts]
     starts = Counter(b[k : k + span] for _, b in data for k in range(len(b) - span + 1))
     wanted = Counter()
@@ -82,6 +85,22 @@ def test_repeated_strings_match_a_search_by_bytes(docs, texts, span):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == wanted
 
 
+def test_a_string_with_ever_other_surroundings_is_not_held_in_memory():
+    read = []
+
+    def batches():
+        for k in range(100):
+            read.append(k)
+            around = [b"%09d" % (10 * k + i) + b"x" * 91 + b"the same line in every text".ljust(100) for i in range(10)]
+            numbers = pa.array(range(10 * k, 10 * k + 10), pa.int64())
+            same = [pa.array([n] * 10, pa.int64()) for n in (7, 100, 0, 200)]
+            yield pa.RecordBatch.from_arrays([same[0], pa.array(around), same[1], numbers, same[2], same[3]], ["key", "around", "before", "doc", "spot", "size"])
+
+    found = substrings.settle(batches(), 200, 10_000)
+    assert next(found).num_rows > 0 and len(read) < 10
+    assert sum(b.num_rows for b in found) > 900
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_passages, remove_repeats])
 def test_an_empty_table_gives_no_rows(no_docs, operator):
     assert operator(no_docs).count() == 0
