@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units give way to placeholders that name their
 type. Windows of the templates are hashed and joined with those of the benchmark. Along
 each alignment of a document with a question, the replaced values are compared: a copy
-with new parameters replaces one value by the same other value throughout.
+with new parameters replaces one value by the same other value. Windows that break this
+don't count, all others do.
 """
 
 from __future__ import annotations
@@ -158,15 +159,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE)
     sizes = asked.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
     found = template_windows(as_bytes(docs), "doc_id", window_filter(asked))
     pairs = found.join(asked, ["hash", "template"]).join(sizes, "item_id")
-    slots = F.arrays_zip(F.col("asked").alias("was"), F.col("slots").alias("now"))
+    slots = F.filter(F.arrays_zip(F.col("asked").alias("was"), F.col("slots").alias("now")), lambda s: s["was"] != s["now"])
     lines = pairs.groupBy("doc_id", "item_id", "windows", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")
+        F.collect_set(F.struct("at", slots.alias("slots"))).alias("held")
     )
-    # One value, one replacement: no original value may occur with two new ones.
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["was"])))
-    whole = lines.where(consistent).groupBy("doc_id", "item_id", "windows").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n"),
-        F.max(F.size(F.filter("slots", lambda s: s["was"] != s["now"]))).alias("changed"),
+    # One value, one replacement: of several new values, the one in most windows counts.
+    # Windows with the others are left out; those without replaced values always count.
+    every = lines.withColumn("every", F.flatten(F.col("held.slots")))
+    ranked = every.withColumn(
+        "ranked",
+        F.transform(
+            F.array_distinct("every"),
+            lambda s: F.struct(s["was"].alias("was"), F.size(F.filter("every", lambda x: x == s)).alias("n"), s["now"].alias("now")),
+        ),
+    )
+    beaten = F.filter("ranked", lambda s: F.exists("ranked", lambda o: (o["was"] == s["was"]) & (o > s)))
+    odd = ranked.withColumn("odd", F.transform(beaten, lambda s: F.struct(s["was"].alias("was"), s["now"].alias("now"))))
+    kept = odd.withColumn("held", F.filter("held", lambda h: ~F.arrays_overlap(h["slots"], F.col("odd"))))
+    whole = kept.groupBy("doc_id", "item_id", "windows").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("held.at")))).alias("n"),
+        F.max(F.size(F.array_distinct(F.flatten(F.col("held.slots"))))).alias("changed"),
     )
     return whole.select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share"), "changed").where(F.col("share") >= share)
 
