@@ -38,7 +38,7 @@ BASE_RULES = (
 FURTHER_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
-    Rule("url_login", r"://[^\s/:@]{1,100}:[^\s/:@]{1,100}@", 0, 0),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/:@]+@", 0, 0),
 )
 RULES = BASE_RULES + FURTHER_RULES
 
