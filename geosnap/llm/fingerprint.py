@@ -23,13 +23,13 @@ PASSAGE = 50
 BUCKET, BUCKETS = 4000, 1000
 
 _PIECES = rf"[^\n.!?]{{1,{PASSAGE}}}[\n.!?]*|[\n.!?]+"
-# Three counters of 20 bits share a long: bit i, i + 20 and i + 40 of each hash.
-_LANES = 1 | 1 << 20 | 1 << 40
+# Two counters of 31 bits share a long: bit i and i + 31 of each hash. No text has more passages.
+_LANES = 1 | 1 << 31
 
 
 def sums(text: Column) -> Column:
     """The fingerprint of a text as longs: its passages, the sum of their hashes modulo
-    2**62, and 60 counters, packed by three, modulo 2**60. An empty text gives zeros."""
+    2**62, and 60 counters, packed by two, modulo 2**62. An empty text gives zeros."""
     hashes = F.transform(F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0)), lambda p: F.xxhash64(p))
     zero = F.lit(0).cast("long")
 
@@ -37,18 +37,18 @@ def sums(text: Column) -> Column:
         return (total + part).bitwiseAND(F.lit(2**bits - 1))
 
     def step(acc: Column, h: Column) -> Column:
-        lanes = [F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_LANES)) for i in range(20)]
+        lanes = [F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_LANES)) for i in range(30)]
         return F.array(
             add(acc[0], F.lit(1), 62),
             add(acc[1], h.bitwiseAND(F.lit(2**62 - 1)), 62),
-            *[add(acc[i + 2], lane, 60) for i, lane in enumerate(lanes)],
+            *[add(acc[i + 2], lane, 62) for i, lane in enumerate(lanes)],
         )
 
-    return F.aggregate(hashes, F.array(*[zero] * 22), step)
+    return F.aggregate(hashes, F.array(*[zero] * 32), step)
 
 
 def as_text(total: Column) -> Column:
-    """A fingerprint as 352 lowercase hexadecimal digits."""
+    """A fingerprint as 512 lowercase hexadecimal digits."""
     return F.lower(F.array_join(F.transform(total, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
@@ -59,10 +59,10 @@ def likeness(a: Column, b: Column) -> Column:
     """
 
     def lane(total: Column, k: int) -> Column:
-        return F.transform(F.slice(total, 3, 20), lambda x: F.shiftrightunsigned(x, 20 * k).bitwiseAND(F.lit(2**20 - 1)))
+        return F.transform(F.slice(total, 3, 30), lambda x: F.shiftrightunsigned(x, 31 * k).bitwiseAND(F.lit(2**31 - 1)))
 
     def flips(total: Column) -> Column:
-        counters = F.concat(*[lane(total, k) for k in range(3)])
+        counters = F.concat(*[lane(total, k) for k in range(2)])
         return F.transform(counters, lambda c: (c * 2 - total[0]).cast("double"))
 
     def dot(x: Column, y: Column) -> Column:
