@@ -93,9 +93,14 @@ def _validation_reason(data: Column, is_taxi: bool) -> Column:
     return reason
 
 
+def with_reason(raw: DataFrame, source_table: str, column: str = "reason") -> DataFrame:
+    """Add why each landing row is unusable, NULL for usable ones."""
+    return raw.withColumn(column, _validation_reason(F.col("data"), source_table == TAXI))
+
+
 def validate_payloads(raw: DataFrame, source_table: str) -> tuple[DataFrame, DataFrame]:
     """Split landing rows into (usable rows, quarantined rows with a reason)."""
-    tagged = raw.withColumn("_reason", _validation_reason(F.col("data"), source_table == TAXI))
+    tagged = with_reason(raw, source_table, "_reason")
     usable = tagged.where(F.col("_reason").isNull()).drop("_reason")
     quarantined = tagged.where(F.col("_reason").isNotNull()).select(
         F.lit(source_table).alias("source_table"),

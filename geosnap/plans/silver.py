@@ -83,6 +83,28 @@ def taxi_availability_metadata(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_poll_fields(raw: DataFrame) -> DataFrame:
+    """Taxi landing rows with the fields of both taxi tables in place of ``data``, parsed once.
+
+    ``points`` holds the poll's positions; see ``poll_positions``.
+    """
+    parsed = raw.withColumn("_f0", first_feature(parse_payload(raw["data"], TAXI_PAYLOAD)))
+    props = F.col("_f0.properties")
+    return parsed.select(
+        *[c for c in raw.columns if c != "data"],
+        local_timestamp(props["timestamp"]).alias("timestamp_sgt"),
+        to_long_rounded(props["taxi_count"]).alias("taxi_count"),
+        props["api_info"]["status"].alias("api_status"),
+        F.transform("_f0.geometry.coordinates", point_from_variant).alias("points"),
+    )
+
+
+def poll_positions(polls: DataFrame) -> DataFrame:
+    """The rows of ``taxi_availability`` from parsed polls."""
+    exploded = explode_elements(polls.select("timestamp_sgt", "points"), "points", "_pos", "taxi_coords")
+    return exploded.select("timestamp_sgt", "taxi_coords")
+
+
 def _current_features(raw: DataFrame, schema: str) -> DataFrame:
     """Features of the newest non-empty dump, one row each."""
     parsed = raw.select(

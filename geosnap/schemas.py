@@ -137,6 +137,15 @@ BOUNDS_VIOLATIONS = _struct(
     [("geography_point", POINT), ("longitude", D), ("latitude", D), ("error_message", S)]
 )
 
+# Landing rows that can't be used, and why.
+QUARANTINE = _struct(
+    [("source_table", S), ("dataset_id", S), ("retrieved_at", TS), ("created_at", TS), ("reason", S)]
+)
+# Processed landing rows: for each file how often it held which row, by a digest.
+PROCESSED_ROWS = _struct([("source_table", S), ("file", S), ("digest", T.BinaryType()), ("copies", L)])
+# The landing rows of each register's current dump.
+CURRENT_DUMPS = _struct([("source", S), *[(f.name, f.dataType) for f in ENVELOPE.fields]])
+
 # The group key of the location counts: places equal in these columns merge.
 LOCATION_GROUP = [
     "location_id",
