@@ -100,42 +100,6 @@ def chord_bound(arc_m: float, radius_m: float = EARTH_RADIUS_M) -> float:
     return chord * chord
 
 
-def cube_cells(p, side_m: float, radius_m: float = EARTH_RADIUS_M) -> list[Column]:
-    """Integer cube coordinates of a point's 3-D position on the sphere.
-
-    Two points whose great-circle distance is at most ``side_m`` have a chord of at most
-    ``side_m``, so their cube coordinates differ by at most one on each axis. That makes
-    the 27 neighbouring cubes an exact candidate set, at the poles and the date line too.
-    """
-    p = _col(p)
-    lat, lon = F.radians(p["lat"]), F.radians(p["lon"])
-    r = F.lit(radius_m)
-    xyz = (
-        r * F.cos(lat) * F.cos(lon),
-        r * F.cos(lat) * F.sin(lon),
-        r * F.sin(lat),
-    )
-    # A hair of slack keeps floating-point error from pushing a pair two cubes apart.
-    side = float(side_m) * (1.0 + 1e-9) + 1e-6
-    return [F.floor(c / F.lit(side)).cast("long") for c in xyz]
-
-
-def full_sphere_side(radius_m: float = EARTH_RADIUS_M) -> float:
-    """A cube side at which every pair of points on the sphere are neighbours."""
-    return 2.0 * radius_m * (1.0 + 1e-6)
-
-
-def ring_radii(first_m: float, growth: float = 4.0, radius_m: float = EARTH_RADIUS_M) -> list[float]:
-    """Search radii that grow geometrically until one spans the whole sphere."""
-    radii, r = [], float(first_m)
-    limit = full_sphere_side(radius_m)
-    while r < limit:
-        radii.append(r)
-        r *= growth
-    radii.append(limit)
-    return radii
-
-
 def neighbour_offsets() -> Column:
     """The 27 offsets (-1..1 on each axis) as an array of structs, for ``inline``."""
     offsets = [
@@ -145,5 +109,3 @@ def neighbour_offsets() -> Column:
         for k in (-1, 0, 1)
     ]
     return F.array(*offsets)
-
-

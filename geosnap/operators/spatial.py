@@ -5,16 +5,15 @@ is listed in its 27 neighbouring cubes, the candidate side in its own cube, and
 haversine filter keeps the true pairs. The join is a hash join on integer keys, so it
 scales with the number of nearby pairs instead of the product of both inputs.
 
-Nearest matches use rings of growing radius: a query group is resolved at the first ring
-that holds any candidate, since every farther candidate is beyond that ring. The last
-ring spans the whole sphere, so the search is exact.
+Nearest matches at any distance are searched through nested cubes that hold candidates, by
+bounds on how near and how far their points can be. That is exact, and one plan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geosnap.functions.geo import (
@@ -22,7 +21,6 @@ from geosnap.functions.geo import (
     chord_bound,
     distance_m,
     neighbour_offsets,
-    ring_radii,
     unit_xyz,
 )
 from geosnap.sources.tables import materialize
@@ -102,49 +100,73 @@ def distance_pairs(
     return pairs.withColumn(distance_col, distance_m(F.col(left_point), F.col(right_point)))
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame | None:
-    out = None
-    for f in frames:
-        out = f if out is None else out.unionByName(f)
-    return out
+# Bits by which the cubes of the nearest search shrink from level to level, and the side of the
+# finest. The coarsest are 512 km wide, so the whole globe has fewer than two thousand.
+LEVEL_BITS = (8, 4, 0)
+FINEST_M = 2000.0
 
 
-def nearest_by_rings(
+def _cube_ids(prefix: str) -> dict[str, Column]:
+    """One number for the cube of each level that holds a 3-D position."""
+    steps = [F.floor(F.col(f"{prefix}{a}") / F.lit(FINEST_M)).cast("long") + F.lit(4096) for a in "xyz"]
+    return {
+        f"_i{level}": F.shiftright(steps[0], bits) * F.lit(2**26) + F.shiftright(steps[1], bits) * F.lit(2**13) + F.shiftright(steps[2], bits)
+        for level, bits in enumerate(LEVEL_BITS)
+    }
+
+
+def _with_xyz(df: DataFrame, point: str, prefix: str) -> DataFrame:
+    return df.withColumns({f"{prefix}{a}": c for a, c in zip("xyz", unit_xyz(F.col(point)))})
+
+
+def _squares(*terms: Column) -> Column:
+    return terms[0] * terms[0] + terms[1] * terms[1] + terms[2] * terms[2]
+
+
+def _closest(found: DataFrame, groups: Sequence[str], near: Column, far: Column) -> DataFrame:
+    """Drop what is certainly farther from a group than something else that it has found."""
+    bounds = found.withColumns({"_near": near, "_far": far})
+    bounds = bounds.withColumn("_least", F.min("_far").over(Window.partitionBy(*groups)))
+    # The slack covers rounding; what passes is measured exactly later.
+    return bounds.where(F.col("_near") <= F.col("_least") * (1 + 1e-9) + 1e-3).drop("_near", "_far", "_least")
+
+
+def nearest_pairs(
     queries: DataFrame,
     candidates: DataFrame,
     q_point: str,
     c_point: str,
-    resolve_keys: Sequence[str],
+    groups: Sequence[str],
     match_cols: Sequence[str] = (),
-    first_radius_m: float = 1000.0,
-    growth: float = 8.0,
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame | None:
-    """Candidate pairs at the first ring where each query group finds any candidate.
-
-    Queries sharing ``resolve_keys`` form a group that is resolved together: at its first
-    non-empty ring, every pair within that ring is returned, so the group's nearest
-    candidate and all ties with it are included. ``reduce`` shrinks each ring's pairs
-    (for example to a minimum per group) before they are stored.
-
-    Each ring's results are materialized, which keeps the plan linear in the number of
-    rings, and the search stops as soon as every group is resolved.
-    Returns None when there is no query with a point.
+    distance_col: str = "_d",
+) -> DataFrame:
+    """Pairs among which are each query group's nearest candidate and all that tie with it.
+
+    Queries equal in ``groups`` belong together; ``match_cols`` must be equal on both sides
+    and be among the groups. Candidates may lie anywhere on the globe. The search goes through
+    nested cubes that hold candidates. In each level a group keeps only cubes that may hold
+    something nearer than a point already known in another, so it meets few points in the
+    end, however many there are. Null points pair with nothing.
     """
-    keys = list(resolve_keys)
-    remaining = queries.where(F.col(q_point).isNotNull())
-    found: list[DataFrame] = []
-    for r in ring_radii(first_radius_m, growth):
-        if remaining.isEmpty():
-            break
-        pairs = pairs_within(remaining, candidates, q_point, c_point, r, match_cols)
-        if reduce is not None:
-            pairs = reduce(pairs)
-        pairs = materialize(pairs, "ring-pairs")
-        found.append(pairs)
-        # Both inputs are stored, so this plan stays short without storing it as well.
-        remaining = remaining.join(pairs.select(*keys).distinct(), keys, "left_anti")
-    return _union_all(found)
+    m = list(match_cols)
+    c = _with_xyz(candidates.where(F.col(c_point).isNotNull()), c_point, "_k").withColumns(_cube_ids("_k"))
+    ids = [f"_i{level}" for level in range(len(LEVEL_BITS))]
+    found = _with_xyz(queries.where(F.col(q_point).isNotNull()), q_point, "_q")
+    for level in range(len(LEVEL_BITS)):
+        keys = m + ids[max(0, level - 1) : level + 1]
+        box = [f(f"_k{a}").alias(f"_{n}{a}") for a in "xyz" for n, f in (("lo", F.min), ("hi", F.max))]
+        boxes = c.groupBy(*keys).agg(*box, F.min(F.struct("_kx", "_ky", "_kz")).alias("_some"))
+        on = m + ids[level - 1 : level] if level else m
+        # Without anything to match, all groups look at all of the few coarsest cubes.
+        found = (found.join(boxes, on) if on else found.crossJoin(boxes)).drop(*ids[: max(0, level)])
+        outside = [F.greatest(F.col(f"_lo{a}") - F.col(f"_q{a}"), F.col(f"_q{a}") - F.col(f"_hi{a}"), F.lit(0.0)) for a in "xyz"]
+        some = [F.col(f"_some._k{a}") - F.col(f"_q{a}") for a in "xyz"]
+        found = _closest(found, groups, _squares(*outside), _squares(*some))
+        found = found.drop("_some", *[f"_{n}{a}" for a in "xyz" for n in ("lo", "hi")])
+    pairs = found.join(c.drop(*ids[:-1]), m + ids[-1:]).drop(ids[-1])
+    apart = _squares(*[F.col(f"_q{a}") - F.col(f"_k{a}") for a in "xyz"])
+    pairs = _closest(pairs, groups, apart, apart).drop(*[f"_{p}{a}" for p in "qk" for a in "xyz"])
+    return pairs.withColumn(distance_col, distance_m(F.col(q_point), F.col(c_point)))
 
 
 def location_counts(
@@ -156,8 +178,6 @@ def location_counts(
     taxi_point: str = "taxi_coords",
     snapshot_col: str = "timestamp_sgt",
     match_cols: Sequence[str] = (),
-    collapse_repeats: bool = True,
-    search_radius_m: float | None = None,
 ) -> DataFrame:
     """Per snapshot and place group: pairs within each radius, nearest distance, total.
 
@@ -167,61 +187,45 @@ def location_counts(
     pairs with a non-NULL taxi point, and ``_point`` is a point of the group. Every
     snapshot with a non-NULL time gets a row for every group.
 
-    The work avoids that product. With ``collapse_repeats`` positions are first reduced
-    to distinct points per snapshot with a weight, which collapses a snapshot served by
-    many polls; use it when few snapshots are read (such as the newest one, which may be
-    a cached snapshot polled thousands of times). Across a whole history that reduction
-    would shuffle every position to save little, so it can be turned off; positions are
-    then scanned once per step and should come from a stored table. Places are reduced
-    to distinct points with a multiplicity. The first pass pairs places and positions
-    within ``search_radius_m`` (at least the largest radius); a wider first pass costs
-    more pairs but resolves more nearest distances without a ring search. Pairs within the largest radius come
+    The work avoids that product. Positions are first reduced to distinct points per
+    snapshot with a weight, so a snapshot served by many polls costs as much as any other,
+    and places to distinct points with a multiplicity. Pairs within the largest radius come
     from the grid join and are aggregated map-side; only groups with no taxi within it
-    go on to the ring search for their nearest distance. ``match_cols`` restrict pairs
-    to places and positions with equal values there (for example a register version).
+    go on to the nearest search. ``match_cols`` restrict pairs to places and positions with
+    equal values there (for example a register version).
     """
     radii = sorted({float(r) for r in radii})
     if not radii or radii[0] <= 0:
         raise ValueError("radii must be positive")
-    rmax = radii[-1]
-    search = max(rmax, float(search_radius_m or rmax))
     m = list(match_cols)
     group_cols = list(group_cols)
     s = snapshot_col
 
-    # Distinct place points with their multiplicity; the group key as exact JSON text.
+    # Distinct place points with their multiplicity. A digest stands for the group's columns,
+    # some of which are long texts.
     pts = materialize(
         places.select(*m, *group_cols, F.col(place_point).alias("_pp"))
-        .withColumn("_gk", F.to_json(F.struct(*[F.col(c) for c in group_cols])))
+        .withColumn("_gk", F.md5(F.to_json(F.struct(*[F.col(c) for c in group_cols]))))
         .groupBy(*m, "_gk", *group_cols, "_pp")
         .agg(F.count(F.lit(1)).alias("_m")),
         "places",
     )
-    groups = pts.groupBy(*m, "_gk", *group_cols).agg(
-        F.sum("_m").alias("_rows"), F.min("_pp").alias("_point")
+    groups = pts.groupBy(*m, "_gk", *group_cols).agg(F.sum("_m").alias("_rows"), F.min("_pp").alias("_point"))
+
+    # A NULL point is kept as one row, so that snapshots whose points are all NULL still count.
+    weighted = materialize(
+        positions.where(F.col(s).isNotNull())
+        .groupBy(*m, s, F.col(f"{taxi_point}.lon").alias("_tlon"), F.col(f"{taxi_point}.lat").alias("_tlat"))
+        .agg(F.count(F.lit(1)).alias("_w"), F.count(taxi_point).alias("_wp")),
+        "positions",
+    )
+    totals = weighted.groupBy(*m, s).agg(F.sum("_wp").alias("_nonnull"))
+    taxis = weighted.where(F.col("_wp") > 0).select(
+        *m, s, F.struct(F.col("_tlon").alias("lon"), F.col("_tlat").alias("lat")).alias("_tp"), "_w"
     )
-
-    live = positions.where(F.col(s).isNotNull())
-    if collapse_repeats:
-        # Distinct positions per snapshot with their weight; a NULL point is kept as one
-        # row so that snapshots whose points are all NULL still count.
-        weighted = materialize(
-            live.groupBy(*m, s, F.col(f"{taxi_point}.lon").alias("_tlon"), F.col(f"{taxi_point}.lat").alias("_tlat"))
-            .agg(F.count(F.lit(1)).alias("_w"), F.count(taxi_point).alias("_wp")),
-            "positions",
-        )
-        totals = weighted.groupBy(*m, s).agg(F.sum("_wp").alias("_nonnull"))
-        taxis = weighted.where(F.col("_wp") > 0).select(
-            *m, s, F.struct(F.col("_tlon").alias("lon"), F.col("_tlat").alias("lat")).alias("_tp"), "_w"
-        )
-    else:
-        totals = materialize(live.groupBy(*m, s).agg(F.count(taxi_point).alias("_nonnull")), "totals")
-        taxis = live.where(F.col(taxi_point).isNotNull()).select(
-            *m, s, F.col(taxi_point).alias("_tp"), F.lit(1).cast("long").alias("_w")
-        )
 
     q = pts.select(*m, "_gk", "_pp", "_m")
-    near = pairs_within(q, taxis, "_pp", "_tp", search, m)
+    near = pairs_within(q, taxis, "_pp", "_tp", radii[-1], m)
     near_counts = near.groupBy(*m, s, "_gk").agg(
         *[
             F.sum(F.when(F.col("_d") <= r, F.col("_w") * F.col("_m")).otherwise(0)).alias(f"_n{i}")
@@ -229,34 +233,18 @@ def location_counts(
         ],
         F.min("_d").alias("_dnear"),
     )
-    near_counts = materialize(near_counts, "near-counts")
-
-    # Groups with no taxi within the largest radius search outward for the nearest one.
-    live_snaps = totals.where(F.col("_nonnull") > 0).select(*m, s)
-    pts_with_point = q.where(F.col("_pp").isNotNull()).select(*m, "_gk", "_pp")
-    base_pts = live_snaps.join(pts_with_point, m) if m else live_snaps.crossJoin(pts_with_point)
-    unresolved = base_pts.join(near_counts.select(*m, s, "_gk"), m + [s, "_gk"], "left_anti")
-
-    def _min_per_group(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*m, s, "_gk").agg(F.min("_d").alias("_dfar"))
-
-    far = nearest_by_rings(
-        unresolved,
-        taxis.select(*m, s, "_tp"),
-        "_pp",
-        "_tp",
-        resolve_keys=m + [s, "_gk"],
-        match_cols=m + [s],
-        first_radius_m=search * 8.0,
-        reduce=_min_per_group,
+    # Each snapshot with each group is the result; what comes later only adds columns.
+    keys = groups.select(*m, "_gk")
+    base = totals.join(keys, m) if m else totals.crossJoin(keys)
+    counted = materialize(base.join(near_counts, m + [s, "_gk"], "left"), "near-counts")
+
+    alone = counted.where(F.col("_dnear").isNull() & (F.col("_nonnull") > 0)).select(*m, s, "_gk")
+    far = nearest_pairs(
+        alone.join(q.drop("_m"), m + ["_gk"]), taxis.drop("_w"), "_pp", "_tp", groups=m + [s, "_gk"], match_cols=m + [s]
     )
+    far = far.groupBy(*m, s, "_gk").agg(F.min("_d").alias("_dfar"))
 
-    base = totals.join(groups, m) if m else totals.crossJoin(groups)
-    out = base.join(near_counts, m + [s, "_gk"], "left")
-    if far is not None:
-        out = out.join(far, m + [s, "_gk"], "left")
-    else:
-        out = out.withColumn("_dfar", F.lit(None).cast("double"))
+    out = counted.join(far, m + [s, "_gk"], "left").join(groups, m + ["_gk"])
     cols = {f"_n{i}": F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("long") for i in range(len(radii))}
     cols["_dmin"] = F.coalesce(F.col("_dnear"), F.col("_dfar"))
     cols["_total"] = (F.col("_rows") * F.col("_nonnull")).cast("long")
@@ -265,7 +253,5 @@ def location_counts(
 
 def top1(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each partition under ``order``; Catalyst plans it as a group limit."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*partition_cols).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geosnap.functions.text import HAWKER_BANDS, MRT_BANDS, TAXI_BANDS, categorize_distance, percentage
 from geosnap.operators.snapshots import at_latest
-from geosnap.operators.spatial import location_counts, nearest_by_rings, top1
+from geosnap.operators.spatial import location_counts, nearest_pairs, top1
 from geosnap.plans import silver
 from geosnap.schemas import LOCATION_GROUP
 from geosnap.sources.tables import materialize
@@ -18,14 +18,6 @@ RADII = (100.0, 500.0, 1000.0)
 RADIUS_COLUMNS = ("taxis_within_100m", "taxis_within_500m", "taxis_within_1km")
 SHARE_COLUMNS = ("pct_taxis_within_100m", "pct_taxis_within_500m", "pct_taxis_within_1km")
 
-# First pass of the location counts when one snapshot is read: pairs within 4 km give
-# every radius count and, for nearly every place, the nearest taxi in one join.
-SINGLE_SNAPSHOT_SEARCH_M = 4000.0
-
-# First ring and growth of the nearest-place search between registers.
-PLACE_RING_M = 4000.0
-PLACE_RING_GROWTH = 16.0
-
 LOCATION_COUNT_COLUMNS = [
     "timestamp_sgt",
     "location_id",
@@ -52,23 +44,13 @@ def counts_by_location(
     locations: DataFrame,
     positions: DataFrame,
     match_cols: Sequence[str] = (),
-    collapse_repeats: bool = True,
-    search_radius_m: float | None = None,
 ) -> DataFrame:
     """Per snapshot in ``positions`` and place group: radius counts, shares and band.
 
     Every position row of a snapshot counts, so a snapshot polled k times counts each
     taxi k times; percentages are unaffected by that.
     """
-    raw = location_counts(
-        locations,
-        positions,
-        LOCATION_GROUP,
-        RADII,
-        match_cols=match_cols,
-        collapse_repeats=collapse_repeats,
-        search_radius_m=search_radius_m,
-    )
+    raw = location_counts(locations, positions, LOCATION_GROUP, RADII, match_cols=match_cols)
     dmin = F.col("_dmin")
     out = raw.select(
         F.col("timestamp_sgt"),
@@ -91,8 +73,7 @@ def taxi_counts_by_location(locations: DataFrame, positions: DataFrame) -> DataF
     The newest snapshot is the greatest non-NULL position time; with no positions the
     result is empty. Rows are not sorted; see ``sort_location_counts``.
     """
-    latest = at_latest(positions, "timestamp_sgt")
-    return counts_by_location(locations, latest, search_radius_m=SINGLE_SNAPSHOT_SEARCH_M)
+    return counts_by_location(locations, at_latest(positions, "timestamp_sgt"))
 
 
 def sort_location_counts(df: DataFrame) -> DataFrame:
@@ -110,12 +91,12 @@ NEAREST_KINDS = ("mrt_station_exit", "hawker_centre")
 
 
 def _nearest_places(attractions: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each non-NULL attraction id and candidate type, the nearest candidate row.
+    """For each non-NULL attraction id, the nearest candidate row of each type, as ``_near_{type}``.
 
     Pairs are ordered by distance, then candidate id (NULL last), then the remaining
     candidate columns. An id with no pair of known distance for a type (its points or
     all that type's points are NULL) gets the type's first candidate in that order, with
-    a NULL distance. Both types are searched in one ring loop, matched on the type.
+    a NULL distance.
     """
     cols = NEAREST_COLUMNS
     q = (
@@ -124,30 +105,16 @@ def _nearest_places(attractions: DataFrame, candidates: DataFrame) -> DataFrame:
         .distinct()
     )
     q = q.withColumn("_kind", F.explode(F.array(*[F.lit(k) for k in NEAREST_KINDS])))
-    c = candidates.select(
-        F.col("location_type").alias("_kind"),
-        *[F.col(x).alias(f"_c_{x}") for x in cols],
-        F.col("location_coords").alias("_cp"),
+    c = candidates.select(F.col("location_type").alias("_kind"), *cols, F.col("location_coords").alias("_cp"))
+    order = [F.col(x).asc_nulls_last() for x in (*cols, "_cp.lon", "_cp.lat")]
+    pairs = nearest_pairs(q, c, "_qp", "_cp", groups=["_aid", "_kind"], match_cols=["_kind"])
+    first = top1(c, ["_kind"], order).withColumn("_d", F.lit(None).cast("double"))
+    pairs = pairs.drop("_qp").unionByName(q.select("_aid", "_kind").distinct().join(first, "_kind"))
+    best = top1(pairs, ["_aid", "_kind"], [F.col("_d").asc_nulls_last(), *order])
+    row = F.struct(*cols, "_d")
+    return best.groupBy("_aid").agg(
+        *[F.first(F.when(F.col("_kind") == k, row), ignorenulls=True).alias(f"_near_{k}") for k in NEAREST_KINDS]
     )
-    order = [F.col(f"_c_{x}").asc_nulls_last() for x in cols] + [
-        F.col("_cp.lon").asc_nulls_last(),
-        F.col("_cp.lat").asc_nulls_last(),
-    ]
-    # Registers hold one place per square kilometre or so, so a first ring of 4 km
-    # resolves most attractions at once and the rest within one or two more rings.
-    pairs = nearest_by_rings(
-        q, c, "_qp", "_cp", resolve_keys=["_aid", "_kind"], match_cols=["_kind"],
-        first_radius_m=PLACE_RING_M, growth=PLACE_RING_GROWTH,
-    )
-    picked = ["_aid", "_kind", *[f"_c_{x}" for x in cols], "_d"]
-    best = None
-    if pairs is not None:
-        best = top1(pairs, ["_aid", "_kind"], [F.col("_d").asc_nulls_last(), *order]).select(*picked)
-    first = top1(c, ["_kind"], order).select("_kind", *[f"_c_{x}" for x in cols])
-    wanted = q.select("_aid", "_kind").distinct()
-    rest = wanted if best is None else wanted.join(best.select("_aid", "_kind"), ["_aid", "_kind"], "left_anti")
-    fallback = rest.join(first, "_kind").withColumn("_d", F.lit(None).cast("double")).select(*picked)
-    return fallback if best is None else best.unionByName(fallback)
 
 
 def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
@@ -155,30 +122,24 @@ def tourist_attractions_proximity(locations: DataFrame) -> DataFrame:
     locations = materialize(locations, "locations")
     ttype = F.col("location_type")
     attractions = locations.where(ttype == "tourist_attraction")
-    candidates = locations.where(ttype.isin(*NEAREST_KINDS))
-    nearest = materialize(_nearest_places(attractions, candidates), "nearest-places")
-    mrt = nearest.where(F.col("_kind") == "mrt_station_exit").select(
-        F.col("_aid").alias("_mid"),
-        F.col("_c_location_id").alias("nearest_mrt_location_id"),
-        F.col("_c_location_name").alias("nearest_mrt_name"),
-        F.col("_c_location_description").alias("nearest_mrt_description"),
-        F.col("_d").alias("distance_to_nearest_mrt_m"),
-    )
-    hc = nearest.where(F.col("_kind") == "hawker_centre").select(
-        F.col("_aid").alias("_hid"),
-        F.col("_c_location_id").alias("nearest_hawker_location_id"),
-        F.col("_c_location_name").alias("nearest_hawker_name"),
-        F.col("_c_location_description").alias("nearest_hawker_description"),
-        F.col("_c_address").alias("nearest_hawker_address"),
-        F.col("_d").alias("distance_to_nearest_hawker_m"),
-    )
-    a = attractions
-    out = a.join(mrt, a["location_id"] == mrt["_mid"], "left").join(
-        hc, a["location_id"] == hc["_hid"], "left"
+    nearest = _nearest_places(attractions, locations.where(ttype.isin(*NEAREST_KINDS)))
+    out = attractions.join(nearest, attractions["location_id"] == nearest["_aid"], "left")
+    mrt, hc = [F.col(f"_near_{k}") for k in NEAREST_KINDS]
+    out = out.select(
+        *locations.columns,
+        mrt["location_id"].alias("nearest_mrt_location_id"),
+        mrt["location_name"].alias("nearest_mrt_name"),
+        mrt["location_description"].alias("nearest_mrt_description"),
+        mrt["_d"].alias("distance_to_nearest_mrt_m"),
+        hc["location_id"].alias("nearest_hawker_location_id"),
+        hc["location_name"].alias("nearest_hawker_name"),
+        hc["location_description"].alias("nearest_hawker_description"),
+        hc["address"].alias("nearest_hawker_address"),
+        hc["_d"].alias("distance_to_nearest_hawker_m"),
     )
     dm, dh = F.col("distance_to_nearest_mrt_m"), F.col("distance_to_nearest_hawker_m")
     return out.select(
-        *[a[c] for c in locations.columns],
+        *locations.columns,
         "nearest_mrt_location_id",
         "nearest_mrt_name",
         "nearest_mrt_description",

@@ -1,4 +1,4 @@
-"""Grid joins and ring searches agree with brute force, including poles and the date line."""
+"""Grid joins and nearest searches agree with brute force, including poles and the date line."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geosnap.functions.geo import make_point
-from geosnap.operators.spatial import distance_pairs, location_counts, nearest_by_rings, pairs_within
+from geosnap.operators.spatial import distance_pairs, location_counts, nearest_pairs, pairs_within
 
 
 def _points(spark, n, seed, name, extra=None, spread="world"):
@@ -49,10 +49,10 @@ def test_pairs_across_the_date_line(spark):
     assert len(rows) == 1 and rows[0]._d == pytest.approx(111.195, abs=1e-3)
 
 
-def test_ring_search_finds_the_nearest(spark):
+def test_nearest_search_matches_brute_force(spark):
     q = _points(spark, 120, 3, "q")
     c = _points(spark, 60, 4, "c")
-    pairs = nearest_by_rings(q, c, "q_pt", "c_pt", resolve_keys=["q_id"], first_radius_m=1000.0)
+    pairs = nearest_pairs(q, c, "q_pt", "c_pt", groups=["q_id"])
     got = {r.q_id: r.d for r in pairs.groupBy("q_id").agg(F.min("_d").alias("d")).collect()}
     brute = distance_pairs(q, c, "q_pt", "c_pt", "_d").where(F.col("_d").isNotNull())
     want = {r.q_id: r.d for r in brute.groupBy("q_id").agg(F.min("_d").alias("d")).collect()}
