@@ -47,4 +47,7 @@ def point_from_coordinates(coords) -> Column:
 
 def point_from_variant(position) -> Column:
     """A point from a ``[lon, lat, ...]`` variant; NULL when it is anything else."""
-    return make_point(*[F.try_variant_get(_col(position), f"$[{i}]", "double") for i in range(2)])
+    read = [F.try_variant_get(_col(position), f"$[{i}]", "double").alias(name) for i, name in enumerate(("lon", "lat"))]
+    # A lambda over one element names the ordinates, so that each is read once.
+    whole = F.transform(F.array(F.struct(*read)), lambda p: F.when(p["lon"].isNotNull() & p["lat"].isNotNull(), p))
+    return F.get(whole, 0)

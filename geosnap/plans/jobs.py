@@ -39,6 +39,9 @@ class Landing:
     def positions(self) -> DataFrame:
         return silver.taxi_availability(self.raw(TAXI))
 
+    def newest_positions(self) -> DataFrame:
+        return silver.newest_positions(self.raw(TAXI))
+
     def polls(self) -> DataFrame:
         return monitoring.polls_per_snapshot(self.raw(TAXI))
 
@@ -105,7 +108,7 @@ def taxi_counts_build(spark: SparkSession, landing_dir: str) -> DataFrame:
 def taxi_counts_by_location_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the flagship gold table and return its rows in report order."""
     land = Landing(spark, landing_dir)
-    df = gold.taxi_counts_by_location(land.locations(), land.positions())
+    df = gold.counts_by_location(land.locations(), land.newest_positions())
     stored = _store(spark, landing_dir, df, "gold", "taxi_counts_by_location")
     return gold.sort_location_counts(stored)
 
@@ -120,7 +123,7 @@ def hawker_taxi_ranking_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Food centres by taxis within 500 m in the newest snapshot."""
     land = Landing(spark, landing_dir)
     locations = land.locations()
-    counts = gold.taxi_counts_by_location(locations, land.positions())
+    counts = gold.counts_by_location(locations, land.newest_positions())
     return gold.hawker_taxi_ranking(locations, counts)
 
 
@@ -231,7 +234,7 @@ def taxi_count_quantiles_by_hour_job(spark: SparkSession, landing_dir: str) -> D
 
 def latest_snapshot_positions_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Positions of the newest snapshot, repeated polls included."""
-    return at_latest(Landing(spark, landing_dir).positions(), "timestamp_sgt")
+    return Landing(spark, landing_dir).newest_positions()
 
 
 def trailing_24h_positions_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -315,7 +318,7 @@ def radius_counts_by_radius_job(spark: SparkSession, landing_dir: str) -> DataFr
 
 def _latest_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = Landing(spark, landing_dir)
-    return gold.taxi_counts_by_location(land.locations(), land.positions())
+    return gold.counts_by_location(land.locations(), land.newest_positions())
 
 
 def distance_band_counts_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -440,7 +443,7 @@ def accepted_values_check_job(spark: SparkSession, landing_dir: str) -> DataFram
     locations = land.locations()
     tables = {
         "all_locations": locations,
-        "taxi_counts_by_location": gold.taxi_counts_by_location(locations, land.positions()),
+        "taxi_counts_by_location": gold.counts_by_location(locations, land.newest_positions()),
         "tourist_attractions_proximity": gold.tourist_attractions_proximity(locations),
     }
     return checks.accepted_values_report(tables)

@@ -2,7 +2,8 @@
 
 Where a report only needs counts per poll, the positions are counted inside each parsed
 payload with higher-order array functions, so the thousands of points of a poll are never
-exploded into rows.
+exploded into rows. Such reports drop polls without time or positions after they aggregate:
+a filter before would make the optimizer copy the JSON parse into it.
 """
 
 from __future__ import annotations
@@ -57,6 +58,11 @@ def taxi_snapshot_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def _with_time(time: str) -> Column:
+    """Whether a group of polls has a time; unlike a plain test, this is evaluated after grouping."""
+    return F.count(time).alias("_timed")
+
+
 def position_tallies(coords: Column, box: BoundingBox = BOUNDS) -> dict[str, Column]:
     """Counts over one poll's coordinate array without exploding it."""
     n = F.coalesce(F.size(coords), F.lit(0))
@@ -68,8 +74,11 @@ def position_tallies(coords: Column, box: BoundingBox = BOUNDS) -> dict[str, Col
 
 def polls_per_snapshot(raw: DataFrame) -> DataFrame:
     """``(timestamp_sgt, polls)``: how many polls with positions each snapshot has."""
-    polls = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull() & (F.size("_coords") > 0))
-    return polls.groupBy(F.col("snapshot_time").alias("timestamp_sgt")).agg(F.count(F.lit(1)).alias("polls"))
+    polls = taxi_snapshot_fields(raw).select("snapshot_time", F.size("_coords").alias("_n"))
+    out = polls.groupBy(F.col("snapshot_time").alias("timestamp_sgt")).agg(
+        F.count_if(F.col("_n") > 0).alias("polls"), _with_time("snapshot_time")
+    )
+    return out.where("polls > 0 and _timed > 0").drop("_timed")
 
 
 def _validation_reason(data: Column, is_taxi: bool) -> Column:
@@ -163,12 +172,7 @@ def snapshot_gaps(raw: DataFrame, max_gap_minutes: float) -> DataFrame:
     """
     if max_gap_minutes <= 0:
         raise ValueError("max_gap_minutes must be positive")
-    f = taxi_snapshot_fields(raw)
-    times = (
-        f.where(F.col("snapshot_time").isNotNull() & (F.coalesce(F.size("_coords"), F.lit(0)) > 0))
-        .select("snapshot_time")
-        .distinct()
-    )
+    times = polls_per_snapshot(raw).select(F.col("timestamp_sgt").alias("snapshot_time"))
     pairs = with_previous(times, "snapshot_time", []).where(F.col("prev_snapshot_time").isNotNull())
     minutes = minutes_between(F.col("prev_snapshot_time"), F.col("snapshot_time"))
     return pairs.select(
@@ -204,38 +208,40 @@ def stray_positions_daily(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFram
     """Per snapshot day: positions, those without a point, and those outside the box."""
     f = taxi_snapshot_fields(raw)
     t = f.select(F.to_date("snapshot_time").alias("snapshot_date"), *[v.alias(k) for k, v in position_tallies(F.col("_coords"), box).items()])
-    t = t.where(F.col("_n") > 0)
     out = t.groupBy("snapshot_date").agg(
         F.sum("_n").alias("positions"), F.sum("_nulls").alias("null_points"), F.sum("_outside").alias("outside_box")
-    )
+    ).where(F.col("positions") > 0)
     return out.withColumn("share_outside", F.col("outside_box").cast("double") / F.col("positions"))
 
 
+def _tallied_polls(raw: DataFrame, box: BoundingBox) -> DataFrame:
+    """Each poll's snapshot time and the tallies of its positions."""
+    tallies = position_tallies(F.col("_coords"), box)
+    return taxi_snapshot_fields(raw).select("snapshot_time", *[v.alias(k) for k, v in tallies.items()])
+
+
 def observed_taxi_counts(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFrame:
     """Positions per snapshot as stored, not as the feed reports them."""
-    f = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull())
-    t = f.select("snapshot_time", *[v.alias(k) for k, v in position_tallies(F.col("_coords"), box).items()])
-    t = t.where(F.col("_n") > 0)
-    return t.groupBy("snapshot_time").agg(
+    t = _tallied_polls(raw, box)
+    out = t.groupBy("snapshot_time").agg(
         F.sum("_n").alias("positions"),
         (F.sum("_n") - F.sum("_nulls")).alias("non_null_positions"),
         (F.sum("_n") - F.sum("_nulls") - F.sum("_outside")).alias("inside_box"),
+        _with_time("snapshot_time"),
     )
+    return out.where("positions > 0 and _timed > 0").drop("_timed")
 
 
 def newest_snapshot_summary(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFrame:
     """Health of the newest snapshot that has positions: polls, rows, NULLs, strays."""
-    f = taxi_snapshot_fields(raw)
-    t = f.select("snapshot_time", *[v.alias(k) for k, v in position_tallies(F.col("_coords"), box).items()])
-    t = t.where((F.col("_n") > 0) & F.col("snapshot_time").isNotNull())
-    newest = t.agg(F.max("snapshot_time")).scalar()
-    at = t.where(F.col("snapshot_time") == newest)
-    return at.groupBy("snapshot_time").agg(
-        F.count(F.lit(1)).alias("polls"),
+    by_time = _tallied_polls(raw, box).groupBy("snapshot_time").agg(
+        F.count_if(F.col("_n") > 0).alias("polls"),
         F.sum("_n").alias("position_rows"),
         F.sum("_nulls").alias("null_points"),
         F.sum("_outside").alias("outside_box"),
+        _with_time("snapshot_time"),
     )
+    return by_time.where("polls > 0 and _timed > 0").drop("_timed").orderBy(F.desc("snapshot_time")).limit(1)
 
 
 def late_polls(raw: DataFrame, min_delay_minutes: float) -> DataFrame:
@@ -363,11 +369,11 @@ def taxi_supply_changes(raw: DataFrame, box: BoundingBox = BOUNDS) -> DataFrame:
 
     A snapshot that was polled several times counts as the mean of its polls.
     """
-    polls = taxi_snapshot_fields(raw).where(F.col("snapshot_time").isNotNull())
-    tallies = polls.select("snapshot_time", *[v.alias(k) for k, v in position_tallies(F.col("_coords"), box).items()])
-    observed = tallies.where(F.col("_n") > 0).groupBy("snapshot_time").agg(
-        F.avg(F.col("_n") - F.col("_nulls") - F.col("_outside")).alias("inside_box")
+    inside = F.when(F.col("_n") > 0, F.col("_n") - F.col("_nulls") - F.col("_outside"))
+    observed = _tallied_polls(raw, box).groupBy("snapshot_time").agg(
+        F.avg(inside).alias("inside_box"), _with_time("snapshot_time")
     )
+    observed = observed.where("inside_box is not null and _timed > 0").drop("_timed")
     out = with_previous(observed, "snapshot_time", ["inside_box"])
     change = F.col("inside_box") - F.col("prev_inside_box")
     return out.select(

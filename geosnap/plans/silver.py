@@ -18,7 +18,7 @@ from geosnap.functions.payload import (
 )
 from geosnap.functions.text import html_attribute, surrogate_key
 from geosnap.operators.snapshots import latest_dump
-from geosnap.schemas import HAWKER_PAYLOAD, HTML_PAYLOAD, TAXI_PAYLOAD
+from geosnap.schemas import HAWKER_PAYLOAD, HTML_PAYLOAD, TAXI_PAYLOAD, TAXI_TIME, TAXI_TIME_AND_SIZE
 
 # The HTML table keys read from rail-exit descriptions, mapped to output columns.
 MRT_ATTRIBUTES = {"station_name": "STATION_NA", "exit_code": "EXIT_CODE"}
@@ -105,6 +105,20 @@ def poll_positions(polls: DataFrame) -> DataFrame:
     return exploded.select("timestamp_sgt", "taxi_coords")
 
 
+def newest_positions(raw: DataFrame) -> DataFrame:
+    """The rows of ``taxi_availability`` at the newest snapshot that has positions.
+
+    The newest time is found from one row per poll, and only polls of that time are exploded.
+    """
+    def time(feature: Column) -> Column:
+        return local_timestamp(feature["properties"]["timestamp"])
+
+    sized = raw.select(first_feature(parse_payload(raw["data"], TAXI_TIME_AND_SIZE)).alias("_f0"))
+    held = F.size("_f0.geometry.coordinates") > 0
+    newest = sized.agg(F.max(F.when(held, time(F.col("_f0"))))).scalar()
+    return taxi_availability(raw.where(time(first_feature(parse_payload(raw["data"], TAXI_TIME))) == newest))
+
+
 def _current_features(raw: DataFrame, schema: str) -> DataFrame:
     """Features of the newest non-empty dump, one row each."""
     parsed = raw.select(
@@ -318,34 +332,11 @@ def _html_cte(name: str, table: str, out: str, attributes: dict[str, str]) -> st
 MRT_CTE = _html_cte("mrt", "raw_mrt_station_exits", "mrt_station_exits", MRT_ATTRIBUTES)
 ATTRACTIONS_CTE = _html_cte("ta", "raw_tourist_attractions", "tourist_attractions", ATTRACTION_ATTRIBUTES)
 
-LOCATIONS_CTE = (
-    HAWKER_CTE
-    + ","
-    + MRT_CTE
-    + ","
-    + ATTRACTIONS_CTE
-    + """,
-all_locations AS (
-    SELECT 'HC_' || md5(name) AS location_id, name AS location_name, 'hawker_centre' AS location_type,
-           address, street_name, postcode, photo_url, coords AS location_coords,
-           'Singapore hawker centre with ' || CAST(coalesce(num_cooked_food_stalls, 0) AS VARCHAR) || ' food stalls'
-               AS location_description
-    FROM hawker_centres
-    UNION ALL
-    SELECT 'MRT_' || md5('MRT station exit: ' || exit_code || ' at ' || station_name), station_name,
-           'mrt_station_exit', NULL, NULL, NULL, NULL, coords,
-           'MRT station exit: ' || exit_code || ' at ' || station_name
-    FROM mrt_station_exits
-    UNION ALL
-    SELECT 'TA_' || md5(replace(replace(page_title, ' ', '_'), '''', '')), page_title, 'tourist_attraction',
-           address, NULL, NULL, image_path, coords, coalesce(overview, 'Tourist attraction in Singapore')
-    FROM tourist_attractions WHERE page_title IS NOT NULL
-)"""
-)
+# SQL that needs the conformed places reads them as a table, ``all_locations``.
+LOCATIONS_CTE = HAWKER_CTE + "," + MRT_CTE + "," + ATTRACTIONS_CTE
 
 TAXI_POSITIONS_SQL = "WITH" + POSITIONS_CTE + "\nSELECT timestamp_sgt, taxi_coords FROM positions"
 TAXI_METADATA_SQL = "WITH" + METADATA_CTE + "\nSELECT timestamp_sgt, taxi_count, api_status FROM metadata"
 HAWKER_CENTRES_SQL = "WITH" + HAWKER_CTE + "\nSELECT * FROM hawker_centres"
 MRT_STATION_EXITS_SQL = "WITH" + MRT_CTE + "\nSELECT * FROM mrt_station_exits"
 TOURIST_ATTRACTIONS_SQL = "WITH" + ATTRACTIONS_CTE + "\nSELECT * FROM tourist_attractions"
-ALL_LOCATIONS_SQL = "WITH" + LOCATIONS_CTE + "\nSELECT * FROM all_locations"

@@ -28,6 +28,12 @@ TAXI_PAYLOAD = (
     "api_info: struct<status: string>>>>"
 )
 
+# What tells a poll's snapshot time and how many positions it has, without reading the positions.
+TAXI_TIME = "features array<struct<properties: struct<timestamp: string>>>"
+TAXI_TIME_AND_SIZE = (
+    "features array<struct<geometry: struct<coordinates: array<string>>, properties: struct<timestamp: string>>>"
+)
+
 HAWKER_PAYLOAD = (
     "features array<struct<"
     "geometry: struct<coordinates: array<double>>, "

@@ -48,9 +48,11 @@ def workdir():
     return tempfile.mkdtemp(prefix="geosnap-case-")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the landing tables of ``folder`` as views."""
+def duck(folder: str, locations=None) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the landing tables of ``folder``, and the places if given, as views."""
     con = duckdb.connect()
+    if locations is not None:
+        con.register("all_locations", locations.toArrow())
     for t in LANDING:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con

@@ -20,7 +20,8 @@ def _folders():
 @pytest.fixture(params=_folders())
 def landing(request, spark):
     folder = scale_dir(request.param)
-    return Landing(spark, folder), duck(folder)
+    land = Landing(spark, folder)
+    return land, duck(folder, land.locations())
 
 
 def test_positions(landing):
@@ -48,11 +49,6 @@ def test_tourist_attractions(landing):
     assert_same_rows(rows_of(land.attractions()), sql_rows(con, silver.TOURIST_ATTRACTIONS_SQL))
 
 
-def test_all_locations(landing):
-    land, con = landing
-    assert_same_rows(rows_of(land.locations()), sql_rows(con, silver.ALL_LOCATIONS_SQL))
-
-
 def test_taxi_counts(landing):
     land, con = landing
     assert_same_rows(rows_of(gold.taxi_counts(land.metadata())), sql_rows(con, gold.TAXI_COUNTS_SQL))

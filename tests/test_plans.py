@@ -5,12 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 
 from geosnap.functions.geo import make_point
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import pairs_within
-from geosnap.plans import gold, silver
+from geosnap.plans import gold, monitoring, silver
 from geosnap.plans.jobs import Landing
+from geosnap.sources.landing import TAXI, read_landing
 from tests.conftest import scale_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -53,3 +55,12 @@ def test_positions_parse_the_payload_once(spark):
     land = Landing(spark, scale_dir("sf0.001"))
     plan = _plan(silver.taxi_availability(land.raw("raw_taxi_availability")))
     assert plan.count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    "report", [monitoring.observed_taxi_counts, monitoring.newest_snapshot_summary, monitoring.polls_per_snapshot,
+               monitoring.stray_positions_daily]
+)
+def test_reports_parse_the_payload_once(spark, report):
+    plan = report(read_landing(spark, scale_dir("sf0.001"), TAXI))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1

@@ -117,6 +117,24 @@ def _locations(spark, centres, exits=(), attractions=()):
     return silver.all_locations(h, e, a)
 
 
+def test_places_of_all_kinds_in_one_table(spark):
+    centre = {"OBJECTID": 7, "NAME": "Hill Food Centre", "ADDRESS_MYENV": "1 Hill Street", "ADDRESSSTREETNAME": "Hill Street",
+              "ADDRESSPOSTALCODE": "012345", "NUMBER_OF_COOKED_FOOD_STALLS": "12", "PHOTOURL": "https://example.test/h.jpg",
+              "coords": [103.85, 1.30]}
+    out = _locations(spark, [centre, {"NAME": "Plain"}], [(exit_cells("HILL STATION", "Exit 2"), [103.86, 1.31, 0.0])],
+                     [(attraction_cells("Ann's Park", overview=""), [103.87, 1.32, 0.0])])
+    # The digests are those of the texts Hill Food Centre, Plain, MRT station exit: Exit 2 at HILL STATION, Anns_Park.
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("HC_3d069575042d7ef0a4bfa9e90f412e42", "Hill Food Centre", "hawker_centre", "1 Hill Street", "Hill Street", "012345", "https://example.test/h.jpg",
+         (103.85, 1.30), "Singapore hawker centre with 12 food stalls"),
+        ("HC_4cd8413207629a963225f4314b53adcd", "Plain", "hawker_centre", None, None, None, None, None, "Singapore hawker centre with 0 food stalls"),
+        ("MRT_2ad182d2f495bacc4946639de01badb2", "HILL STATION", "mrt_station_exit", None, None, None, None, (103.86, 1.31),
+         "MRT station exit: Exit 2 at HILL STATION"),
+        ("TA_a4bb83f521acc05ebc01c1f9e7db7b76", "Ann's Park", "tourist_attraction", "1 Test Road", None, None, "https://example.test/i.jpg",
+         (103.87, 1.32), "Tourist attraction in Singapore"),
+    ]
+
+
 def test_flagship_rules(spark):
     centres = [_centre("Near", 103.85, 1.30), _centre("Near", 103.85, 1.30), _centre("Far", 103.90, 1.30),
                {"OBJECTID": 9, "NAME": "Pointless", "NUMBER_OF_COOKED_FOOD_STALLS": 1, "coords": None}]

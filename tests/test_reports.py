@@ -63,7 +63,7 @@ FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(scale_dir(f))]
 def test_report_matches_duckdb(spark, folder, name):
     job, sql = CASES[name]
     path = scale_dir(folder)
-    assert_same_rows(rows_of(job(spark, path)), sql_rows(duck(path), sql))
+    assert_same_rows(rows_of(job(spark, path)), sql_rows(duck(path, jobs.Landing(spark, path).locations()), sql))
 
 
 def test_supply_changes_follow_observed_counts(spark):
