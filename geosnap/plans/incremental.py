@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from geosnap.operators.quality import run_checks
 from geosnap.operators.snapshots import dump_order_key
@@ -23,7 +22,7 @@ from geosnap.plans.refresh import LAYER, SCHEMAS, RefreshResult, place_plans
 from geosnap.schemas import CURRENT_DUMPS, ENVELOPE, PROCESSED_ROWS, QUARANTINE, TAXI_AVAILABILITY
 from geosnap.sources.landing import LANDING_TABLES, PLACE_TABLES, TAXI, read_landing
 from geosnap.sources.tables import ensure_checkpoint_dir, materialize
-from geosnap.sources.versions import DAY, Store
+from geosnap.sources.versions import DAY, Draft, Store
 from geosnap.streaming.jobs import advance_places
 
 def _row_digest() -> F.Column:
@@ -70,25 +69,7 @@ def _dump_summary(dumps: DataFrame) -> set[tuple]:
     return {tuple(r) for r in dumps.groupBy("source").agg(F.max(dump_order_key("retrieved_at")), F.count("*")).collect()}
 
 
-class _Run:
-    """What one run has written so far; nothing of it is visible before ``publish``."""
-
-    def __init__(self, store: Store):
-        self.store = store
-        self.pieces = store.pieces()
-        self.changed: dict[str, list[str]] = {}
-
-    def read(self, name: str, schema: StructType, days: bool = False) -> DataFrame:
-        return self.store.read(name, schema, self.pieces.get(name, []), days)
-
-    def replace(self, name: str, df: DataFrame) -> None:
-        self.pieces[name] = self.changed[name] = self.store.write(df, name)
-
-    def append(self, name: str, df: DataFrame, by_day: str | None = None) -> None:
-        self.pieces[name] = self.changed[name] = self.pieces.get(name, []) + self.store.write(df, name, by_day)
-
-
-def _process_taxis(run: _Run, arrived: DataFrame) -> tuple[DataFrame, bool]:
+def _process_taxis(run: Draft, arrived: DataFrame) -> tuple[DataFrame, bool]:
     """Append new polls to the taxi tables; returns them, and whether the newest snapshot changed."""
     polls = materialize(silver.with_poll_fields(with_reason(arrived, TAXI)), "polls")
     usable = polls.where("reason is null")
@@ -101,14 +82,14 @@ def _process_taxis(run: _Run, arrived: DataFrame) -> tuple[DataFrame, bool]:
     return polls, newest is not None and (before is None or newest >= before)
 
 
-def _newest_time(run: _Run):
+def _newest_time(run: Draft):
     """The newest snapshot time among stored positions, from the files of the newest day."""
     positions = run.read("taxi_availability", TAXI_AVAILABILITY, days=True)
     day = positions.select(DAY).distinct().agg(F.max(DAY)).first()[0]
     return None if day is None else positions.where(F.col(DAY) == day).agg(F.max("timestamp_sgt")).first()[0]
 
 
-def _process_places(run: _Run, arrived: DataFrame) -> bool:
+def _process_places(run: Draft, arrived: DataFrame) -> bool:
     """Rewrite the place tables if a register has a new current dump; returns whether it has."""
     before = run.read("current_dumps", CURRENT_DUMPS)
     dumps = materialize(advance_places(before, arrived.select(*CURRENT_DUMPS.fieldNames())), "current-dumps")
@@ -125,7 +106,7 @@ def _process_places(run: _Run, arrived: DataFrame) -> bool:
     return True
 
 
-def _update_location_counts(run: _Run) -> None:
+def _update_location_counts(run: Draft) -> None:
     """Count taxis around all places anew, reading only the newest day of the positions."""
     newest = _newest_time(run)
     positions = run.read("taxi_availability", TAXI_AVAILABILITY, days=True)
@@ -143,7 +124,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, target: str) -> R
     repeated. Returns the rows each table holds, and the graded checks.
     """
     ensure_checkpoint_dir(spark)
-    run = _Run(Store(spark, target))
+    run = Draft(Store(spark, target))
     ledger = run.read("processed_rows", PROCESSED_ROWS)
     arrived, added, kept, moved = {}, [], [], False
     for source in LANDING_TABLES:
@@ -169,11 +150,32 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, target: str) -> R
         if added:
             record = reduce(DataFrame.unionByName, added + (kept if moved else [])).select(*PROCESSED_ROWS.fieldNames())
             (run.replace if moved else run.append)("processed_rows", record)
-        run.store.publish(run.changed)
+        run.publish()
     return _result(run)
 
 
-def _result(run: _Run) -> RefreshResult:
+def append_new_positions(spark: SparkSession, landing_dir: str, target: str) -> DataFrame:
+    """Add the positions of taxi landing rows not processed before; returns the stored table.
+
+    This keeps only ``taxi_availability`` current, from all polls, unusable ones included. It
+    shares its record of processed rows with ``incremental_refresh``, so a store belongs to one
+    of the two.
+    """
+    ensure_checkpoint_dir(spark)
+    run = Draft(Store(spark, target))
+    known = run.read("processed_rows", PROCESSED_ROWS).drop("source_table")
+    found = unprocessed_rows(read_landing(spark, landing_dir, TAXI), known)
+    if found is not None:
+        rows, added, kept = found
+        run.append("taxi_availability", silver.taxi_availability(rows), by_day="timestamp_sgt")
+        record = added if kept is known else added.unionByName(kept)
+        record = record.withColumn("source_table", F.lit(TAXI)).select(*PROCESSED_ROWS.fieldNames())
+        (run.append if kept is known else run.replace)("processed_rows", record)
+        run.publish()
+    return run.read("taxi_availability", TAXI_AVAILABILITY)
+
+
+def _result(run: Draft) -> RefreshResult:
     spark = run.store.spark
     stored = {name: run.read(name, schema) for name, schema in SCHEMAS.items()}
     tables = {**stored, "quarantine": run.read("quarantine", QUARANTINE)}

@@ -13,7 +13,7 @@ from geosnap.functions.geo import BOUNDS
 from geosnap.operators import quality
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import distance_pairs
-from geosnap.plans import checks, gold, history, insights, monitoring, refresh, silver
+from geosnap.plans import checks, gated, gold, history, insights, monitoring, refresh, silver
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
 from geosnap.sources.tables import (
     default_target,
@@ -391,6 +391,11 @@ def full_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return refresh.refresh(spark, landing_dir, default_target(spark, landing_dir)).counts
 
 
+def gated_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild all nine tables, publish those that pass their checks, return what became of each."""
+    return gated.gated_refresh(spark, landing_dir, f"{default_target(spark, landing_dir)}/gated").outcomes
+
+
 def silver_refresh_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild the six silver tables and run their checks."""
     return refresh.refresh(spark, landing_dir, default_target(spark, landing_dir), ("silver",)).counts

@@ -8,12 +8,10 @@ recomputes at most one layer.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from geosnap.operators.quality import run_checks
 from geosnap.operators.snapshots import NULL_RANKS_HIGHEST, dump_order_key
@@ -163,42 +161,6 @@ def quality_report(spark: SparkSession, target: str) -> DataFrame:
     return run_checks(read_stored(spark, target, names), ALL_CHECKS)
 
 
-def append_new_positions(spark: SparkSession, landing_files_dir: str, target: str) -> DataFrame:
-    """Add positions for landing files not processed before; return the stored table.
-
-    Processed files are recorded in ``_state/processed_files``. The positions of one
-    run go to a folder named by the digest of its file set and are written with
-    overwrite, so a run that failed before recording its files and is repeated writes
-    the same folder again instead of appending twice. Only recorded runs are read, so what
-    a failed run left behind doesn't count, even if more files arrived before the next
-    one. Existing positions are never rewritten.
-    """
-    ensure_checkpoint_dir(spark)
-    from geosnap.schemas import ENVELOPE
-
-    state = table_path(target, "_state", "processed_files")
-    positions = table_path(target, "silver", "taxi_availability_runs")
-    files = sorted(spark.read.schema(ENVELOPE).parquet(landing_files_dir).inputFiles())
-    try:
-        done = {r.file for r in spark.read.parquet(state).select("file").collect()}
-    except Exception as exc:  # the first run has no state yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        done = set()
-    new = [f for f in files if f not in done]
-    if new:
-        run = hashlib.sha256("\n".join(new).encode("utf-8")).hexdigest()[:16]
-        raw = spark.read.schema(ENVELOPE).parquet(*new)
-        silver.taxi_availability(raw).write.mode("overwrite").parquet(f"{positions}/run={run}")
-        spark.createDataFrame([(f, run) for f in new], "file string, run string").write.mode("append").parquet(state)
-    if not new and not done:
-        return spark.createDataFrame([], TAXI_AVAILABILITY)
-    recorded = spark.read.parquet(state).select("run").distinct()
-    schema = StructType([*TAXI_AVAILABILITY.fields, StructField("run", StringType())])
-    runs = spark.read.schema(schema).parquet(positions)
-    return runs.join(recorded, "run", "left_semi").select(*TAXI_AVAILABILITY.fieldNames())
-
-
 def current_dump_times(raws: dict[str, DataFrame]) -> DataFrame:
     """Per place landing table, the retrieval time of its newest non-empty dump.
 

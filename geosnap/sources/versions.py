@@ -79,6 +79,35 @@ class Store:
         return self.spark.read.schema(full).option("basePath", base).parquet(*[f"{base}/{p}" for p in pieces]).select(*columns)
 
 
+class Draft:
+    """Changes to a store that nobody sees before ``publish`` makes all of them visible at once."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.pieces = store.pieces()
+        self.changed: dict[str, list[str]] = {}
+
+    def read(self, name: str, schema: StructType, days: bool = False) -> DataFrame:
+        """A table as it would be after publishing."""
+        return self.store.read(name, schema, self.pieces.get(name, []), days)
+
+    def set(self, name: str, pieces: Sequence[str]) -> None:
+        """Let a table consist of these pieces."""
+        self.pieces[name] = self.changed[name] = list(pieces)
+
+    def replace(self, name: str, df: DataFrame, by_day: str | None = None) -> None:
+        """Let a table consist of these rows."""
+        self.set(name, self.store.write(df, name, by_day))
+
+    def append(self, name: str, df: DataFrame, by_day: str | None = None) -> None:
+        """Add rows to a table."""
+        self.set(name, [*self.pieces.get(name, []), *self.store.write(df, name, by_day)])
+
+    def publish(self) -> None:
+        if self.changed:
+            self.store.publish(self.changed)
+
+
 def compact_days(store: Store, name: str, schema: StructType, time: str) -> int:
     """Bring the rows of each day together that several runs have added; returns the days moved.
 

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from geosnap.operators.quality import summarize
-from geosnap.plans import insights, jobs, refresh
+from geosnap.plans import incremental, insights, jobs, refresh
 from geosnap.plans.checks import ALL_CHECKS
 from geosnap.schemas import ENVELOPE
 from geosnap.sources.landing import HAWKER, LANDING_TABLES, TAXI, read_landing
@@ -73,15 +73,11 @@ def test_incremental_append_is_exact_and_idempotent(spark, workdir):
     landing, target = f"{workdir}/landing", f"{workdir}/target"
     cut = raw.agg(F.percentile_approx("created_at", 0.5)).first()[0]
     early = raw.where(F.col("created_at").isNull() | (F.col("created_at") <= cut))
-    late = raw.where(F.col("created_at") > cut)
-    early.write.mode("append").parquet(landing)
-    first = rows_of(refresh.append_new_positions(spark, landing, target))
-    assert first == rows_of(refresh.append_new_positions(spark, landing, target))
-    late.write.mode("append").parquet(landing)
-    # Left behind by a run that failed before it recorded its files.
-    stored = spark.read.parquet(f"{target}/silver/taxi_availability_runs").drop("run")
-    stored.write.parquet(f"{target}/silver/taxi_availability_runs/run=failed")
-    after = rows_of(refresh.append_new_positions(spark, landing, target))
+    early.write.mode("append").parquet(f"{landing}/{TAXI}.parquet")
+    first = rows_of(incremental.append_new_positions(spark, landing, target))
+    assert first == rows_of(incremental.append_new_positions(spark, landing, target))
+    raw.where(F.col("created_at") > cut).write.mode("append").parquet(f"{landing}/{TAXI}.parquet")
+    after = rows_of(incremental.append_new_positions(spark, landing, target))
     assert after == rows_of(jobs.Landing(spark, src).positions())
 
 
