@@ -26,21 +26,22 @@ _PLACE = 40
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """128-bit hashes of all words of the texts, and how many words each text has."""
-    words = [t.split() for t in texts]
-    digests = b"".join([d for ws in words for d in map(xxhash.xxh3_128_digest, ws)])
-    return np.frombuffer(digests, "<u8").reshape(-1, 2), np.fromiter(map(len, words), np.int64, len(words))
+    # Text by text, since words as Python objects take ten times the memory of their hashes.
+    digests = [b"".join(map(xxhash.xxh3_128_digest, t.split())) for t in texts]
+    sizes = np.fromiter(map(len, digests), np.int64, len(digests)) // 16
+    return np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2), sizes
 
 
 def window_hashes(hashes: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows that lie in one text, and where their first words are."""
     factors = np.array([xxhash.xxh64_intdigest(str(k), 2) | 1 for k in range(words)], np.uint64)
     n = max(0, len(hashes) - words + 1)
-    total = np.zeros((n, 2), np.uint64)
+    total, term = np.zeros((n, 2), np.uint64), np.empty((n, 2), np.uint64)
     for k, factor in enumerate(factors):
-        total += hashes[k : k + n] * factor
-    total ^= total >> np.uint64(32)
+        total += np.multiply(hashes[k : k + n], factor, out=term)
+    total ^= np.right_shift(total, np.uint64(32), out=term)
     total *= np.uint64(0x9E3779B97F4A7C15)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     inside = np.flatnonzero(owner[:n] == owner[words - 1 :][:n])
     return total[inside], inside
 
