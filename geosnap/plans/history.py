@@ -99,7 +99,7 @@ def register_combinations(raws: dict[str, DataFrame]) -> DataFrame:
     return combos.withColumn("_vkey", F.to_json(F.struct(*vcols)))
 
 
-def _locations_by_version(raws: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def locations_by_version(raws: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Conformed places of every dump version, tagged with the dump's retrieval time."""
     def per_version(name: str, build) -> DataFrame:
         raw = raws[name]
@@ -132,7 +132,7 @@ def location_counts_history_asof(positions: DataFrame, raws: dict[str, DataFrame
     order = (HAWKER, MRT, ATTRACTIONS)
     ordered = {t: raws[t] for t in order}
     combos = materialize(register_combinations(ordered), "register-combinations")
-    frames = _locations_by_version(ordered)
+    frames = locations_by_version(ordered)
 
     def tagged(name: str, i: int) -> DataFrame:
         keys = combos.select("_vkey", F.col(f"_v_{i}").alias("_version")).distinct()

@@ -13,7 +13,7 @@ from geosnap.functions.geo import BOUNDS
 from geosnap.operators import quality
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import distance_pairs
-from geosnap.plans import checks, gated, gold, history, insights, monitoring, refresh, silver
+from geosnap.plans import checks, gated, gold, history, insights, monitoring, places, refresh, silver
 from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
 from geosnap.sources.tables import (
     default_target,
@@ -305,9 +305,9 @@ def taxi_supply_changes_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 def location_taxi_distances_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every place paired with every newest-snapshot position, with the distance."""
     land = Landing(spark, landing_dir)
-    places = land.locations().select("location_id", "location_name", "location_type", "location_coords")
+    located = land.locations().select("location_id", "location_name", "location_type", "location_coords")
     latest = at_latest(land.positions(), "timestamp_sgt").select("taxi_coords")
-    return distance_pairs(places, latest, "location_coords", "taxi_coords")
+    return distance_pairs(located, latest, "location_coords", "taxi_coords")
 
 
 def radius_counts_by_radius_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -363,6 +363,27 @@ def accessibility_scores_job(spark: SparkSession, landing_dir: str) -> DataFrame
     return insights.accessibility_scores(land.locations(), counts)
 
 
+def taxi_gatherings_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Where free taxis stand together, in every snapshot of the history."""
+    return insights.taxi_gatherings(Landing(spark, landing_dir).positions())
+
+
+def availability_vs_usual_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Free taxis near each place now, against earlier snapshots at this hour of day."""
+    land = Landing(spark, landing_dir)
+    polls = materialize(land.polls(), "polls")
+    # Only snapshots at the newest one's hour of day are compared, so only they are counted.
+    hour = F.hour(polls.agg(F.max("timestamp_sgt")).scalar())
+    positions = land.positions().where(F.hour("timestamp_sgt") == hour)
+    return insights.availability_vs_usual(history.per_poll(history.location_counts_history(land.locations(), positions), polls))
+
+
+def place_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write every version of every place with the period in which it was valid."""
+    df = places.place_history(_raws(spark, landing_dir, PLACE_TABLES))
+    return _store(spark, landing_dir, df, "silver", "place_history")
+
+
 def location_popularity_ranking_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Places ranked within their type by mean taxis nearby over history."""
     polls = Landing(spark, landing_dir).polls()
