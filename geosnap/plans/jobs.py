@@ -13,8 +13,8 @@ from geosnap.functions.geo import BOUNDS
 from geosnap.operators import quality
 from geosnap.operators.snapshots import at_latest
 from geosnap.operators.spatial import distance_pairs
-from geosnap.plans import checks, gated, gold, history, insights, monitoring, places, refresh, silver
-from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
+from geosnap.plans import areas, checks, gated, gold, history, insights, monitoring, places, refresh, silver
+from geosnap.sources.landing import AREAS, ATTRACTIONS, HAWKER, MRT, PLACE_TABLES, TAXI, read_landing
 from geosnap.sources.tables import (
     default_target,
     ensure_checkpoint_dir,
@@ -378,6 +378,13 @@ def availability_vs_usual_job(spark: SparkSession, landing_dir: str) -> DataFram
     return insights.availability_vs_usual(history.per_poll(history.location_counts_history(land.locations(), positions), polls))
 
 
+def underserved_areas_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often the places of each planning area have no free taxi near."""
+    land = Landing(spark, landing_dir)
+    names = materialize(areas.planning_areas(land.raw(AREAS)), "areas")
+    return areas.underserved_areas(materialize(land.locations(), "locations"), land.positions(), names)
+
+
 def place_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write every version of every place with the period in which it was valid."""
     df = places.place_history(_raws(spark, landing_dir, PLACE_TABLES))

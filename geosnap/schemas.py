@@ -48,6 +48,13 @@ HTML_PAYLOAD = (
     "properties: struct<Description: string>>>"
 )
 
+# Coordinates stay text here, since their nesting depends on the geometry's type.
+AREA_PAYLOAD = (
+    "features array<struct<"
+    "geometry: struct<type: string, coordinates: string>, "
+    "properties: struct<PLN_AREA_N: string, REGION_N: string>>>"
+)
+
 
 def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
