@@ -178,6 +178,7 @@ def location_counts(
     taxi_point: str = "taxi_coords",
     snapshot_col: str = "timestamp_sgt",
     match_cols: Sequence[str] = (),
+    times_col: str | None = None,
 ) -> DataFrame:
     """Per snapshot and place group: pairs within each radius, nearest distance, total.
 
@@ -192,7 +193,8 @@ def location_counts(
     and places to distinct points with a multiplicity. Pairs within the largest radius come
     from the grid join and are aggregated map-side; only groups with no taxi within it
     go on to the nearest search. ``match_cols`` restrict pairs to places and positions with
-    equal values there (for example a register version).
+    equal values there (for example a register version). ``times_col`` says how many
+    equal positions a row stands for, one without it.
     """
     radii = sorted({float(r) for r in radii})
     if not radii or radii[0] <= 0:
@@ -213,10 +215,11 @@ def location_counts(
     groups = pts.groupBy(*m, "_gk", *group_cols).agg(F.sum("_m").alias("_rows"), F.min("_pp").alias("_point"))
 
     # A NULL point is kept as one row, so that snapshots whose points are all NULL still count.
+    times = F.col(times_col) if times_col else F.lit(1)
     weighted = materialize(
         positions.where(F.col(s).isNotNull())
         .groupBy(*m, s, F.col(f"{taxi_point}.lon").alias("_tlon"), F.col(f"{taxi_point}.lat").alias("_tlat"))
-        .agg(F.count(F.lit(1)).alias("_w"), F.count(taxi_point).alias("_wp")),
+        .agg(F.sum(times).alias("_w"), F.sum(F.when(F.col(taxi_point).isNotNull(), times).otherwise(0)).alias("_wp")),
         "positions",
     )
     totals = weighted.groupBy(*m, s).agg(F.sum("_wp").alias("_nonnull"))

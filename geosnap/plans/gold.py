@@ -44,13 +44,15 @@ def counts_by_location(
     locations: DataFrame,
     positions: DataFrame,
     match_cols: Sequence[str] = (),
+    times_col: str | None = None,
 ) -> DataFrame:
     """Per snapshot in ``positions`` and place group: radius counts, shares and band.
 
     Every position row of a snapshot counts, so a snapshot polled k times counts each
-    taxi k times; percentages are unaffected by that.
+    taxi k times; percentages are unaffected by that. Positions may already be merged, with
+    their number in ``times_col``.
     """
-    raw = location_counts(locations, positions, LOCATION_GROUP, RADII, match_cols=match_cols)
+    raw = location_counts(locations, positions, LOCATION_GROUP, RADII, match_cols=match_cols, times_col=times_col)
     dmin = F.col("_dmin")
     out = raw.select(
         F.col("timestamp_sgt"),
