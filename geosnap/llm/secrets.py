@@ -44,6 +44,8 @@ RULES = BASE_RULES + FURTHER_RULES
 
 #: Alternatives of a text that are told apart at most; beyond, a part asks for nothing.
 ALTERNATIVES = 32
+#: Matches whose places are added up at once.
+BLOCK = 256
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -123,27 +125,31 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
         lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["all"]).alias("size"), F.length(m["part"]).alias("part")),
     )
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    start = lambda acc, x: acc["at"] + x["gap"]
-    return F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda acc, x: F.struct(
-            (start(acc, x) + x["size"]).alias("at"),
-            F.when(
-                x["part"] >= rule.least,
-                F.concat(
-                    acc["spans"],
-                    F.array(
-                        F.struct(
-                            start(acc, x).alias("start"), F.lit(order).alias("rank"),
-                            (start(acc, x) + x["size"]).alias("end"), F.lit(rule.kind).alias("kind"),
-                        )
-                    ),
-                ),
-            ).otherwise(acc["spans"]).alias("spans"),
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+
+    def add(acc: Column, x: Column) -> Column:
+        start = acc["at"] + x["gap"]
+        end = start + x["size"]
+        spans = F.when(x["part"] >= rule.least, F.concat(acc["spans"], F.array(span(start, end)))).otherwise(acc["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    def join(acc: Column, x: Column) -> Column:
+        moved = F.transform(x["spans"], lambda s: span(s["start"] + acc["at"], s["end"] + acc["at"]))
+        return F.struct((acc["at"] + x["at"]).alias("at"), F.concat(acc["spans"], moved).alias("spans"))
+
+    # Adding to an array copies it, so matches are added up in blocks, and then the blocks.
+    # The array around the steps lets them be computed once for all blocks.
+    nothing = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    blocks = F.transform(
+        F.array(steps),
+        lambda all_steps: F.transform(
+            F.sequence(F.lit(0), F.floor(F.size(all_steps) / BLOCK).cast("int")),
+            lambda k: F.aggregate(F.slice(all_steps, k * BLOCK + 1, F.lit(BLOCK)), nothing, add),
         ),
-        lambda acc: acc["spans"],
     )
+    return F.aggregate(blocks[0], nothing, join, lambda acc: acc["spans"])
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -197,20 +203,31 @@ def masked(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced by ``[kind]``; overlapping spans go as one."""
     found = find_secrets(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text"))
     text = F.col("text")
-    swept = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda acc, s: F.struct(
-            F.when(
-                s["start"] >= acc["at"],
-                F.concat(acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("["), s["kind"], F.lit("]")),
-            )
-            .otherwise(acc["done"])
-            .alias("done"),
-            F.greatest(acc["at"], s["end"]).alias("at"),
-        ),
-        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))),
+
+    def sweep(head: Column, first: Column, spans: Column) -> Column:
+        """The text ``head``, which begins at place ``first``, without the secrets in it."""
+
+        def step(acc: Column, s: Column) -> Column:
+            before = F.substring(head, acc["at"] - first + 1, s["start"] - acc["at"])
+            done = F.when(s["start"] >= acc["at"], F.concat(acc["done"], before, F.lit("["), s["kind"], F.lit("]")))
+            return F.struct(done.otherwise(acc["done"]).alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))
+
+        return F.aggregate(spans, F.struct(F.lit("").alias("done"), first.alias("at")), step, lambda acc: acc["done"])
+
+    def block(acc: Column, spans: Column) -> Column:
+        end = F.greatest(acc["at"], F.array_max(F.transform(spans, lambda s: s["end"])))
+        head = F.substring(acc["rest"], F.lit(1), end - acc["at"])
+        done = F.transform(F.array(head), lambda h: sweep(h, acc["at"], spans))[0]
+        rest = F.substring(acc["rest"], end - acc["at"] + 1, F.length(acc["rest"]))
+        return F.struct(F.concat(acc["done"], done).alias("done"), end.alias("at"), rest.alias("rest"))
+
+    # Blocks of secrets only read and copy their own part of the text.
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size("secrets") / BLOCK).cast("int")),
+        lambda k: F.slice("secrets", k * BLOCK + 1, F.lit(BLOCK)),
     )
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"), text.alias("rest"))
+    swept = F.aggregate(blocks, start, block, lambda acc: F.concat(acc["done"], acc["rest"]))
     cleaned = F.when(F.size("secrets") > 0, swept).otherwise(text)
     return found.select(*[cleaned.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
