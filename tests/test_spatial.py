@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geosnap.functions.geo import make_point
-from geosnap.operators.spatial import distance_pairs, location_counts, nearest_pairs, pairs_within
+from geosnap.operators.spatial import close_pairs, distance_pairs, location_counts, nearest_pairs, pairs_within, with_near_tiles
 
 
 def _points(spark, n, seed, name, extra=None, spread="world"):
@@ -40,6 +40,18 @@ def test_pairs_within_matches_brute_force(spark, radius):
     assert got == want
 
 
+@pytest.mark.parametrize("radius", [100.0, 3000.0])
+@pytest.mark.parametrize("spread", ["world", "city"])
+def test_close_pairs_match_brute_force_with_few_copies(spark, radius, spread):
+    p = _points(spark, 700, 9, "p", spread=spread).withColumn("ts", F.col("p_id") % 2)
+    got = [(r.p_id, r._o_p_id) for r in close_pairs(p, "p_pt", radius, ["ts"]).collect()]
+    other = p.select("ts", F.col("p_id").alias("o_id"), F.col("p_pt").alias("o_pt"))
+    brute = distance_pairs(p, other.withColumnRenamed("ts", "o_ts"), "p_pt", "o_pt", "_d").where(f"ts = o_ts and _d <= {radius}")
+    assert sorted(got) == sorted((r.p_id, r.o_id) for r in brute.collect())
+    # Some of these points lie on borders on purpose: the poles and the prime meridian.
+    assert with_near_tiles(p, "p_pt", radius).count() < (3 if spread == "world" else 2) * 700
+
+
 def test_pairs_across_the_date_line(spark):
     q = spark.createDataFrame([(1, 179.9995, 0.0)], "q_id long, lon double, lat double").select(
         "q_id", make_point("lon", "lat").alias("q_pt"))
