@@ -20,6 +20,7 @@ from geosnap.sources.tables import (
     ensure_checkpoint_dir,
     materialize,
     read_table,
+    spread,
     table_path,
     write_table,
 )
@@ -37,7 +38,8 @@ class Landing:
         return read_landing(self.spark, self.landing_dir, source)
 
     def positions(self) -> DataFrame:
-        return silver.taxi_availability(self.raw(TAXI))
+        """All positions, each poll's together; small feeds are spread before they are parsed."""
+        return silver.taxi_availability(spread(self.raw(TAXI)))
 
     def newest_positions(self) -> DataFrame:
         return silver.newest_positions(self.raw(TAXI))
@@ -248,14 +250,9 @@ def taxi_counts_by_location_24h_job(spark: SparkSession, landing_dir: str) -> Da
     return history.taxi_counts_by_location_window(land.locations(), land.positions(), 24.0)
 
 
-def _stored_positions(land: Landing) -> DataFrame:
-    """The positions of a landing folder, parsed once and stored for repeated scans."""
-    return materialize(land.positions(), "positions", spread_rows=True)
-
-
 def _history(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = Landing(spark, landing_dir)
-    return history.location_counts_history(land.locations(), _stored_positions(land))
+    return history.location_counts_history(land.locations(), land.positions())
 
 
 def location_counts_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -272,8 +269,7 @@ def snapshot_place_versions_job(spark: SparkSession, landing_dir: str) -> DataFr
 def location_counts_history_asof_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per-snapshot location counts against the registers as they stood then."""
     land = Landing(spark, landing_dir)
-    positions = _stored_positions(land)
-    return history.location_counts_history_asof(positions, _raws(spark, landing_dir, PLACE_TABLES))
+    return history.location_counts_history_asof(land.positions(), _raws(spark, landing_dir, PLACE_TABLES))
 
 
 def type_availability_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -8,7 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from geosnap.functions.geo import make_point
-from geosnap.operators.spatial import close_pairs, distance_pairs, location_counts, nearest_pairs, pairs_within, with_near_tiles
+from geosnap.operators.spatial import (
+    _cube,
+    _cubes_in_reach,
+    _with_xyz,
+    close_pairs,
+    distance_pairs,
+    location_counts,
+    nearest_pairs,
+    pairs_within,
+    with_near_tiles,
+)
 
 
 def _points(spark, n, seed, name, extra=None, spread="world"):
@@ -93,6 +103,37 @@ def test_location_counts_match_brute_force(spark):
         assert (g[3] is None and w[3] is None) or g[3] == pytest.approx(w[3], rel=1e-12)
 
 
+def test_location_counts_in_odd_snapshots_match_brute_force(spark):
+    """Snapshots with one far taxi or none, groups with several points, and one without any."""
+    places = _points(spark, 60, 10, "p", spread="city").withColumn("grp", F.concat(F.lit("g"), F.col("p_id") % 45))
+    places = places.union(spark.sql("select 99, struct(104.9D as lon, 1.9D as lat), 'away'")).union(places.where("p_id = 3"))
+    places = places.union(spark.sql("select 98, cast(null as struct<lon:double,lat:double>), 'nowhere'"))
+    taxis = _points(spark, 3000, 11, "t", spread="city").withColumn("ts", F.col("t_id") % 30)
+    odd = spark.sql("select 1L, struct(0D as lon, 0D as lat), 100L union all select 2L, null, 101L union all select 3L, struct(103.9D, 1.2D), 100L")
+    taxis = taxis.union(odd).union(taxis.where("ts = 4"))
+    got = location_counts(places, taxis, ["grp"], (100.0, 1000.0), place_point="p_pt", taxi_point="t_pt", snapshot_col="ts")
+    pairs = distance_pairs(places, taxis, "p_pt", "t_pt", "_d")
+    want = pairs.groupBy("ts", "grp").agg(
+        F.count_if(F.col("_d") <= 100), F.count_if(F.col("_d") <= 1000), F.round(F.min("_d"), 6), F.count("t_pt")
+    )
+    got = got.select("ts", "grp", "_n0", "_n1", F.round("_dmin", 6), "_total")
+    key = lambda r: (r[0], r[1])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_places_look_for_taxis_in_as_many_cubes_however_many_snapshots(spark):
+    spots = _points(spark, 40, 12, "p", spread="city").where("p_pt is not null")
+    spots = _with_xyz(spots.select(F.col("p_id").alias("_site"), F.col("p_pt").alias("_pp")), "_pp", "_q")
+    taxis = _points(spark, 2000, 13, "t", spread="city").where("t_pt is not null")
+    taxis = _with_xyz(taxis, "t_pt", "_k").withColumn("_cube", _cube("_k"))
+    few, many = (
+        _cubes_in_reach(spots, taxis.crossJoin(spark.range(n).toDF("ts")), ["ts"], 1000.0).groupBy("_site").count()
+        for n in (3, 30)
+    )
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert few.agg(F.max("count")).first()[0] < 400
+
+
 def test_counts_grow_with_radius(spark):
     places = _points(spark, 50, 7, "p", spread="city").withColumn("grp", F.col("p_id").cast("string"))
     taxis = _points(spark, 500, 8, "t", spread="city").withColumn("ts", F.lit("x"))
