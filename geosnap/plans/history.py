@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geosnap.operators.snapshots import asof_backward, at_latest
@@ -86,7 +86,8 @@ def register_combinations(raws: dict[str, DataFrame]) -> DataFrame:
 
     Between two consecutive breakpoints the places do not change, so a snapshot only
     needs the breakpoint at or before it. Columns: ``_bp``, ``_v_0``.. per register in
-    the order of ``raws``, and ``_vkey``, the combination as text.
+    the order of ``raws``, and ``_vkey``, the first breakpoint with the same versions, which
+    stands for the combination in a few bytes.
     """
     versions = place_versions(raws)
     points = versions.select(F.col("dump_retrieved_at").alias("_bp")).distinct()
@@ -96,7 +97,7 @@ def register_combinations(raws: dict[str, DataFrame]) -> DataFrame:
     combos = matched.groupBy("_bp").agg(
         *[F.max(F.when(F.col("source_table") == t, F.col("_ver"))).alias(c) for t, c in zip(raws, vcols)]
     )
-    return combos.withColumn("_vkey", F.to_json(F.struct(*vcols)))
+    return combos.withColumn("_vkey", F.min("_bp").over(Window.partitionBy(*vcols)))
 
 
 def locations_by_version(raws: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from geosnap.operators.quality import summarize
-from geosnap.plans import incremental, insights, jobs, refresh
+from geosnap.plans import history, incremental, insights, jobs, refresh
 from geosnap.plans.checks import ALL_CHECKS
 from geosnap.schemas import ENVELOPE
 from geosnap.sources.landing import HAWKER, LANDING_TABLES, TAXI, read_landing
@@ -98,3 +98,22 @@ def test_place_refresh_only_when_a_dump_changes(spark, workdir):
     assert third[HAWKER].rebuilt and third[HAWKER].current_retrieved_at == newer
     hawkers = spark.read.parquet(f"{target}/silver/hawker_centres").collect()
     assert [r.name for r in hawkers] == ["New Centre"]
+
+
+def test_positions_are_sorted_in_several_parts_for_each_one_read(spark):
+    read = spark.range(0, 40000, 1, 16).selectExpr(
+        "TIMESTAMP_NTZ'2024-01-30 08:00:00' + make_dt_interval(0, 0, id) AS timestamp_sgt",
+        "named_struct('lon', 103.8D, 'lat', 1.3D) AS taxi_coords",
+    )
+    ordered = refresh.time_ordered_positions(read)
+    sizes = ordered.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert sum(n for (n,) in sizes) == 40000 and max(n for (n,) in sizes) < 40000 / 16 / 3
+
+
+def test_register_versions_are_told_apart_by_a_time(spark):
+    """The key goes with every position, so it has to be short. The dumps are made up."""
+    times = [dt.datetime(2024, 1, d) for d in (1, 15, 29)]
+    dumps = [("d", t, hawker_doc([{"NAME": f"Centre {t.day}", "coords": [103.8, 1.3]}]), t) for t in times]
+    combos = history.register_combinations({HAWKER: spark.createDataFrame(dumps, ENVELOPE)})
+    assert dict(combos.dtypes)["_vkey"] == "timestamp_ntz"
+    assert sorted((r._bp, r._vkey, r._v_0) for r in combos.collect()) == [(t, t, t) for t in times]
