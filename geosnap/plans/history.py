@@ -203,11 +203,11 @@ def location_counts_by_hour(history_rows: DataFrame) -> DataFrame:
 
     From ``location_counts_history`` rows, each per poll: snapshots seen in that hour, mean taxis
     within each radius, mean nearest distance, and the share of snapshots without a
-    taxi within 1 km.
+    taxi within 1 km. There is one row per snapshot and place group, so rows count the snapshots.
     """
     g = history_rows.groupBy(*LOCATION_GROUP, F.hour("timestamp_sgt").cast("int").alias("hour_of_day"))
     return g.agg(
-        F.count_distinct("timestamp_sgt").alias("snapshots"),
+        F.count("timestamp_sgt").alias("snapshots"),
         F.avg("taxis_within_100m").alias("avg_within_100m"),
         F.avg("taxis_within_500m").alias("avg_within_500m"),
         F.avg("taxis_within_1km").alias("avg_within_1km"),
