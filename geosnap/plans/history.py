@@ -165,10 +165,13 @@ def type_availability_history(history: DataFrame) -> DataFrame:
 
 
 def nearest_taxi_daily(history: DataFrame) -> DataFrame:
-    """Per place group and day: best, mean and worst nearest-taxi distance."""
+    """Per place group and day: best, mean and worst nearest-taxi distance.
+
+    The history has one row per snapshot and place group, so its rows count the snapshots.
+    """
     d = F.col("distance_to_nearest_taxi_m")
     return history.groupBy(F.to_date("timestamp_sgt").alias("snapshot_date"), *LOCATION_GROUP).agg(
-        F.count_distinct("timestamp_sgt").alias("snapshots"),
+        F.count("timestamp_sgt").alias("snapshots"),
         F.min(d).alias("min_nearest_m"),
         F.avg(d).alias("avg_nearest_m"),
         F.max(d).alias("max_nearest_m"),

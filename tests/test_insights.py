@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from geosnap.plans import history, insights, jobs, monitoring, silver
-from geosnap.schemas import ALL_LOCATIONS
+from geosnap.schemas import ALL_LOCATIONS, LOCATION_GROUP
 from tests.conftest import scale_dir
 from tests.payloads import T0, landing, taxi_doc
 
@@ -73,3 +73,12 @@ def test_repeated_polls_add_no_taxis(spark):
 
     once = reports(1)
     assert all(once) and once == reports(10)
+
+
+def test_history_rollups_exchange_their_rows_once(spark, capsys):
+    columns = ", ".join(f"'a' AS {c}" for c in LOCATION_GROUP)
+    counts = ", ".join(f"1L AS taxis_within_{r}" for r in ("100m", "500m", "1km"))
+    rows = spark.sql(f"SELECT TIMESTAMP_NTZ'2024-01-30 08:00:00' AS timestamp_sgt, {columns}, {counts}, 5D AS distance_to_nearest_taxi_m FROM range(3)")
+    for rollup in (history.nearest_taxi_daily, history.location_counts_by_hour):
+        rollup(rows).explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
