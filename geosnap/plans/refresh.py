@@ -46,6 +46,8 @@ SCHEMAS = {
     "taxi_counts_by_location": TAXI_COUNTS_BY_LOCATION,
     "tourist_attractions_proximity": ATTRACTIONS_PROXIMITY,
 }
+# Parts into which the positions of one partition of the landing table are sorted.
+PARTS_PER_SPLIT = 8
 LAYER = {**{t: "silver" for t in SILVER_TABLES}, **{t: "gold" for t in GOLD_TABLES}}
 
 
@@ -118,9 +120,11 @@ def time_ordered_positions(df: DataFrame) -> DataFrame:
     Every later read filters on snapshot time (the newest snapshot, a trailing window),
     so files that each hold one stretch of time let Parquet statistics skip the rest.
     Range partitioning on (time, longitude) splits a snapshot polled many times over
-    several files instead of sending it all to one task.
+    several files instead of sending it all to one task. A poll's positions take far more room
+    in memory than in the landing files, so there are several parts for each one read, and
+    each can be sorted without spilling.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, PARTS_PER_SPLIT * df.rdd.getNumPartitions())
     return df.repartitionByRange(parts, F.col("timestamp_sgt"), F.col("taxi_coords.lon")).sortWithinPartitions(
         "timestamp_sgt"
     )
