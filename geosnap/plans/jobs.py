@@ -289,7 +289,7 @@ def availability_percentiles_by_location_job(spark: SparkSession, landing_dir: s
 
 def location_counts_by_hour_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How well each place is served by hour of day, over the whole history."""
-    polls = Landing(spark, landing_dir).polls()
+    polls = materialize(Landing(spark, landing_dir).polls(), "polls")
     return history.location_counts_by_hour(history.per_poll(_history(spark, landing_dir), polls))
 
 
@@ -389,7 +389,7 @@ def place_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def location_popularity_ranking_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Places ranked within their type by mean taxis nearby over history."""
-    polls = Landing(spark, landing_dir).polls()
+    polls = materialize(Landing(spark, landing_dir).polls(), "polls")
     return insights.location_popularity_ranking(history.per_poll(_history(spark, landing_dir), polls))
 
 

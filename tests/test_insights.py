@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import defaultdict
 
 import pytest
 
 from geosnap.plans import history, insights, jobs, monitoring, silver
 from geosnap.schemas import ALL_LOCATIONS, LOCATION_GROUP
+from geosnap.sources.landing import ATTRACTIONS, HAWKER, MRT, TAXI
 from tests.conftest import scale_dir
-from tests.payloads import T0, landing, taxi_doc
+from tests.payloads import T0, hawker_doc, landing, taxi_doc
 
 
 def test_accessibility_scores_are_bounded(spark):
@@ -82,3 +85,21 @@ def test_history_rollups_exchange_their_rows_once(spark, capsys):
     for rollup in (history.nearest_taxi_daily, history.location_counts_by_hour):
         rollup(rows).explain()
         assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_popularity_meets_polls_without_shuffling_its_counts(spark, workdir, capsys):
+    rng = random.Random(5)  # positions made up for this test
+    coords = [[[rng.uniform(103.6, 104.0), rng.uniform(1.2, 1.4)] for _ in range(1000)] for _ in range(6)]
+    taxis = [(T0, taxi_doc(f"2024-01-30T08:0{i // 2}:00+08:00", c)) for i, c in enumerate(coords)]
+    centre = {"OBJECTID": 1, "NAME": "Centre", "NUMBER_OF_COOKED_FOOD_STALLS": 5, "coords": [103.8, 1.3]}
+    for name, rows in ((TAXI, taxis), (HAWKER, [(T0, hawker_doc([centre]))]), (MRT, []), (ATTRACTIONS, [])):
+        landing(spark, rows).write.parquet(f"{workdir}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the payloads, more than the polls
+    try:
+        ranking = jobs.location_popularity_ranking_job(spark, workdir)
+        ranking.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not re.search(r"SortMergeJoin \[timestamp_sgt#\d+\]", capsys.readouterr().out)
+    assert [r.snapshots for r in ranking.collect()] == [3]
