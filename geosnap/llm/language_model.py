@@ -18,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,9 +41,9 @@ SPELLING_DISCOUNT = 0.5
 
 DEPTH, CLASSES, SYMBOLS = 3, 32, 257
 _STOP = 256
-#: Stands for the word in rows of pairs; no word is white space.
-_PAIR = b"\t"
 _RANK_BITS = 20
+#: Tokens of the training texts for each part in which pairs are counted and looked up.
+PART_TOKENS = 3_000_000
 
 
 def letter_classes() -> np.ndarray:
@@ -185,7 +186,37 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def pair_counts(texts: DataFrame, ranks: Broadcast) -> DataFrame:
+def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of word ids: both ranks, or a negative hash if a word is rare."""
+    pairs = first << _RANK_BITS | second
+    rare = np.flatnonzero((first < 0) | (second < 0))
+    pairs[rare] = (pair_hash(first[rare], second[rare]).view(np.uint64) | np.uint64(1 << 63)).view(np.int64)
+    return pairs
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of longs in few bytes: steps from row to row, sorted by the weight of their bytes."""
+    steps = np.concatenate([np.diff(c, prepend=np.int64(0)) for c in columns])
+    steps = steps << 1 ^ steps >> 63  # so that small steps down have few bytes as well
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, rows: int, columns: int) -> np.ndarray:
+    """The columns of ``pack``."""
+    steps = np.frombuffer(pa.decompress(packed, rows * columns * 8, codec="zstd", asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).reshape(columns, rows)
+    return ((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64)).cumsum(axis=1)
+
+
+def dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """``(part, rows, packed)`` for each part that has rows, in their order."""
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    for p, rows in zip(parts.tolist(), np.split(order, starts[1:])):
+        yield p, len(rows), pack(*[c[rows] for c in columns])
+
+
+def pair_counts(texts: DataFrame, ranks: Broadcast, parts: int) -> DataFrame:
     """``(u, w, n)``: how often the word with id ``w`` follows that with id ``u``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +227,20 @@ def pair_counts(texts: DataFrame, ranks: Broadcast) -> DataFrame:
             u = np.append(pairs >> _RANK_BITS, before[~near])
             w = np.append(pairs & (1 << _RANK_BITS) - 1, ids[~near])
             n = np.append(n, np.ones(len(w) - len(n), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(w), pa.array(n)], ["u", "w", "n"])
+            # Stretches of words stay together, but even the most frequent word is spread.
+            packed = zip(*dealt((u + (w >> 15)) % parts, u, w, n))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, packed)], ["part", "size", "packed"])
 
-    return texts.select("text").mapInArrow(run, "u long, w long, n long").groupBy("u", "w").agg(F.sum("n").alias("n"))
+    def add(table: pa.Table) -> pa.Table:
+        held = [unpack(p, k, 3) for p, k in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
+        u, w, n = np.concatenate(held, axis=1)
+        order = np.lexsort((w, u))
+        u, w = u[order], w[order]
+        first = np.flatnonzero(np.append(True, (u[1:] != u[:-1]) | (w[1:] != w[:-1])))
+        return pa.table({"u": u[first], "w": w[first], "n": np.add.reduceat(n[order], first)})
+
+    packed = texts.select("text").mapInArrow(run, "part long, size long, packed binary")
+    return packed.groupBy("part").applyInArrow(add, "u long, w long, n long")
 
 
 def _with_facts(pairs: DataFrame, side: str, facts: DataFrame) -> DataFrame:
@@ -210,9 +252,9 @@ def _with_facts(pairs: DataFrame, side: str, facts: DataFrame) -> DataFrame:
 
 def _tables(pairs: DataFrame, tables: Column) -> DataFrame:
     """``(id, opened, guests)``: tables in each word's restaurant, and those that serve it."""
-    none = F.lit(0).cast("long")
-    opened = pairs.groupBy("u").agg(F.sum(tables).alias("opened")).select(F.col("u").alias("id"), "opened", none.alias("guests"))
-    guests = pairs.groupBy("w").agg(F.sum(tables).alias("guests")).select(F.col("w").alias("id"), none.alias("opened"), "guests")
+    none, tables = F.lit(0).cast("long"), tables.cast("long")
+    opened = pairs.select(F.col("u").alias("id"), tables.alias("opened"), none.alias("guests"))
+    guests = pairs.select(F.col("w").alias("id"), none.alias("opened"), tables.alias("guests"))
     return opened.unionByName(guests).groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
 
 
@@ -241,7 +283,7 @@ def seat_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
         known = _with_facts(known, "w", facts.select(F.col("id").alias("w"), "guests"))
         opening = (STRENGTH + discount * F.col("opened")) * F.col("guests") / all_guests
         seated = materialize(known.select("u", "w", "n", opening.alias("opening")).mapInArrow(run, "u long, w long, n long, t long"), "seated")
-        both = least.unionByName(_tables(seated, F.col("t") - 1))
+        both = least.unionByName(_tables(seated.where("t > 1"), F.col("t") - 1))
         facts = materialize(both.groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests")), "tables")
     return pairs.where("n = 1").withColumn("t", F.lit(1).cast("long")).unionByName(seated), facts, discount
 
@@ -294,10 +336,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counted = materialize(word_counts(taught), "words")
     total, distinct = counted.agg(F.sum("n"), F.count("n")).first()
     total = total or 0
+    parts = 1 + total // PART_TOKENS
     common = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     ranks = spark.sparkContext.broadcast({w: i for i, w in enumerate(common["word"].to_pylist())})
     ranked = spark.createDataFrame(pa.table({"word": common["word"], "rank": pa.array(range(len(common)), pa.int64())}))
-    pairs, tables, pair_discount = seat_pairs(materialize(pair_counts(taught, ranks), "pairs"))
+    pairs, tables, pair_discount = seat_pairs(materialize(pair_counts(taught, ranks, parts), "pairs", codec="zstd"))
     word_id = F.coalesce("rank", F.xxhash64("word").bitwiseOR(F.lit(-(2**63))))
     named = counted.join(F.broadcast(ranked), "word", "left").select("word", "n", word_id.alias("id"))
     vocabulary = materialize(named.join(tables, "id"), "vocabulary")
@@ -336,11 +379,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     # restaurant leaves to that of all words counts with it; known pairs add to that.
     left = STRENGTH + pair_discount * F.col("opened")
     score = F.log10("chance") + F.log10(left / (STRENGTH + F.col("n")))
-    weighed = materialize(weighed.withColumn("left", left).withColumn("score", score), "weighed")
+    weighed = materialize(weighed, "weighed").withColumn("left", left).withColumn("score", score)
     table.destroy()
     spent = weighed.agg(F.sum("spelling")).first()[0] or 0.0
     new_word = math.log10(base * max(1 - spent, 1e-9) / size)
-    common = weighed.where("id >= 0").select("id", "n", "score").toArrow().sort_by("id")
+    common = weighed.where("id >= 0").select("id", "n", "score", "left", "chance").toArrow().sort_by("id")
+    shares = spark.sparkContext.broadcast((common["left"].to_numpy(), common["chance"].to_numpy()))
     logs = np.column_stack([np.log10((common["n"].to_numpy() + 1) / smoothing), common["score"].to_numpy()])
 
     known = _with_facts(pairs, "u", weighed.select(F.col("id").alias("u"), "left"))
@@ -358,58 +402,108 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     gains = table_of_pairs["pair"].to_numpy(), table_of_pairs["gain"].to_numpy().astype(np.float32)
     shared = spark.sparkContext.broadcast((logs, *gains))
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sums = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each rare word and pair of a text, and one with the sums over all others."""
+        """A row with the sums over a text's common words and pairs, and all others packed by part."""
         logs, often, gains = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, 24_000_000):
             words, ids, before = word_ids(batch.column("text").to_pylist(), ranks.value)
             ends = np.fromiter((w is END or w == END for w in words), bool, len(words))
             owner = np.cumsum(ends) - ends
-            size = batch.num_rows
+            size, numbers = batch.num_rows, batch.column("row").to_numpy()
             seen, rare = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0)
-            sums = [np.bincount(owner[seen], logs[ids[seen], k], size) for k in range(2)]
-            near = np.flatnonzero((ids >= 0) & (before >= 0))
-            pairs = before[near] << _RANK_BITS | ids[near]
+            base, score = (np.bincount(owner[seen], logs[ids[seen], k], size).astype(float) for k in range(2))
+            pairs = pair_ids(before, ids)
             at = np.minimum(np.searchsorted(often, pairs), max(0, len(often) - 1))
             hit = often[at] == pairs if len(often) else np.zeros(len(pairs), bool)
-            sums[1] += np.bincount(owner[near[hit]], gains[at[hit]], size)
-            other = np.ones(len(ids), bool)
-            other[near[hit]] = False
-            other = np.flatnonzero(other)
-            rows = pa.array(np.concatenate([owner[rare], owner[other], np.arange(size)]))
-            single, none = len(rare), np.zeros(len(rare) + len(other))
-            # White space keeps the keys of pairs and sums apart from all words.
-            names = pa.array([*map(words.__getitem__, rare.tolist()), *repeat(_PAIR, len(other)), *repeat(b" ", size)], pa.binary())
-            numbers = batch.column("row").to_numpy()
-            times = np.concatenate([np.ones(single), np.zeros(len(other)), np.bincount(owner[seen], minlength=size)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(rows), pa.array(np.concatenate([ids[rare], pair_hash(before[other], ids[other]), numbers])), names,
-                    pa.array(times.astype(np.int64)), pa.array(np.append(none, sums[0])), pa.array(np.append(none, sums[1])),
-                    pa.array(np.arange(len(rows)) >= len(none)),
-                    # Only the row with the sums carries the id.
-                    pa.concat_arrays([pa.nulls(len(none), batch.column("doc_id").type), batch.column("doc_id")]),
-                ],
-                ["row", "key", "word", "times", "base_sum", "score_sum", "summed", "doc_id"],
-            )
+            score += np.bincount(owner[hit], gains[at[hit]], size)
+            times = pa.array(np.bincount(owner[seen], minlength=size))
+            own = [batch.column("row"), batch.column("doc_id"), times, times, pa.array(base), pa.array(score)]
+            none = [pa.nulls(size, t) for t in (pa.int64(), pa.binary(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers % parts), *own, *none], ["part", *names, "size", "packed", "words"])
+
+            other = np.flatnonzero(~hit)
+            other = other[np.argsort(pairs[other])]
+            blobs = [(*b, None) for b in dealt((pairs[other] >> 15) % parts, pairs[other], numbers[owner[other]])]
+            home = ids[rare] % parts
+            for p in np.unique(home).tolist():
+                mine = rare[home == p]
+                blobs.append((p, len(mine), pack(numbers[owner[mine]]), b" ".join(map(words.__getitem__, mine.tolist()))))
+            if blobs:
+                part, sizes, packed, joined = zip(*blobs)
+                none = [pa.nulls(len(blobs), a.type) for a in own]
+                arrays = [pa.array(part, pa.int64()), *none, pa.array(sizes, pa.int64()), pa.array(packed, pa.binary()), pa.array(joined, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["part", *names, "size", "packed", "words"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs with their counts and tables, or their gains if a word is rare, packed by part."""
+        held: list[pa.RecordBatch] = []
+
+        def packed() -> pa.RecordBatch:
+            pairs, n, t, gain = (np.concatenate([b.column(k).to_numpy() for b in held]) for k in ("pair", "n", "t", "gain"))
+            order = np.argsort(pairs)
+            bits = gain.astype(np.float32).view(np.int32).astype(np.int64)
+            packed = zip(*dealt((pairs[order] >> 15) % parts, *[c[order] for c in (pairs, n, t, bits)]))
+            return pa.RecordBatch.from_arrays([*map(pa.array, packed)], ["part", "size", "packed"])
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+            if sum(map(len, held)) > 2_000_000:
+                yield packed()
+                held.clear()
+        if held:
+            yield packed()
+
+    def look_up(texts: pa.Table, facts: pa.Table) -> pa.Table:
+        """The sums over what one part knows of the words and pairs of each text."""
+        whole = texts.filter(pc.is_valid(texts["row"])).select(names)
+        texts, packed = texts.filter(pc.is_null(texts["row"])), facts.filter(pc.is_valid(facts["packed"]))
+        facts = facts.filter(pc.is_valid(facts["word"]))
+        found = [unpack(p, k, 4) for p, k in zip(packed["packed"].to_pylist(), packed["size"].to_pylist())]
+        found = np.concatenate([np.empty((4, 0), np.int64), *found], axis=1)
+        pairs, n, t, bits = found[:, np.argsort(found[0])]
+        gains, near, (left, chance) = bits.astype(np.int32).view(np.float32), pairs >= 0, shares.value
+        share = left[pairs[near] >> _RANK_BITS] * chance[pairs[near] & (1 << _RANK_BITS) - 1]
+        gains[near] = np.log10(1 + (n[near] - pair_discount * t[near]) / share)
+        places = {w: i for i, w in enumerate(facts["word"].to_pylist())}
+        # The last place is that of new words.
+        n, scores = np.append(facts["n"].to_numpy(), 0), np.append(facts["score"].to_numpy(), new_word)
+        rows, parts_of = [], []
+        for size, blob, joined in zip(*(texts[k].to_pylist() for k in ("size", "packed", "words"))):
+            if joined is None:
+                met, row = unpack(blob, size, 2)
+                at = np.minimum(np.searchsorted(pairs, met), max(0, len(pairs) - 1))
+                hit = np.flatnonzero(pairs[at] == met) if len(pairs) else np.empty(0, np.int64)
+                none = np.zeros(len(hit))
+                rows.append(row[hit])
+                parts_of.append(np.stack([none, none, none, gains[at[hit]]]))
+            else:
+                at = np.fromiter((places.get(w, -1) for w in joined.split(b" ")), np.int64, size)
+                rows.append(unpack(blob, size, 1)[0])
+                parts_of.append(np.stack([np.ones(size), n[at] > 0, np.log10((n[at] + 1) / smoothing), scores[at]]))
+        if not rows:
+            return whole
+        row, owner = np.unique(np.concatenate(rows), return_inverse=True)
+        times, known, base, score = (np.bincount(owner, v, len(row)) for v in np.concatenate(parts_of, axis=1))
+        added = [row, pa.nulls(len(row), whole.schema.field("doc_id").type), times.astype(np.int64), known.astype(np.int64), base, score]
+        return pa.concat_tables([whole, pa.table(dict(zip(names, added)), schema=whole.schema)])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     texts = as_bytes(docs).withColumn("row", F.monotonically_increasing_id())
-    parts = texts.mapInArrow(run, f"row long, key long, word binary, times long, base_sum double, score_sum double, summed boolean, doc_id {kind}")
-    rare_words = weighed.where("id < 0").select(F.col("id").alias("key"), "word", "n", "score")
-    rare_pairs = known.where(~often).select(F.xxhash64("u", "w").alias("key"), F.lit(_PAIR).alias("word"), "n", F.col("gain").alias("score"))
-    joined = parts.join(rare_words.unionByName(rare_pairs), ["key", "word"], "left")
-    times, summed = F.col("times"), F.col("summed")
-    unknown = F.when(F.col("word") == F.lit(_PAIR), 0.0).otherwise(new_word)
-    # A pair counts no tokens, only what it adds to the score.
-    scored = F.coalesce("score", unknown)
-    per_text = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("times").alias("n_tokens"),
-        F.sum(F.when(summed | F.col("n").isNotNull(), times).otherwise(0)).alias("n_known"),
-        F.sum(F.when(summed, F.col("base_sum")).otherwise(times * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smoothing))))).alias("base_score"),
-        F.sum(F.when(summed, F.col("score_sum")).otherwise(scored)).alias("score"),
-    )
+    sent = texts.mapInArrow(run, f"part long, {sums}, size long, packed binary, words binary")
+    rare_words = weighed.where("id < 0").select(F.pmod("id", F.lit(parts)).alias("part"), "word", "n", "score")
+    both = (F.col("u") >= 0) & (F.col("w") >= 0)
+    pair = F.when(both, F.shiftleft("u", _RANK_BITS) + F.col("w")).otherwise(F.xxhash64("u", "w").bitwiseOR(F.lit(-(2**63))))
+    none = F.lit(0).cast("long")
+    near_pairs = pairs.where(both & ~often).select(pair.alias("pair"), "n", "t", F.lit(0.0).alias("gain"))
+    rare_pairs = known.where(~both).select(pair.alias("pair"), none.alias("n"), none.alias("t"), "gain")
+    packed = near_pairs.unionByName(rare_pairs).mapInArrow(gather, "part long, size long, packed binary")
+    facts = rare_words.unionByName(packed, allowMissingColumns=True)
+    found = sent.groupBy("part").cogroup(facts.groupBy("part")).applyInArrow(look_up, sums)
+    per_text = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in names[2:]])
     return per_text.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),

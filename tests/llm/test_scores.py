@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,30 @@ def test_language_model_knows_which_words_follow_each_other(spark, monkeypatch,
     assert got[1000].score > got[1001].score + 3
 
 
+def test_language_model_scores_alike_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 5)
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", 2)
+    rng = random.Random(4)  # texts of made-up words
+    rows = [(k, " ".join(rng.choice("abcdefghijkl") * rng.randrange(1, 4) for _ in range(30))) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 50).collect()}
+    monkeypatch.setattr(language_model, "PART_TOKENS", 100)
+    for r in score_texts(docs, F.col("doc_id") < 50).collect():
+        assert (r.n_tokens, r.n_known) == (whole[r.doc_id].n_tokens, whole[r.doc_id].n_known)
+        assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
+        assert r.score == pytest.approx(whole[r.doc_id].score, rel=0.02)
+
+
+def test_packed_pairs_take_few_bytes():
+    rng = np.random.default_rng(6)
+    pairs, rows = np.sort(rng.integers(0, 2**38, 100_000)), rng.integers(0, 5000, 100_000)
+    packed = language_model.pack(pairs, rows)
+    assert len(packed) < 6 * len(pairs)
+    assert np.array_equal(language_model.unpack(packed, len(pairs), 2), [pairs, rows])
+    odd = np.array([-(2**63), 2**63 - 1, 0, -1])
+    assert np.array_equal(language_model.unpack(language_model.pack(odd), 4, 1), [odd])
+
+
 def test_probabilities_of_different_texts_add_up_to_less_than_one(spark):
     texts = ["a b a c", "a b b", "c a b", "b c a b a"]  # made up for this test
     short = ["", "a", "b", "c", "a a", "a b", "a c", "b a", "b b", "b c", "c a", "c b", "c c"]
