@@ -30,7 +30,7 @@ from geosnap.sources.tables import materialize
 
 #: The token at the end of each text. White space keeps it apart from all words.
 END = b"\n"
-#: Words and pairs whose probabilities every task holds; those of all others are joined.
+#: Words whose facts every task holds, and the pairs of them that are seated at once.
 COMMON, COMMON_PAIRS = 300_000, 3_000_000
 #: Sweeps over the pairs, each of which starts from the tables of the last.
 PAIR_SWEEPS = 2
@@ -41,8 +41,8 @@ SPELLING_DISCOUNT = 0.5
 
 DEPTH, CLASSES, SYMBOLS = 3, 32, 257
 _STOP = 256
-_RANK_BITS = 20
-#: Tokens of the training texts for each part in which pairs are counted and looked up.
+_WORD = (1 << 31) - 1
+#: Tokens in a batch of texts, and of the training texts for each part in which pairs are counted.
 PART_TOKENS = 3_000_000
 
 
@@ -153,47 +153,63 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_ids(texts: list[bytes], ranks: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """All words of the texts with an end after each text, their ids, and the ids before them.
+def word_ids(texts: list[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words of the texts, with an end after each text, and each text's tokens.
 
-    A common word's id is its rank; those of other words are negative hashes. What comes
-    before a text is an end.
+    A common word's id is its rank; those of other words are negative hashes.
     """
-    words = [w for t in texts for w in (*t.lower().split(), END)]
+    words: list[bytes] = []
+    ends = []
+    for text in texts:
+        words += text.lower().split()
+        words.append(END)
+        ends.append(len(words))
     ids = np.fromiter(map(ranks.get, words, repeat(-1)), np.int64, len(words))
     rare = np.flatnonzero(ids < 0)
     hashes = np.fromiter((xxhash.xxh64_intdigest(words[i], 42) for i in rare.tolist()), np.uint64, len(rare))
     ids[rare] = (hashes | np.uint64(1 << 63)).view(np.int64)
-    return words, ids, np.append(ids[-1:], ids[:-1])
+    return ids, np.diff(ends, prepend=0)
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for two longs."""
-    p1, p2, p3, p4, p5 = (
-        np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-    )
+def firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    ordered = np.sort(values)
+    return ordered[firsts(ordered)]
 
-    def turned(x: np.ndarray, bits: int) -> np.ndarray:
-        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
-    total = np.full(len(first), 42, np.uint64)
-    for part in (first, second):
-        total = total + p5 + np.uint64(8) ^ turned(part.view(np.uint64) * p2, 31) * p1
-        total = turned(total, 27) * p1 + p4
-        total = (total ^ total >> np.uint64(33)) * p2
-        total = (total ^ total >> np.uint64(29)) * p3
-        total ^= total >> np.uint64(32)
-    return total.view(np.int64)
+def numbered(ids: np.ndarray, rare: np.ndarray, common: int) -> np.ndarray:
+    """Small numbers for word ids: the ranks of the common words, then places in the sorted ``rare``."""
+    numbers, other = ids.copy(), np.flatnonzero(ids < 0)
+    numbers[other] = common + np.searchsorted(rare, ids[other])
+    return numbers
 
 
-def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for each pair of word ids: both ranks, or a negative hash if a word is rare."""
-    pairs = first << _RANK_BITS | second
-    rare = np.flatnonzero((first < 0) | (second < 0))
-    pairs[rare] = (pair_hash(first[rare], second[rare]).view(np.uint64) | np.uint64(1 << 63)).view(np.int64)
+def with_last(words: np.ndarray) -> np.ndarray:
+    """One number for each word and the word before it; an end comes before the first."""
+    pairs = np.roll(words, 1)
+    pairs <<= 31
+    pairs |= words
     return pairs
 
 
+def homes(u: np.ndarray, w: np.ndarray, rare: np.ndarray, common: int, parts: int) -> np.ndarray:
+    """The part that counts each pair of numbered words, where ``rare`` has the parts of rare words.
+
+    A rare word's pairs meet in its part. Others go by stretches of words, so that
+    even the pairs of the most frequent word are spread.
+    """
+    home = (u + (w >> 15)) % parts
+    for side in (u, w):
+        other = np.flatnonzero(side >= common)
+        home[other] = rare[side[other] - common]
+    return home
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of longs in few bytes: steps from row to row, sorted by the weight of their bytes."""
     steps = np.concatenate([np.diff(c, prepend=np.int64(0)) for c in columns])
@@ -208,84 +224,224 @@ def unpack(packed: bytes, rows: int, columns: int) -> np.ndarray:
     return ((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64)).cumsum(axis=1)
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^31 in any order, in few bytes."""
+    return pa.compress(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes, size: int) -> np.ndarray:
+    """The numbers of ``squeeze``."""
+    numbers = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(numbers.reshape(4, -1).T).view(np.int32).ravel().astype(np.int64)
+
+
 def dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     """``(part, rows, packed)`` for each part that has rows, in their order."""
     order = np.argsort(part, kind="stable")
-    parts, starts = np.unique(part[order], return_index=True)
-    for p, rows in zip(parts.tolist(), np.split(order, starts[1:])):
-        yield p, len(rows), pack(*[c[rows] for c in columns])
+    starts = firsts(part[order])
+    for p, rows in zip(part[order[starts]].tolist(), np.split(order, starts[1:])):
+        if len(rows):
+            yield p, len(rows), pack(*[c[rows] for c in columns])
 
 
-def pair_counts(texts: DataFrame, ranks: Broadcast, parts: int) -> DataFrame:
-    """``(u, w, n)``: how often the word with id ``w`` follows that with id ``u``."""
+def read_texts(texts: DataFrame, ranks: Broadcast, parts: int) -> DataFrame:
+    """Batches of ``texts(row, doc_id, text, taught)`` as numbered words, and the pairs in them.
+
+    A batch has one row with its texts: ``doc_ids``, their tokens ``sizes``, all words in
+    ``packed`` and the parts of its rare words in ``rare``. For each part that counts some of
+    its pairs it has a row with these, sorted and packed, and how often each is taught.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def rows(held: list[tuple]) -> pa.RecordBatch:
+        row, doc_ids, ids, sizes, taught = zip(*held)
+        held.clear()
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        rare = distinct(ids[ids < 0])
+        common = len(ranks.value)
+        words = numbered(ids, rare, common)
+        del ids
+        pairs = with_last(words)
+        pairs <<= 1
+        pairs |= np.repeat(np.concatenate(taught), sizes)
+        pairs.sort()
+        tokens, words = len(words), squeeze(words)
+        first = firsts(pairs >> 1)
+        n, pairs = np.add.reduceat(pairs & 1, first), pairs[first] >> 1
+        u, w = pairs >> 31, pairs & _WORD
+        names = np.concatenate([np.arange(common), rare])
+        part, size, packed = zip(*dealt(homes(u, w, rare % parts, common, parts), names[u], names[w], n))
+        none = [None] * len(part)
+        columns = {
+            "batch": pa.array([row[0]] * (1 + len(part)), pa.int64()),
+            "part": pa.array([None, *part], pa.int64()),
+            "size": pa.array([tokens, *size], pa.int64()),
+            "packed": pa.array([words, *packed], pa.binary()),
+            "doc_ids": pa.array([pa.concat_arrays(doc_ids).to_pylist(), *none], pa.list_(doc_ids[0].type)),
+            "sizes": pa.array([sizes.tolist(), *none], pa.list_(pa.int64())),
+            "rare": pa.array([(rare % parts).astype(np.int32).tobytes(), *none], pa.binary()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 24_000_000):
-            _, ids, before = word_ids(batch.column("text").to_pylist(), ranks.value)
-            near = (ids >= 0) & (before >= 0)
-            pairs, n = np.unique(before[near] << _RANK_BITS | ids[near], return_counts=True)
-            u = np.append(pairs >> _RANK_BITS, before[~near])
-            w = np.append(pairs & (1 << _RANK_BITS) - 1, ids[~near])
-            n = np.append(n, np.ones(len(w) - len(n), np.int64))
-            # Stretches of words stay together, but even the most frequent word is spread.
-            packed = zip(*dealt((u + (w >> 15)) % parts, u, w, n))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, packed)], ["part", "size", "packed"])
-
-    def add(table: pa.Table) -> pa.Table:
-        held = [unpack(p, k, 3) for p, k in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
-        u, w, n = np.concatenate(held, axis=1)
-        order = np.lexsort((w, u))
-        u, w = u[order], w[order]
-        first = np.flatnonzero(np.append(True, (u[1:] != u[:-1]) | (w[1:] != w[:-1])))
-        return pa.table({"u": u[first], "w": w[first], "n": np.add.reduceat(n[order], first)})
-
-    packed = texts.select("text").mapInArrow(run, "part long, size long, packed binary")
-    return packed.groupBy("part").applyInArrow(add, "u long, w long, n long")
+        held: list[tuple] = []
+        for batch in slices(batches, 4_000_000):
+            ids, sizes = word_ids(batch.column("text").to_pylist(), ranks.value)
+            taught = batch.column("taught").to_numpy(zero_copy_only=False).astype(np.int64)
+            held.append((batch.column("row")[0].as_py(), batch.column("doc_id"), ids, sizes, taught))
+            if sum(len(h[2]) for h in held) >= PART_TOKENS:
+                yield rows(held)
+        if held:
+            yield rows(held)
+
+    return texts.mapInArrow(run, f"batch long, part long, size long, packed binary, doc_ids array<{kind}>, sizes array<long>, rare binary")
+
+
+def add_pairs(asked: pa.Table, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of one part that all batches have, sorted.
+
+    Returns the rare words, both words of each pair as numbers, how often the pair is
+    taught, and the place of each pair of each batch.
+    """
+    u, w, n = np.concatenate([unpack(p, k, 3) for p, k in zip(asked["packed"].to_pylist(), asked["size"].to_pylist())], axis=1)
+    rare = distinct(np.concatenate([u[u < 0], w[w < 0]]))
+    pairs = numbered(u, rare, common) << 31 | numbered(w, rare, common)
+    del u, w
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = firsts(pairs)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
+    return rare, pairs[first] >> 31, pairs[first] & _WORD, np.add.reduceat(n[order], first), places
+
+
+def count_pairs(asked: DataFrame, common: int) -> DataFrame:
+    """What each part knows of the taught pairs.
+
+    Of common words, it has one row: ``once`` and ``twice`` (how many pairs, of any words, came so
+    often), the pairs that came again in ``pairs``, and in ``words`` the number of different
+    words after and before each word. Of rare words it has rows: ``(u, w, n)`` for pairs that
+    came again and ``(id, opened, guests)`` for words.
+    """
+    empty = pa.schema(
+        [(c, pa.int64()) for c in ("part", "once", "twice", "n_pairs", "n_words")]
+        + [("pairs", pa.binary()), ("words", pa.binary())]
+        + [(c, pa.int64()) for c in ("u", "w", "n", "id", "opened", "guests")]
+    ).empty_table()
+
+    def add(asked: pa.Table) -> pa.Table:
+        rare, u, w, n, _ = add_pairs(asked, common)
+        names = np.concatenate([np.arange(common), rare])
+        opened, guests = (np.bincount(side[n > 0], minlength=len(names)) for side in (u, w))
+        near, again = (u < common) & (w < common), n > 1
+        met = np.flatnonzero(opened + guests)
+        near_words, other = met[met < common], met[met >= common]
+        pairs, far = np.flatnonzero(near & again), np.flatnonzero(~near & again)
+        whole = {
+            "part": asked["part"][:1], "once": [int((n == 1).sum())], "twice": [int((n == 2).sum())],
+            "n_pairs": [len(pairs)], "pairs": [pack(u[pairs], w[pairs], n[pairs])],
+            "n_words": [len(near_words)], "words": [pack(near_words, opened[near_words], guests[near_words])],
+        }
+        of_pairs = pa.table({"u": names[u[far]], "w": names[w[far]], "n": n[far]})
+        of_words = pa.table({"id": names[other], "opened": opened[other], "guests": guests[other]})
+        return pa.concat_tables([empty, pa.table(whole), of_pairs, of_words], promote_options="default")
+
+    schema = "part long, once long, twice long, n_pairs long, n_words long, pairs binary, words binary"
+    return asked.groupBy("part").applyInArrow(add, schema + ", u long, w long, n long, id long, opened long, guests long")
+
+
+def seat_common(part: int, u: np.ndarray, w: np.ndarray, n: np.ndarray, state: tuple) -> np.ndarray:
+    """The tables of one part's pairs of common words, the same ones for the same state."""
+    sweep, discount, opened, guests, all_guests = state
+    rng = np.random.default_rng([sweep, part])
+    tables = np.empty(len(n), np.int64)
+    for start in range(0, len(n), COMMON_PAIRS):
+        some = slice(start, start + COMMON_PAIRS)
+        opening = (STRENGTH + discount * opened[u[some]]) * guests[w[some]] / all_guests
+        tables[some] = seat(n[some], opening, discount, rng)
+    return tables
 
 
 def _with_facts(pairs: DataFrame, side: str, facts: DataFrame) -> DataFrame:
-    """Add what ``facts`` knows of the word in column ``side``; common words need no shuffle."""
-    common = F.col(side) >= 0
-    near = pairs.where(common).join(F.broadcast(facts.where(common)), side)
-    return near.unionByName(pairs.where(~common).join(facts.where(~common), side))
+    """Add what ``facts`` knows of the rare words in column ``side``."""
+    rare = F.col(side) < 0
+    return pairs.where(rare).join(facts, side).unionByName(pairs.where(~rare), allowMissingColumns=True)
 
 
 def _tables(pairs: DataFrame, tables: Column) -> DataFrame:
-    """``(id, opened, guests)``: tables in each word's restaurant, and those that serve it."""
-    none, tables = F.lit(0).cast("long"), tables.cast("long")
+    """``(id, opened, guests)``: tables in the restaurants of words, and those that serve them."""
+    none = F.lit(0).cast("long")
     opened = pairs.select(F.col("u").alias("id"), tables.alias("opened"), none.alias("guests"))
-    guests = pairs.select(F.col("w").alias("id"), none.alias("opened"), tables.alias("guests"))
-    return opened.unionByName(guests).groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
+    return opened.unionByName(pairs.select(F.col("w").alias("id"), none.alias("opened"), tables.alias("guests")))
 
 
-def seat_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+def seat_pairs(counted: DataFrame, words: int) -> tuple[np.ndarray, DataFrame, DataFrame, Broadcast]:
     """Seat each word in the restaurant of the word before it.
 
-    Returns the pairs with their tables ``t``, the sums of ``_tables``, and the discount.
+    ``words`` is the number of common words. Returns the tables that these opened and those that serve them, the same of rare
+    words as ``(id, opened, guests)``, the tables ``t`` of pairs ``(u, w)`` with a rare word that
+    came again, and the state from which ``seat_common`` gives those of all other pairs.
     """
-    once, twice = pairs.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
+    spark = counted.sparkSession
+    once, twice = (x or 0 for x in counted.agg(F.sum("once"), F.sum("twice")).first())
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    parts = counted.where("part is not null").select("part", "n_pairs", "pairs", "n_words", "words")
+    several = counted.where("u is not null").select("u", "w", "n")
+    state = None
+
+    def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tables by common word: first one for each pair, later those that a sweep adds."""
+        found = np.zeros((2, words), np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if state is None:
+                    ids, *tables = unpack(row["words"], row["n_words"], 3)
+                    found[:, ids] += tables
+                else:
+                    u, w, n = unpack(row["pairs"], row["n_pairs"], 3)
+                    more = seat_common(row["part"], u, w, n, state.value) - 1
+                    for k, side in enumerate((u, w)):
+                        found[k] += np.bincount(side, more, words).astype(np.int64)
+        met = np.flatnonzero(found.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, found[:, met])], ["id", "opened", "guests"])
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests"))
+
+    def of_common(rows: DataFrame) -> np.ndarray:
+        rows, found = summed(rows).toArrow(), np.zeros((2, words), np.int64)
+        found[:, rows["id"].to_numpy()] = rows["opened"].to_numpy(), rows["guests"].to_numpy()
+        return found
+
+    sums = "id long, opened long, guests long"
     # Every pair has one table at least; only those that came again can have more.
-    least = facts = materialize(_tables(pairs, F.lit(1)), "tables")
-    several = pairs.where("n > 1")
+    least = common = of_common(parts.mapInArrow(sit, sums))
+    least_rare = rare = materialize(summed(counted.where("id is not null").select("id", "opened", "guests")), "tables")
+    seated = several.withColumn("t", F.lit(1).cast("long"))
     for sweep in range(PAIR_SWEEPS):
-        all_guests = facts.agg(F.sum("guests")).first()[0] or 1
+        all_guests = int(common[1].sum()) + (rare.agg(F.sum("guests")).first()[0] or 0) or 1
+        state = spark.sparkContext.broadcast((sweep, discount, *common, all_guests))
 
-        def run(batches: Iterator[pa.RecordBatch], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], state: Broadcast = state) -> Iterator[pa.RecordBatch]:
+            sweep, discount, *common, all_guests = state.value
             for batch in batches:
                 if batch.num_rows:
-                    u, w = (batch.column(k)[0].as_py() & 2**63 - 1 for k in "uw")
-                    rng = np.random.default_rng([sweep, u, w])
-                    t = seat(batch.column("n").to_numpy(), batch.column("opening").to_numpy(), discount, rng)
-                    yield pa.RecordBatch.from_arrays([*map(batch.column, "uwn"), pa.array(t)], ["u", "w", "n", "t"])
-
-        known = _with_facts(several, "u", facts.select(F.col("id").alias("u"), "opened"))
-        known = _with_facts(known, "w", facts.select(F.col("id").alias("w"), "guests"))
-        opening = (STRENGTH + discount * F.col("opened")) * F.col("guests") / all_guests
-        seated = materialize(known.select("u", "w", "n", opening.alias("opening")).mapInArrow(run, "u long, w long, n long, t long"), "seated")
-        both = least.unionByName(_tables(seated.where("t > 1"), F.col("t") - 1))
-        facts = materialize(both.groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("guests").alias("guests")), "tables")
-    return pairs.where("n = 1").withColumn("t", F.lit(1).cast("long")).unionByName(seated), facts, discount
+                    u, w, n = (batch.column(k).to_numpy() for k in "uwn")
+                    opened, guests = (
+                        np.where(side < 0, batch.column(k).fill_null(0).to_numpy(), known[np.maximum(side, 0)])
+                        for side, k, known in zip((u, w), ("opened", "guests"), common)
+                    )
+                    rng = np.random.default_rng([sweep, *(int(x[0]) & 2**63 - 1 for x in (u, w))])
+                    t = seat(n, (STRENGTH + discount * opened) * guests / all_guests, discount, rng)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (u, w, n, t))], ["u", "w", "n", "t"])
+
+        known = _with_facts(several, "u", rare.select(F.col("id").alias("u"), "opened"))
+        known = _with_facts(known, "w", rare.select(F.col("id").alias("w"), "guests"))
+        seated = materialize(known.select("u", "w", "n", "opened", "guests").mapInArrow(run, "u long, w long, n long, t long"), "seated")
+        more = _tables(seated.where("t > 1"), F.col("t") - 1)
+        common = least + of_common(parts.mapInArrow(sit, sums).unionByName(more.where("id >= 0")))
+        rare = materialize(summed(least_rare.unionByName(more.where("id < 0"))), "tables")
+    return common, rare, seated.where("t > 1").select("u", "w", "t"), state
 
 
 def _packed(table: np.ndarray) -> bytes:
@@ -332,35 +488,45 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     Without training rows all words are new.
     """
     spark = docs.sparkSession
-    taught = as_bytes(docs.where(training))
-    counted = materialize(word_counts(taught), "words")
-    total, distinct = counted.agg(F.sum("n"), F.count("n")).first()
+    counted = materialize(word_counts(as_bytes(docs.where(training))), "words")
+    total, distinct_words = counted.agg(F.sum("n"), F.count("n")).first()
     total = total or 0
     parts = 1 + total // PART_TOKENS
     common = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     ranks = spark.sparkContext.broadcast({w: i for i, w in enumerate(common["word"].to_pylist())})
-    ranked = spark.createDataFrame(pa.table({"word": common["word"], "rank": pa.array(range(len(common)), pa.int64())}))
-    pairs, tables, pair_discount = seat_pairs(materialize(pair_counts(taught, ranks, parts), "pairs", codec="zstd"))
-    word_id = F.coalesce("rank", F.xxhash64("word").bitwiseOR(F.lit(-(2**63))))
-    named = counted.join(F.broadcast(ranked), "word", "left").select("word", "n", word_id.alias("id"))
-    vocabulary = materialize(named.join(tables, "id"), "vocabulary")
+
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text, F.coalesce(training, F.lit(False)).alias("taught"))
+    read = materialize(read_texts(texts, ranks, parts), "texts")
+    asked = read.where("part is not null").select("batch", "part", "size", "packed")
+    tables, rare_tables, seated, state = seat_pairs(materialize(count_pairs(asked, len(common)), "pairs"), len(common))
+
+    known = pa.table({"id": np.arange(len(common)), "opened": tables[0], "guests": tables[1]})
+    known = known.append_column("word", common["word"]).append_column("n", common["n"])
+    vocabulary = spark.createDataFrame(known, "id long, opened long, guests long, word binary, n long")
+    if len(common) == COMMON:
+        n, word = (F.lit(common[c][-1].as_py()) for c in ("n", "word"))
+        rare = counted.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
+        rare = rare.withColumn("id", F.xxhash64("word").bitwiseOR(F.lit(-(2**63))))
+        vocabulary = vocabulary.unionByName(rare.join(rare_tables, "id"))
+    vocabulary = materialize(vocabulary, "vocabulary")
     guests, once, twice = vocabulary.agg(
         F.sum("guests"), F.count(F.when(F.col("guests") == 1, 1)), F.count(F.when(F.col("guests") == 2, 1))
     ).first()
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
-    spelling, average, base = Spelling(), np.float32(0), STRENGTH + discount * distinct
-    for sweep in range(SWEEPS if distinct else 0):
+    spelling, average, base = Spelling(), np.float32(0), STRENGTH + discount * distinct_words
+    for sweep in range(SWEEPS if distinct_words else 0):
         cells, used = _seat_words(vocabulary, spelling.tables[DEPTH], base, discount, sweep)
         # Each table spells one word, and each word has one stop.
         base = STRENGTH + discount * int(used[cells % SYMBOLS == _STOP].sum())
         spelling.sweep(cells, used, np.random.default_rng(sweep))
         if sweep >= BURN_IN:
             average = average + spelling.tables[DEPTH] / np.float32(SWEEPS - BURN_IN)
-    table = average if distinct else spelling.tables[DEPTH]
+    table = average if distinct_words else spelling.tables[DEPTH]
     table = spark.sparkContext.broadcast(_packed(table))
 
-    smoothing, size = total + distinct + 1, (guests or 0) + STRENGTH
+    smoothing, size = total + distinct_words + 1, (guests or 0) + STRENGTH
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The probabilities of the known words after any word, averaged over several seatings."""
@@ -371,140 +537,84 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             rng = np.random.default_rng([SWEEPS, *words[0][:8]])
             tables = np.mean([seat(n, opening, discount, rng) for _ in range(SWEEPS - BURN_IN)], axis=0)
             chance = (n - discount * tables + opening) / size
-            arrays = [*map(batch.column, ("word", "id", "n", "opened")), pa.array(chance), pa.array(opening / base)]
-            yield pa.RecordBatch.from_arrays(arrays, ["word", "id", "n", "opened", "chance", "spelling"])
-
-    weighed = vocabulary.mapInArrow(weigh, "word binary, id long, n long, opened long, chance double, spelling double")
-    # Each word of a text, its end included, also comes once before another. So what its own
-    # restaurant leaves to that of all words counts with it; known pairs add to that.
-    left = STRENGTH + pair_discount * F.col("opened")
-    score = F.log10("chance") + F.log10(left / (STRENGTH + F.col("n")))
-    weighed = materialize(weighed, "weighed").withColumn("left", left).withColumn("score", score)
+            arrays = [*map(batch.column, ("id", "n", "opened")), pa.array(chance), pa.array(opening / base)]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "opened", "chance", "spelling"])
+
+    weighed = materialize(vocabulary.mapInArrow(weigh, "id long, n long, opened long, chance double, spelling double"), "weighed")
     table.destroy()
     spent = weighed.agg(F.sum("spelling")).first()[0] or 0.0
     new_word = math.log10(base * max(1 - spent, 1e-9) / size)
-    common = weighed.where("id >= 0").select("id", "n", "score", "left", "chance").toArrow().sort_by("id")
-    shares = spark.sparkContext.broadcast((common["left"].to_numpy(), common["chance"].to_numpy()))
-    logs = np.column_stack([np.log10((common["n"].to_numpy() + 1) / smoothing), common["score"].to_numpy()])
-
-    known = _with_facts(pairs, "u", weighed.select(F.col("id").alias("u"), "left"))
-    known = _with_facts(known, "w", weighed.select(F.col("id").alias("w"), "chance"))
-    gain = F.log10(1 + (F.col("n") - pair_discount * F.col("t")) / (F.col("left") * F.col("chance")))
-    known = known.select("u", "w", "n", gain.alias("gain"))
-    least, held = 1, 0
-    for n, times in sorted(pairs.groupBy("n").count().toLocalIterator(), reverse=True):
-        held += times
-        if held > COMMON_PAIRS:
-            least = n + 1
-            break
-    often = (F.col("n") >= least) & (F.col("u") >= 0) & (F.col("w") >= 0)
-    table_of_pairs = known.where(often).select((F.shiftleft("u", _RANK_BITS) + F.col("w")).alias("pair"), "gain").toArrow().sort_by("pair")
-    gains = table_of_pairs["pair"].to_numpy(), table_of_pairs["gain"].to_numpy().astype(np.float32)
-    shared = spark.sparkContext.broadcast((logs, *gains))
-
+    common = weighed.where("id >= 0").select("id", "n", "opened", "chance").toArrow()
+    held = len(common)
+    facts = np.zeros((3, held))
+    facts[:, common["id"].to_numpy()] = [common[c].to_numpy() for c in ("n", "opened", "chance")]
+    facts = spark.sparkContext.broadcast(facts)
+
+    def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
+        """For each batch, the counts and tables of its pairs in one part, and facts of its rare words."""
+        rare, u, w, n, places = add_pairs(asked, held)
+        t = np.minimum(n, 1)
+        near = np.flatnonzero((u < held) & (w < held) & (n > 1))
+        t[near] = seat_common(asked["part"][0].as_py(), u[near], w[near], n[near], state.value)
+        far = known.filter(pc.is_valid(known["t"]))
+        pairs = [numbered(far[c].to_numpy(), rare, held) for c in "uw"]
+        t[np.searchsorted(u << 31 | w, pairs[0] << 31 | pairs[1])] = far["t"].to_numpy()
+        of_words, words = np.zeros((3, len(rare)), np.int64), known.filter(pc.is_valid(known["id"]))
+        chance = words["chance"].to_numpy().astype(np.float32).view(np.int32)
+        at = np.minimum(np.searchsorted(rare, words["id"].to_numpy()), max(0, len(rare) - 1))
+        hit = rare[at] == words["id"].to_numpy() if len(rare) else np.zeros(0, bool)
+        of_words[:, at[hit]] = words["n"].to_numpy()[hit], words["opened"].to_numpy()[hit], chance[hit]
+        rows = []
+        for mine in np.split(places, np.cumsum(asked["size"].to_numpy())[:-1]):
+            met = distinct(w[mine][w[mine] >= held]) - held
+            rows.append((len(mine), pack(n[mine], t[mine]), len(met), pack(*of_words[:, met])))
+        return pa.table([asked["batch"], asked["part"], *map(pa.array, zip(*rows))], ["batch", "part", "size", "packed", "n_rare", "rare"])
+
+    def add_up(batch: pa.Table) -> pa.Table:
+        """Score the texts of one batch by what all parts replied."""
+        own = batch.filter(pc.is_null(batch["part"])).to_pylist()[0]
+        replies = batch.filter(pc.is_valid(batch["part"])).sort_by("part").to_pylist()
+        words, sizes, rare = unsqueeze(own["packed"], own["size"]), np.array(own["sizes"]), np.frombuffer(own["rare"], np.int32)
+        of_words = np.concatenate([facts.value, np.zeros((3, len(rare)))], axis=1)
+        found = np.concatenate([unpack(r["rare"], r["n_rare"], 3) for r in replies], axis=1)
+        order = held + np.argsort(rare, kind="stable")
+        of_words[:, order] = found[0], found[1], found[2].astype(np.int32).view(np.float32)
+        n, opened, chance = of_words
+        # Each word of a text, its end included, also comes once before another. So what its own
+        # restaurant leaves to that of all words counts with it; known pairs add to that.
+        left, seen = STRENGTH + state.value[1] * opened, n > 0
+        chance = np.where(seen, chance, 1)
+        score = np.where(seen, np.log10(chance * left / (STRENGTH + n)), new_word)
+
+        pairs = with_last(words)
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        first = firsts(pairs)
+        pairs = pairs[first]
+        u, w = pairs >> 31, pairs & _WORD
+        times = np.empty((2, len(first)), np.int64)
+        times[:, np.argsort(homes(u, w, rare, held, parts), kind="stable")] = np.concatenate([unpack(r["packed"], r["size"], 2) for r in replies], axis=1)
+        gain = np.log10(1 + (times[0] - state.value[1] * times[1]) / (left[u] * chance[w]))
+        del pairs, u, w, times
+        gains = np.empty(len(words))
+        gains[order] = np.repeat(gain, np.diff(first, append=len(order)))
+        starts = np.cumsum(sizes) - sizes
+        gains = np.add.reduceat(gains, starts)
+        known, base, score = (np.add.reduceat(x[words], starts) for x in (seen.astype(np.int64), np.log10((n + 1) / smoothing), score))
+        sums = [known, base, score + gains]
+        return pa.table([pa.array(own["doc_ids"], batch.schema.field("doc_ids").type.value_type), sizes, *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    rare_words = weighed.where("id < 0").select(F.pmod("id", F.lit(parts)).alias("part"), "id", "n", "opened", "chance")
+    rare_word = F.when(F.col("w") < 0, F.col("w")).otherwise(F.col("u"))
+    rare_pairs = seated.select(F.pmod(rare_word, F.lit(parts)).alias("part"), "u", "w", "t")
+    known = rare_words.unionByName(rare_pairs, allowMissingColumns=True)
+    replies = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        reply, "batch long, part long, size long, packed binary, n_rare long, rare binary"
+    )
+    both = read.where("part is null").unionByName(replies, allowMissingColumns=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sums = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums over a text's common words and pairs, and all others packed by part."""
-        logs, often, gains = shared.value
-        for batch in slices(batches, 24_000_000):
-            words, ids, before = word_ids(batch.column("text").to_pylist(), ranks.value)
-            ends = np.fromiter((w is END or w == END for w in words), bool, len(words))
-            owner = np.cumsum(ends) - ends
-            size, numbers = batch.num_rows, batch.column("row").to_numpy()
-            seen, rare = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0)
-            base, score = (np.bincount(owner[seen], logs[ids[seen], k], size).astype(float) for k in range(2))
-            pairs = pair_ids(before, ids)
-            at = np.minimum(np.searchsorted(often, pairs), max(0, len(often) - 1))
-            hit = often[at] == pairs if len(often) else np.zeros(len(pairs), bool)
-            score += np.bincount(owner[hit], gains[at[hit]], size)
-            times = pa.array(np.bincount(owner[seen], minlength=size))
-            own = [batch.column("row"), batch.column("doc_id"), times, times, pa.array(base), pa.array(score)]
-            none = [pa.nulls(size, t) for t in (pa.int64(), pa.binary(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers % parts), *own, *none], ["part", *names, "size", "packed", "words"])
-
-            other = np.flatnonzero(~hit)
-            other = other[np.argsort(pairs[other])]
-            blobs = [(*b, None) for b in dealt((pairs[other] >> 15) % parts, pairs[other], numbers[owner[other]])]
-            home = ids[rare] % parts
-            for p in np.unique(home).tolist():
-                mine = rare[home == p]
-                blobs.append((p, len(mine), pack(numbers[owner[mine]]), b" ".join(map(words.__getitem__, mine.tolist()))))
-            if blobs:
-                part, sizes, packed, joined = zip(*blobs)
-                none = [pa.nulls(len(blobs), a.type) for a in own]
-                arrays = [pa.array(part, pa.int64()), *none, pa.array(sizes, pa.int64()), pa.array(packed, pa.binary()), pa.array(joined, pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, ["part", *names, "size", "packed", "words"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs with their counts and tables, or their gains if a word is rare, packed by part."""
-        held: list[pa.RecordBatch] = []
-
-        def packed() -> pa.RecordBatch:
-            pairs, n, t, gain = (np.concatenate([b.column(k).to_numpy() for b in held]) for k in ("pair", "n", "t", "gain"))
-            order = np.argsort(pairs)
-            bits = gain.astype(np.float32).view(np.int32).astype(np.int64)
-            packed = zip(*dealt((pairs[order] >> 15) % parts, *[c[order] for c in (pairs, n, t, bits)]))
-            return pa.RecordBatch.from_arrays([*map(pa.array, packed)], ["part", "size", "packed"])
-
-        for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-            if sum(map(len, held)) > 2_000_000:
-                yield packed()
-                held.clear()
-        if held:
-            yield packed()
-
-    def look_up(texts: pa.Table, facts: pa.Table) -> pa.Table:
-        """The sums over what one part knows of the words and pairs of each text."""
-        whole = texts.filter(pc.is_valid(texts["row"])).select(names)
-        texts, packed = texts.filter(pc.is_null(texts["row"])), facts.filter(pc.is_valid(facts["packed"]))
-        facts = facts.filter(pc.is_valid(facts["word"]))
-        found = [unpack(p, k, 4) for p, k in zip(packed["packed"].to_pylist(), packed["size"].to_pylist())]
-        found = np.concatenate([np.empty((4, 0), np.int64), *found], axis=1)
-        pairs, n, t, bits = found[:, np.argsort(found[0])]
-        gains, near, (left, chance) = bits.astype(np.int32).view(np.float32), pairs >= 0, shares.value
-        share = left[pairs[near] >> _RANK_BITS] * chance[pairs[near] & (1 << _RANK_BITS) - 1]
-        gains[near] = np.log10(1 + (n[near] - pair_discount * t[near]) / share)
-        places = {w: i for i, w in enumerate(facts["word"].to_pylist())}
-        # The last place is that of new words.
-        n, scores = np.append(facts["n"].to_numpy(), 0), np.append(facts["score"].to_numpy(), new_word)
-        rows, parts_of = [], []
-        for size, blob, joined in zip(*(texts[k].to_pylist() for k in ("size", "packed", "words"))):
-            if joined is None:
-                met, row = unpack(blob, size, 2)
-                at = np.minimum(np.searchsorted(pairs, met), max(0, len(pairs) - 1))
-                hit = np.flatnonzero(pairs[at] == met) if len(pairs) else np.empty(0, np.int64)
-                none = np.zeros(len(hit))
-                rows.append(row[hit])
-                parts_of.append(np.stack([none, none, none, gains[at[hit]]]))
-            else:
-                at = np.fromiter((places.get(w, -1) for w in joined.split(b" ")), np.int64, size)
-                rows.append(unpack(blob, size, 1)[0])
-                parts_of.append(np.stack([np.ones(size), n[at] > 0, np.log10((n[at] + 1) / smoothing), scores[at]]))
-        if not rows:
-            return whole
-        row, owner = np.unique(np.concatenate(rows), return_inverse=True)
-        times, known, base, score = (np.bincount(owner, v, len(row)) for v in np.concatenate(parts_of, axis=1))
-        added = [row, pa.nulls(len(row), whole.schema.field("doc_id").type), times.astype(np.int64), known.astype(np.int64), base, score]
-        return pa.concat_tables([whole, pa.table(dict(zip(names, added)), schema=whole.schema)])
-
-    texts = as_bytes(docs).withColumn("row", F.monotonically_increasing_id())
-    sent = texts.mapInArrow(run, f"part long, {sums}, size long, packed binary, words binary")
-    rare_words = weighed.where("id < 0").select(F.pmod("id", F.lit(parts)).alias("part"), "word", "n", "score")
-    both = (F.col("u") >= 0) & (F.col("w") >= 0)
-    pair = F.when(both, F.shiftleft("u", _RANK_BITS) + F.col("w")).otherwise(F.xxhash64("u", "w").bitwiseOR(F.lit(-(2**63))))
-    none = F.lit(0).cast("long")
-    near_pairs = pairs.where(both & ~often).select(pair.alias("pair"), "n", "t", F.lit(0.0).alias("gain"))
-    rare_pairs = known.where(~both).select(pair.alias("pair"), none.alias("n"), none.alias("t"), "gain")
-    packed = near_pairs.unionByName(rare_pairs).mapInArrow(gather, "part long, size long, packed binary")
-    facts = rare_words.unionByName(packed, allowMissingColumns=True)
-    found = sent.groupBy("part").cogroup(facts.groupBy("part")).applyInArrow(look_up, sums)
-    per_text = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in names[2:]])
-    return per_text.select(
+    scored = both.groupBy("batch").applyInArrow(add_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -88,6 +89,27 @@ def test_packed_pairs_take_few_bytes():
     assert np.array_equal(language_model.unpack(language_model.pack(odd), 4, 1), [odd])
 
 
+def test_pairs_of_common_words_are_counted_without_a_row_each(spark):
+    rng = random.Random(5)  # texts of made-up words, the last ten of them rare to the model
+    words = [f"w{k}".encode() for k in range(60)]
+    texts = [b" ".join(rng.choices(words, k=80)) for _ in range(50)]
+    rows = [(k, k, t, k % 5 > 0) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "row long, doc_id long, text binary, taught boolean").repartition(3)
+    ranks = spark.sparkContext.broadcast({w: k for k, w in enumerate([language_model.END, *words[:50]])})
+    asked = language_model.read_texts(table, ranks, 4).where("part is not null")
+    found = language_model.count_pairs(asked, 51).collect()
+    wanted = Counter(p for _, _, t, taught in rows if taught for p in itertools.pairwise([b"\n", *t.split(), b"\n"]))
+    common = {(ranks.value[u], ranks.value[w]): n for (u, w), n in wanted.items() if n > 1 and u in ranks.value and w in ranks.value}
+    parts = [r for r in found if r.part is not None]
+    assert len(parts) <= 4
+    got = [p for r in parts for p in zip(*language_model.unpack(r.pairs, r.n_pairs, 3).tolist())]
+    assert len(got) == len(common) and {(u, w): n for u, w, n in got} == common
+    assert sum(r.once for r in parts) == sum(n == 1 for n in wanted.values())
+    assert sorted(r.n for r in found if r.u is not None) == sorted(
+        n for (u, w), n in wanted.items() if n > 1 and not (u in ranks.value and w in ranks.value)
+    )
+
+
 def test_probabilities_of_different_texts_add_up_to_less_than_one(spark):
     texts = ["a b a c", "a b b", "c a b", "b c a b a"]  # made up for this test
     short = ["", "a", "b", "c", "a a", "a b", "a c", "b a", "b b", "b c", "c a", "c b", "c c"]
